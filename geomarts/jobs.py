@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from geomarts.functions.time import local_time
 from geomarts.operators import activity, events as ev, mobility, social
-from geomarts.operators.located import event_calendar, located_events as locate
+from geomarts.operators.located import event_calendar as calendar_of, located_events as locate
 from geomarts.operators.nearest import zone_distance_matrix as distance_matrix
 from geomarts.operators.timezones import zone_tz_match as tz_match
 from geomarts.operators.timezones import zone_tz_resolution as tz_resolution
@@ -106,9 +106,9 @@ def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.late_events(geo_events(spark, data_dir))
 
 
-def event_calendar_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """UTC calendar keys of each located event with a time."""
-    return event_calendar(_located(spark, data_dir))
+    return calendar_of(_located(spark, data_dir))
 
 
 # ---- zones and time zones ---------------------------------------------------
@@ -270,7 +270,7 @@ def user_mart_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    return event_calendar(_located(spark, data_dir))
+    return calendar_of(_located(spark, data_dir))
 
 
 def zone_week_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def read_zones(spark: SparkSession, path: str) -> DataFrame:
     The sheet is either a ``;``-separated text file with a header, as typed by
     hand, or the same four text columns stored as Parquet.
     """
-    if path.endswith(".csv") or path.endswith(".txt"):
+    if path.rstrip("/").endswith((".csv", ".txt")):
         sheet = spark.read.options(header="true", sep=";", inferSchema="false").csv(path)
     else:
         sheet = spark.read.parquet(path)
