@@ -24,7 +24,7 @@ from geomarts.operators.nearest import zone_distance_matrix as distance_matrix
 from geomarts.operators.timezones import zone_tz_match as tz_match
 from geomarts.operators.timezones import zone_tz_resolution as tz_resolution
 from geomarts.plans import marts, reports
-from geomarts.session import shared_folder
+from geomarts.session import materialize, shared_folder
 from geomarts.sources.events import read_event_log
 from geomarts.sources.events import read_events_by_event_time as scan_by_event_time
 from geomarts.sources.events import read_events_window as scan_window
@@ -58,6 +58,11 @@ def _located(spark: SparkSession, data_dir: str) -> DataFrame:
     return locate(geo_events(spark, data_dir), zones(spark, data_dir))
 
 
+def _located_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Located events computed once, for jobs that read them in several branches."""
+    return materialize(_located(spark, data_dir))
+
+
 # ---- scans -----------------------------------------------------------------
 
 
@@ -153,7 +158,7 @@ def _homes(located: DataFrame, home_days: int) -> DataFrame:
 
 def current_and_home_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current city next to home city (null without a home)."""
-    located = _located(spark, data_dir)
+    located = _located_once(spark, data_dir)
     return (
         mobility.current_city(located)
         .join(_homes(located, HOME_DAYS), "user_id", "left")
@@ -195,12 +200,12 @@ def _away(located: DataFrame) -> DataFrame:
 
 def away_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits outside the user's home zone."""
-    return _away(_located(spark, data_dir))
+    return _away(_located_once(spark, data_dir))
 
 
 def travel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and ordered cities of each user's away visits."""
-    return mobility.travel_summary(_away(_located(spark, data_dir)))
+    return mobility.travel_summary(_away(_located_once(spark, data_dir)))
 
 
 def city_moves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,7 +225,7 @@ def zone_residents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_away_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Away visits and distinct visitors per zone."""
-    return reports.zone_away_visits(_away(_located(spark, data_dir)))
+    return reports.zone_away_visits(_away(_located_once(spark, data_dir)))
 
 
 # ---- user mart ---------------------------------------------------------------

@@ -49,23 +49,29 @@ def _zone_struct(extra: tuple[str, ...] = ()) -> Column:
 
 
 def _candidates(zone_array: Column, p: Column, l: Column, cos_p: Column) -> Column:
-    """Array of (km, zone_id, city) from one point to every zone of ``zone_array``.
+    """Array of (h, zone_id, city) from one point to every zone of ``zone_array``.
 
-    Same arithmetic as :func:`geomarts.functions.geo.haversine_km`, with the
-    point's and the centres' radians and cosines computed once.
+    ``h`` is the haversine term sin^2(dlat/2) + cos(lat1) cos(lat2) sin^2(dlon/2)
+    of :func:`geomarts.functions.geo.haversine_km`, with the point's and the
+    centres' radians and cosines computed once. The distance grows strictly
+    with ``h``, so the nearest zone is the one with the least ``h`` and only
+    the winner's distance needs the inverse sine.
     """
 
     def one(z):
         s_lat = F.sin((z["p"] - p) / 2)
         s_lon = F.sin((z["l"] - l) / 2)
         h = s_lat * s_lat + cos_p * z["cos_p"] * s_lon * s_lon
-        clamped = F.when(F.isnan(h), F.lit(None)).when(h > 1.0, F.lit(1.0)).otherwise(h)
-        km = F.lit(2.0 * EARTH_RADIUS_KM) * F.asin(F.sqrt(clamped))
-        return F.struct(km.alias("km"), z["zone_id"].alias("zone_id"), z["city"].alias("city"))
+        return F.struct(h.alias("h"), z["zone_id"].alias("zone_id"), z["city"].alias("city"))
 
     return F.transform(zone_array, one)
 
 
+def _km_of(h: Column) -> Column:
+    clamped = F.when(F.isnan(h), F.lit(None)).when(h > 1.0, F.lit(1.0)).otherwise(h)
+    return F.lit(2.0 * EARTH_RADIUS_KM) * F.asin(F.sqrt(clamped))
+
+
 def nearest_zone(
     points: DataFrame,
     zones: DataFrame,
@@ -100,7 +106,7 @@ def _point_columns(points: DataFrame, lat: str, lon: str) -> DataFrame:
 def _pick(cands: Column, keep_ties: bool) -> Column:
     best = F.array_min(cands)
     if keep_ties:
-        return F.filter(cands, lambda c: c["km"] == best["km"])
+        return F.filter(cands, lambda c: c["h"] == best["h"])
     return F.array(best)
 
 
@@ -126,7 +132,7 @@ def _nearest_inline(
         *points.columns,
         F.col("_best.zone_id").alias("zone_id"),
         F.col("_best.city").alias("city"),
-        F.col("_best.km").alias("distance_km"),
+        _km_of(F.col("_best.h")).alias("distance_km"),
     )
 
 
@@ -162,8 +168,8 @@ def _nearest_chunked(
     )
     w = Window.partitionBy("_pid")
     if keep_ties:
-        best = per_chunk.withColumn("_min", F.min("_best.km").over(w)).where(
-            F.col("_best.km") == F.col("_min")
+        best = per_chunk.withColumn("_min", F.min("_best.h").over(w)).where(
+            F.col("_best.h") == F.col("_min")
         )
     else:
         best = per_chunk.withColumn("_min", F.min("_best").over(w)).where(
@@ -173,7 +179,7 @@ def _nearest_chunked(
         *points.columns,
         F.col("_best.zone_id").alias("zone_id"),
         F.col("_best.city").alias("city"),
-        F.col("_best.km").alias("distance_km"),
+        _km_of(F.col("_best.h")).alias("distance_km"),
     )
 
 
@@ -192,5 +198,5 @@ def zone_distance_matrix(zones: DataFrame, max_inline: int = MAX_INLINE_ZONES) -
     a = _point_columns(centred, "lat", "lon").withColumn("_zones", zone_array)
     cands = _candidates(F.col("_zones"), F.col("_p"), F.col("_l"), F.col("_cos_p"))
     return a.select(F.col("zone_id").alias("zone_a"), F.explode(cands).alias("_b")).select(
-        "zone_a", F.col("_b.zone_id").alias("zone_b"), F.col("_b.km").alias("km")
+        "zone_a", F.col("_b.zone_id").alias("zone_b"), _km_of(F.col("_b.h")).alias("km")
     )

@@ -23,6 +23,7 @@ from geomarts.operators import activity, mobility, social
 from geomarts.operators.located import event_calendar, located_events
 from geomarts.operators.timezones import zone_timezones
 from geomarts.schemas import USER_MART_SCHEMA, ZONE_MART_COLUMNS
+from geomarts.session import materialize
 from geomarts.sources.events import read_events_window
 from geomarts.sources.marts import read_mart, write_mart
 from geomarts.sources.zones import read_tz_names, read_zones
@@ -84,7 +85,7 @@ def user_mart(
     (see :func:`geomarts.operators.timezones.zone_timezones`); under ``drop``
     such users have no row.
     """
-    located = located_events(events, zones)
+    located = materialize(located_events(events, zones))
     return user_mart_from_located(located, zones, tz_names, home_days, policy)
 
 
@@ -107,7 +108,8 @@ def friend_pipeline(events: DataFrame, zones: DataFrame, radius_km: float = 1.0)
     edges = social.subscription_edges(events)
     contacts = social.contact_edges(events)
     positions = social.last_positions(events)
-    position_pairs = social.position_pairs_within(positions, radius_km)
+    # Read twice below (pair distances and the left user's zones).
+    position_pairs = materialize(social.position_pairs_within(positions, radius_km))
     nearby = social.pairs_within_radius(position_pairs)
     sharing = social.nearby_channel_pairs(nearby, edges)
     candidates = social.friend_candidates(sharing, contacts)
@@ -230,7 +232,7 @@ def user_mart_daily(
     spread = events.withColumn(
         "as_of", F.explode(F.sequence(F.col("date"), F.date_add(F.col("date"), days - 1)))
     ).where(F.col("as_of") <= last_day)
-    located = located_events(spread, zones, by=["as_of"])
+    located = materialize(located_events(spread, zones, by=["as_of"]))
     return user_mart_from_located(located, zones, tz_names, home_days, policy, by=["as_of"])
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
@@ -17,3 +17,14 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     if not base:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return f"{base.rstrip('/')}/{name}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the checkpoint folder and read it from there.
+
+    Used where one intermediate feeds several branches of a plan: Spark would
+    otherwise recompute it per branch, because column pruning makes each
+    branch's copy different. The checkpoint also cuts the lineage, so a lost
+    executor re-reads these files instead of replaying the scan and shuffles.
+    """
+    return df.checkpoint(eager=True)
