@@ -23,17 +23,28 @@ def hav(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     return f"(2 * 6371.0 * asin(sqrt(CASE WHEN {h} > 1 THEN 1.0 ELSE {h} END)))"
 
 
-def chain(source: str = "geo_events", home_days: int = 3, scope: str | None = None) -> str:
-    """The CTEs every query builds on; ``scope`` prefixes every key (e.g. a window's last day)."""
+def chain(
+    source: str = "geo_events", home_days: int = 3, scope: str | None = None, zones_from: str | None = None
+) -> str:
+    """The CTEs every query builds on; ``scope`` prefixes every key (e.g. a window's last day).
+
+    ``zones_from`` names a relation of typed zones (zone_id, city, lat, lon)
+    to use instead of parsing the city sheet.
+    """
+    zones_sql = (
+        f"SELECT zone_id, city, lat, lon FROM {zones_from}"
+        if zones_from
+        else """SELECT TRY_CAST(id AS INTEGER) AS zone_id, city,
+         TRY_CAST(replace(lat, ',', '.') AS DOUBLE) AS lat,
+         TRY_CAST(replace(lng, ',', '.') AS DOUBLE) AS lon
+  FROM geo_cities"""
+    )
     s = f"{scope}, " if scope else ""
     p = f"PARTITION BY {scope}, " if scope else "PARTITION BY "
     using = f"{scope}, " if scope else ""
     return f"""
 zones AS (
-  SELECT TRY_CAST(id AS INTEGER) AS zone_id, city,
-         TRY_CAST(replace(lat, ',', '.') AS DOUBLE) AS lat,
-         TRY_CAST(replace(lng, ',', '.') AS DOUBLE) AS lon
-  FROM geo_cities
+  {zones_sql}
 ),
 centred AS (SELECT * FROM zones WHERE lat IS NOT NULL AND lon IS NOT NULL),
 norm AS (
@@ -189,11 +200,12 @@ pair_choice AS (SELECT user_left, user_right, min(zone_id) AS zone_id FROM pair_
 """
 
 
-def _with(body: str, **kw) -> str:
-    return f"WITH {chain(**kw)}\n{body}"
+def _with(body: str, prefix: str = "", **kw) -> str:
+    return f"WITH {prefix}{chain(**kw)}\n{body}"
 
 
-def _user_mart(tz_join: str, tz_expr: str, **kw) -> str:
+def user_mart_sql(tz_join: str, tz_expr: str, **kw) -> str:
+    """The user mart with a given time-zone join; ``kw`` go to :func:`_with`."""
     return _with(
         f"""SELECT c.user_id, c.act_city, h.home_city, t.travel_count, t.travel_array,
        timezone({tz_expr}, timezone('UTC', c.ts)) AS local_time
@@ -204,11 +216,13 @@ LEFT JOIN travel t ON t.user_id = c.user_id
     )
 
 
-def _friend_mart(tz_join: str, tz_expr: str) -> str:
+def friend_mart_sql(tz_join: str, tz_expr: str, now: str = NOW, **kw) -> str:
+    """The friend mart at instant ``now`` with a given time-zone join."""
     return _with(
-        f"""SELECT p.user_left, p.user_right, DATE '2022-07-05' AS processed_dttm, p.zone_id,
-       timezone({tz_expr}, timezone('UTC', {NOW})) AS local_time
-FROM pair_choice p {tz_join}"""
+        f"""SELECT p.user_left, p.user_right, CAST({now} AS DATE) AS processed_dttm, p.zone_id,
+       timezone({tz_expr}, timezone('UTC', {now})) AS local_time
+FROM pair_choice p {tz_join}""",
+        **kw,
     )
 
 
@@ -267,11 +281,11 @@ ZONE_RESIDENTS_SQL = _with(
 ZONE_AWAY_VISITS_SQL = _with(
     "SELECT zone_id, city, count(*) AS visits, count(DISTINCT user_id) AS visitors FROM away GROUP BY ALL"
 )
-USER_MART_SQL = _user_mart("LEFT JOIN tzres r ON r.zone_id = c.act_zone_id", "r.tz")
-USER_MART_TZ_DROP_SQL = _user_mart(
+USER_MART_SQL = user_mart_sql("LEFT JOIN tzres r ON r.zone_id = c.act_zone_id", "r.tz")
+USER_MART_TZ_DROP_SQL = user_mart_sql(
     "JOIN tzmatch r ON r.zone_id = c.act_zone_id AND r.tz IS NOT NULL", "r.tz"
 )
-USER_MART_TZ_DEFAULT_SQL = _user_mart(
+USER_MART_TZ_DEFAULT_SQL = user_mart_sql(
     "LEFT JOIN tzmatch r ON r.zone_id = c.act_zone_id", "coalesce(r.tz, 'Australia/Canberra')"
 )
 USER_MART_DAILY_SQL = f"""WITH spread AS (
@@ -329,9 +343,9 @@ PAIRS_WITHIN_RADIUS_SQL = _with("SELECT * FROM within_r")
 NEARBY_CHANNEL_PAIRS_SQL = _with("SELECT * FROM sharing")
 FRIEND_CANDIDATES_SQL = _with("SELECT * FROM candidates")
 FRIEND_PAIR_ZONES_SQL = _with("SELECT * FROM pair_zone")
-FRIEND_MART_SQL = _friend_mart("LEFT JOIN tzres r ON r.zone_id = p.zone_id", "r.tz")
-FRIEND_MART_TZ_DROP_SQL = _friend_mart("JOIN tzmatch r ON r.zone_id = p.zone_id AND r.tz IS NOT NULL", "r.tz")
-FRIEND_MART_TZ_DEFAULT_SQL = _friend_mart(
+FRIEND_MART_SQL = friend_mart_sql("LEFT JOIN tzres r ON r.zone_id = p.zone_id", "r.tz")
+FRIEND_MART_TZ_DROP_SQL = friend_mart_sql("JOIN tzmatch r ON r.zone_id = p.zone_id AND r.tz IS NOT NULL", "r.tz")
+FRIEND_MART_TZ_DEFAULT_SQL = friend_mart_sql(
     "LEFT JOIN tzmatch r ON r.zone_id = p.zone_id", "coalesce(r.tz, 'Australia/Canberra')"
 )
 CONTACT_COMPONENTS_SQL = f"""WITH RECURSIVE
