@@ -435,3 +435,14 @@ def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
         RADIUS_KM,
         NOW,
     )
+
+
+def zone_mart_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the zone mart two weeks of day partitions at a time, rewriting only touched months."""
+    from geomarts.plans.incremental import build_incrementally
+
+    events = geo_events(spark, data_dir)
+    # One value per delivery day: bounded by the calendar, not by the data.
+    days = sorted(r.date for r in events.select("date").distinct().collect())
+    root = shared_folder(spark, "zone_mart_incremental")
+    return build_incrementally(spark, events, zones(spark, data_dir), f"{root}/store", f"{root}/mart", days, 14)

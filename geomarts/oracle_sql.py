@@ -427,5 +427,6 @@ def oracle_queries() -> dict[str, str]:
         "friend_mart_tz_default": FRIEND_MART_TZ_DEFAULT_SQL,
         "contact_components": CONTACT_COMPONENTS_SQL,
         "refresh_marts": REFRESH_MARTS_SQL,
+        "zone_mart_incremental": ZONE_MART_SQL,
     }
     return names
