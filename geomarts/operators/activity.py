@@ -56,15 +56,7 @@ def zone_month_pivot(month_counts: DataFrame, by_year: bool = False) -> DataFram
     return _pivot_sums(month_counts, ["zone_id", *_time_keys(by_year)], F.col("n"), "month")
 
 
-def zone_mart(calendar: DataFrame, by_year: bool = False) -> DataFrame:
-    """Weekly and monthly counts of each event type per zone; one row per (month, week, zone).
-
-    ``week_*`` count a type in the zone, month and week; ``month_*`` in the
-    zone and month over all its weeks. ``*_user`` counts registrations. A type
-    with no events is null. With ``by_year`` the calendar year joins the key.
-    """
-    tkeys = _time_keys(by_year)
-    weekly = _pivot_sums(calendar, ["zone_id", *tkeys, "week"], F.lit(1), "week")
+def _with_month_sums(weekly: DataFrame, tkeys: list[str]) -> DataFrame:
     per_month = Window.partitionBy("zone_id", *tkeys)
     suffixes = [TYPE_SUFFIX[t] for t in KNOWN_TYPES]
     monthly = weekly.withColumns(
@@ -77,3 +69,22 @@ def zone_mart(calendar: DataFrame, by_year: bool = False) -> DataFrame:
         *[F.col(f"week_{s}").cast("bigint") for s in suffixes],
         *[F.col(f"month_{s}").cast("bigint") for s in suffixes],
     )
+
+
+def zone_mart(calendar: DataFrame, by_year: bool = False) -> DataFrame:
+    """Weekly and monthly counts of each event type per zone; one row per (month, week, zone).
+
+    ``week_*`` count a type in the zone, month and week; ``month_*`` in the
+    zone and month over all its weeks. ``*_user`` counts registrations. A type
+    with no events is null. With ``by_year`` the calendar year joins the key.
+    """
+    tkeys = _time_keys(by_year)
+    weekly = _pivot_sums(calendar, ["zone_id", *tkeys, "week"], F.lit(1), "week")
+    return _with_month_sums(weekly, tkeys)
+
+
+def zone_mart_from_week_counts(week_counts: DataFrame, by_year: bool = False) -> DataFrame:
+    """The zone mart from already aggregated (zone, month, week, type, ``n``) counts."""
+    tkeys = _time_keys(by_year)
+    weekly = _pivot_sums(week_counts, ["zone_id", *tkeys, "week"], F.col("n"), "week")
+    return _with_month_sums(weekly, tkeys)

@@ -80,8 +80,13 @@ def last_positions(events: DataFrame) -> DataFrame:
             "lat",
             "lon",
         )
-        .distinct()
     )
+    return latest_positions(rows)
+
+
+def latest_positions(rows: DataFrame) -> DataFrame:
+    """Distinct (user, ts, lat, lon) rows at each user's greatest ``ts``."""
+    rows = rows.select("user_id", "ts", "lat", "lon").distinct()
     latest = rows.groupBy("user_id").agg(F.max("ts").alias("ts"))
     return rows.join(latest, ["user_id", "ts"], "left_semi")
 

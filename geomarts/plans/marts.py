@@ -103,11 +103,14 @@ def zone_mart(events: DataFrame, zones: DataFrame, by_year: bool = False) -> Dat
     return zone_mart_from_located(located_events(events, zones), by_year)
 
 
-def friend_pipeline(events: DataFrame, zones: DataFrame, radius_km: float = 1.0) -> dict[str, DataFrame]:
-    """Every intermediate of the friend mart, keyed by name, sharing one plan."""
-    edges = social.subscription_edges(events)
-    contacts = social.contact_edges(events)
-    positions = social.last_positions(events)
+def friend_pipeline_from_tables(
+    edges: DataFrame,
+    contacts: DataFrame,
+    positions: DataFrame,
+    zones: DataFrame,
+    radius_km: float = 1.0,
+) -> dict[str, DataFrame]:
+    """Every intermediate of the friend mart from the three social tables, keyed by name."""
     # Read twice below (pair distances and the left user's zones).
     position_pairs = materialize(social.position_pairs_within(positions, radius_km))
     nearby = social.pairs_within_radius(position_pairs)
@@ -126,6 +129,39 @@ def friend_pipeline(events: DataFrame, zones: DataFrame, radius_km: float = 1.0)
     }
 
 
+def friend_pipeline(events: DataFrame, zones: DataFrame, radius_km: float = 1.0) -> dict[str, DataFrame]:
+    """Every intermediate of the friend mart built from the event log, keyed by name."""
+    return friend_pipeline_from_tables(
+        social.subscription_edges(events),
+        social.contact_edges(events),
+        social.last_positions(events),
+        zones,
+        radius_km,
+    )
+
+
+def friend_mart_from_pipeline(
+    stages: dict[str, DataFrame],
+    zones: DataFrame,
+    tz_names: DataFrame,
+    now: dt.datetime | str | None = None,
+    policy: str = "nearest",
+) -> DataFrame:
+    """The friend mart from the intermediates of :func:`friend_pipeline`."""
+    chosen = stages["friend_pair_zones"].groupBy("user_left", "user_right").agg(
+        F.min("zone_id").alias("zone_id")
+    )
+    at = instant_literal(now)
+    how = "inner" if policy == "drop" else "left"
+    return chosen.join(_tz_lookup(zones, tz_names, policy, "zone_id"), "zone_id", how).select(
+        "user_left",
+        "user_right",
+        F.to_date(at).alias("processed_dttm"),
+        "zone_id",
+        local_time(at, "tz").alias("local_time"),
+    )
+
+
 def friend_mart(
     events: DataFrame,
     zones: DataFrame,
@@ -142,17 +178,7 @@ def friend_mart(
     in that zone's time zone. Positions come only from events naming
     ``event.user`` with ``event.datetime``.
     """
-    pair_zones = friend_pipeline(events, zones, radius_km)["friend_pair_zones"]
-    chosen = pair_zones.groupBy("user_left", "user_right").agg(F.min("zone_id").alias("zone_id"))
-    at = instant_literal(now)
-    how = "inner" if policy == "drop" else "left"
-    return chosen.join(_tz_lookup(zones, tz_names, policy, "zone_id"), "zone_id", how).select(
-        "user_left",
-        "user_right",
-        F.to_date(at).alias("processed_dttm"),
-        "zone_id",
-        local_time(at, "tz").alias("local_time"),
-    )
+    return friend_mart_from_pipeline(friend_pipeline(events, zones, radius_km), zones, tz_names, now, policy)
 
 
 ZONE_MART_SCHEMA = T.StructType(
