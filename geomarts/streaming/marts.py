@@ -120,7 +120,8 @@ POSITION_STATE = T.StructType(
         T.StructField("lons", T.ArrayType(T.DoubleType())),
     ]
 )
-_EPOCH_START = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch_start() -> F.Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def last_position_updates(events: DataFrame) -> DataFrame:
@@ -137,7 +138,7 @@ def last_position_updates(events: DataFrame) -> DataFrame:
         & F.col("lon").isNotNull()
     ).select(
         F.col("event.user").alias("user_id"),
-        F.timestamp_diff("MICROSECOND", _EPOCH_START, F.col("event.datetime")).alias("ts_us"),
+        F.timestamp_diff("MICROSECOND", _epoch_start(), F.col("event.datetime")).alias("ts_us"),
         "lat",
         "lon",
     )
@@ -149,7 +150,7 @@ def last_position_updates(events: DataFrame) -> DataFrame:
 def _positions_table(changelog: DataFrame) -> DataFrame:
     return latest_rows(changelog, ["user_id"]).select(
         "user_id",
-        F.timestamp_add("MICROSECOND", F.col("ts_us"), _EPOCH_START).alias("ts"),
+        F.timestamp_add("MICROSECOND", F.col("ts_us"), _epoch_start()).alias("ts"),
         "lat",
         "lon",
     )
