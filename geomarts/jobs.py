@@ -145,10 +145,10 @@ def current_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Local wall-clock time of each user's latest event in their current city."""
     current = mobility.current_city(_located(spark, data_dir))
-    tz = tz_resolution(zones(spark, data_dir), tz_names(spark, data_dir)).where(F.col("tz").isNotNull())
-    return current.join(
-        F.broadcast(tz.select(F.col("zone_id").alias("act_zone_id"), "tz")), "act_zone_id"
-    ).select("user_id", "act_city", "tz", local_time("ts", "tz").alias("local_time"))
+    tz = marts.zone_tz_lookup(zones(spark, data_dir), tz_names(spark, data_dir), "nearest", "act_zone_id")
+    return current.join(tz.where(F.col("tz").isNotNull()), "act_zone_id").select(
+        "user_id", "act_city", "tz", local_time("ts", "tz").alias("local_time")
+    )
 
 
 def _homes(located: DataFrame, home_days: int) -> DataFrame:
@@ -223,6 +223,17 @@ def zone_residents(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.zone_residents(_homes(_located(spark, data_dir), HOME_DAYS))
 
 
+def zone_local_hour_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and users per zone and local hour of day."""
+    tz = marts.zone_tz_lookup(zones(spark, data_dir), tz_names(spark, data_dir), "nearest", "zone_id")
+    return reports.zone_local_hour_activity(_located(spark, data_dir), tz)
+
+
+def user_travel_km(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves between consecutive visits and km between city centres, per user."""
+    return reports.user_travel_km(mobility.visits(_located(spark, data_dir)), zones(spark, data_dir))
+
+
 def zone_away_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Away visits and distinct visitors per zone."""
     return reports.zone_away_visits(_away(_located_once(spark, data_dir)))

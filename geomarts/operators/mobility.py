@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geomarts.operators.sequence import with_next
+from geomarts.operators.topk import top_per_group
 
 
 def current_city(located: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -24,24 +25,14 @@ def current_city(located: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     all others; among equal times the highest ``zone_id`` wins. Events with no
     actor form one row with a null ``user_id``.
     """
-    latest = F.max(
-        F.struct(
-            F.col("ts").isNotNull().alias("timed"),
-            F.col("ts"),
-            F.col("zone_id"),
-            F.col("city"),
-        )
-    )
-    return (
-        located.groupBy(*by, "user_id")
-        .agg(latest.alias("_last"))
-        .select(
-            *by,
-            "user_id",
-            F.col("_last.zone_id").alias("act_zone_id"),
-            F.col("_last.city").alias("act_city"),
-            F.col("_last.ts").alias("ts"),
-        )
+    rows = located.select(*by, "user_id", "ts", "zone_id", "city")
+    latest = top_per_group(rows, [*by, "user_id"], [F.col("ts").isNotNull(), "ts", "zone_id"])
+    return latest.select(
+        *by,
+        "user_id",
+        F.col("zone_id").alias("act_zone_id"),
+        F.col("city").alias("act_city"),
+        "ts",
     )
 
 
@@ -89,16 +80,12 @@ def home_city(streaks: DataFrame, home_days: int, by: Sequence[str] = ()) -> Dat
     """
     if not isinstance(home_days, int) or home_days < 1:
         raise ValueError("home_days must be a positive integer")
-    return (
-        streaks.where(F.col("days") >= home_days)
-        .groupBy(*by, "user_id")
-        .agg(F.max(F.struct("last_ts", "zone_id", "city")).alias("_home"))
-        .select(
-            *by,
-            "user_id",
-            F.col("_home.zone_id").alias("home_zone_id"),
-            F.col("_home.city").alias("home_city"),
-        )
+    qualifying = streaks.where(F.col("days") >= home_days).select(*by, "user_id", "last_ts", "zone_id", "city")
+    return top_per_group(qualifying, [*by, "user_id"], ["last_ts", "zone_id"]).select(
+        *by,
+        "user_id",
+        F.col("zone_id").alias("home_zone_id"),
+        F.col("city").alias("home_city"),
     )
 
 

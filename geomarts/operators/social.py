@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from geomarts.functions.geo import cube_cell, haversine_km, neighbour_cells
 from geomarts.operators.nearest import nearest_zone
 from geomarts.operators.skew import ROWS_PER_BLOCK, blocked_join
+from geomarts.operators.topk import top_per_group
 
 
 def subscription_edges(events: DataFrame) -> DataFrame:
@@ -87,8 +88,7 @@ def last_positions(events: DataFrame) -> DataFrame:
 def latest_positions(rows: DataFrame) -> DataFrame:
     """Distinct (user, ts, lat, lon) rows at each user's greatest ``ts``."""
     rows = rows.select("user_id", "ts", "lat", "lon").distinct()
-    latest = rows.groupBy("user_id").agg(F.max("ts").alias("ts"))
-    return rows.join(latest, ["user_id", "ts"], "left_semi")
+    return top_per_group(rows, ["user_id"], ["ts"], ties=True)
 
 
 def shared_channel_pairs(edges: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:

@@ -281,6 +281,18 @@ ZONE_RESIDENTS_SQL = _with(
 ZONE_AWAY_VISITS_SQL = _with(
     "SELECT zone_id, city, count(*) AS visits, count(DISTINCT user_id) AS visitors FROM away GROUP BY ALL"
 )
+ZONE_LOCAL_HOUR_ACTIVITY_SQL = _with(
+    """SELECT l.zone_id, l.city, CAST(hour(timezone(r.tz, timezone('UTC', l.ts))) AS INTEGER) AS local_hour,
+       count(*) AS events, count(DISTINCT l.user_id) AS users
+FROM located l JOIN tzres r ON r.zone_id = l.zone_id
+WHERE l.ts IS NOT NULL AND r.tz IS NOT NULL GROUP BY ALL"""
+)
+USER_TRAVEL_KM_SQL = _with(
+    f"""SELECT user_id, count(*) AS moves, sum({hav('a.lat', 'a.lon', 'b.lat', 'b.lon')}) AS km
+FROM (SELECT *, lead(zone_id) OVER (PARTITION BY user_id ORDER BY ts, zone_id) AS nz FROM visit_rows) v
+JOIN centred a ON a.zone_id = v.zone_id JOIN centred b ON b.zone_id = v.nz
+GROUP BY user_id"""
+)
 USER_MART_SQL = user_mart_sql("LEFT JOIN tzres r ON r.zone_id = c.act_zone_id", "r.tz")
 USER_MART_TZ_DROP_SQL = user_mart_sql(
     "JOIN tzmatch r ON r.zone_id = c.act_zone_id AND r.tz IS NOT NULL", "r.tz"
@@ -399,6 +411,8 @@ def oracle_queries() -> dict[str, str]:
         "zone_current_users": ZONE_CURRENT_USERS_SQL,
         "zone_residents": ZONE_RESIDENTS_SQL,
         "zone_away_visits": ZONE_AWAY_VISITS_SQL,
+        "zone_local_hour_activity": ZONE_LOCAL_HOUR_ACTIVITY_SQL,
+        "user_travel_km": USER_TRAVEL_KM_SQL,
         "user_mart": USER_MART_SQL,
         "user_mart_tz_drop": USER_MART_TZ_DROP_SQL,
         "user_mart_tz_default": USER_MART_TZ_DEFAULT_SQL,

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from geomarts.functions.time import instant_literal, local_time
 from geomarts.operators import activity, mobility, social
 from geomarts.operators.located import event_calendar, located_events
+from geomarts.operators.nearest import MAX_INLINE_ZONES
 from geomarts.operators.timezones import zone_timezones
 from geomarts.schemas import USER_MART_SCHEMA, ZONE_MART_COLUMNS
 from geomarts.session import materialize
@@ -29,12 +30,10 @@ from geomarts.sources.marts import read_mart, write_mart
 from geomarts.sources.zones import read_tz_names, read_zones
 
 
-def _tz_lookup(zones: DataFrame, tz_names: DataFrame, policy: str, key: str) -> DataFrame:
-    # One row per zone: the zone table's size is checked by the nearest-zone
-    # lookup, so this side is always small enough to broadcast.
-    return F.broadcast(
-        zone_timezones(zones, tz_names, policy).withColumnRenamed("zone_id", key)
-    )
+def zone_tz_lookup(zones: DataFrame, tz_names: DataFrame, policy: str, key: str) -> DataFrame:
+    """(zone, tz) keyed by ``key``; broadcast when the zone table is within the checked bound."""
+    lookup = zone_timezones(zones, tz_names, policy).withColumnRenamed("zone_id", key)
+    return F.broadcast(lookup) if zones.count() <= MAX_INLINE_ZONES else lookup
 
 
 def user_mart_from_located(
@@ -56,7 +55,7 @@ def user_mart_from_located(
     return (
         current.join(homes, keys, "left")
         .join(travels, keys, "left")
-        .join(_tz_lookup(zones, tz_names, policy, "act_zone_id"), "act_zone_id", how)
+        .join(zone_tz_lookup(zones, tz_names, policy, "act_zone_id"), "act_zone_id", how)
         .select(
             *by,
             "user_id",
@@ -153,7 +152,7 @@ def friend_mart_from_pipeline(
     )
     at = instant_literal(now)
     how = "inner" if policy == "drop" else "left"
-    return chosen.join(_tz_lookup(zones, tz_names, policy, "zone_id"), "zone_id", how).select(
+    return chosen.join(zone_tz_lookup(zones, tz_names, policy, "zone_id"), "zone_id", how).select(
         "user_left",
         "user_right",
         F.to_date(at).alias("processed_dttm"),

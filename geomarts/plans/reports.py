@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geomarts.functions.geo import haversine_km
+from geomarts.functions.time import local_time
+from geomarts.operators.nearest import zones_with_centre
+from geomarts.operators.sequence import with_next
+
 # Relative standard deviation asked of the distinct-user sketch.
 APPROX_RSD = 0.01
 
@@ -59,3 +64,43 @@ def zone_distance_quantiles_approx(located: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"), F.max("distance_km").alias("max_km"))
         .select("zone_id", "n", F.col("_q")[0].alias("p50_km"), F.col("_q")[1].alias("p90_km"), "max_km")
     )
+
+
+def zone_local_hour_activity(located: DataFrame, zone_tz: DataFrame) -> DataFrame:
+    """Events and distinct users per zone and local hour of day (0 to 23).
+
+    The hour is read from the event's time converted to its zone's time zone
+    (``zone_tz``: zone_id, tz), so it shows when each city is awake. Events
+    without a time, or in a zone without a time zone, are left out.
+    """
+    hour = F.hour(local_time("ts", "tz"))
+    return (
+        located.where(F.col("ts").isNotNull())
+        .join(zone_tz.where(F.col("tz").isNotNull()), "zone_id")
+        .groupBy("zone_id", "city", hour.alias("local_hour"))
+        .agg(F.count(F.lit(1)).alias("events"), F.countDistinct("user_id").alias("users"))
+    )
+
+
+def user_travel_km(visit_rows: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per user: moves between consecutive visits and the km between those zone centres.
+
+    Users with a single visit have no move and no row. Distances are between
+    city centres, so the figure measures trips between cities, not walking.
+    """
+    centres = zones_with_centre(zones).select("zone_id", "lat", "lon")
+    nxt = with_next(visit_rows, ["user_id"], "ts", "zone_id", ["zone_id"])
+    moves = (
+        nxt.where(F.col("next_zone_id").isNotNull())
+        .join(centres, "zone_id")
+        .join(
+            centres.select(
+                F.col("zone_id").alias("next_zone_id"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2")
+            ),
+            "next_zone_id",
+        )
+    )
+    return moves.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("moves"),
+        F.sum(haversine_km("lat", "lon", "lat2", "lon2")).alias("km"),
+    )
