@@ -152,6 +152,40 @@ def position_pairs_within(
     )
 
 
+def position_pairs_touching(
+    positions: DataFrame, users: DataFrame, radius_km: float = 1.0, rows_per_block: int = ROWS_PER_BLOCK
+) -> DataFrame:
+    """The rows of :func:`position_pairs_within` for pairs with at least one user in ``users``.
+
+    Only the positions of ``users`` are joined against all positions, so the
+    cost follows the number of users that changed, not the whole population.
+    """
+    if radius_km <= 0:
+        raise ValueError("radius_km must be positive")
+    pos = positions.select("user_id", "lat", "lon").withColumn("cell", cube_cell("lat", "lon", radius_km))
+    mine = pos.join(users.select("user_id").distinct(), "user_id", "left_semi")
+    left = mine.select(F.col("user_id").alias("ua"), F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a"), "cell")
+    right = pos.select(
+        F.col("user_id").alias("ub"),
+        F.col("lat").alias("lat_b"),
+        F.col("lon").alias("lon_b"),
+        F.explode(neighbour_cells("cell")).alias("cell"),
+    )
+    cand = blocked_join(left, right, ["cell"], "ua", "ub", rows_per_block).where(F.col("ua") != F.col("ub"))
+    a_left = F.col("ua") < F.col("ub")
+    oriented = cand.select(
+        F.least("ua", "ub").alias("user_left"),
+        F.greatest("ua", "ub").alias("user_right"),
+        F.when(a_left, F.col("lat_a")).otherwise(F.col("lat_b")).alias("lat_left"),
+        F.when(a_left, F.col("lon_a")).otherwise(F.col("lon_b")).alias("lon_left"),
+        F.when(a_left, F.col("lat_b")).otherwise(F.col("lat_a")).alias("lat_right"),
+        F.when(a_left, F.col("lon_b")).otherwise(F.col("lon_a")).alias("lon_right"),
+    )
+    km = haversine_km("lat_left", "lon_left", "lat_right", "lon_right")
+    # A pair of two listed users is found from both sides; keep it once.
+    return oriented.withColumn("km", km).where(F.col("km") <= radius_km).distinct()
+
+
 def pairs_within_radius(position_pairs: DataFrame) -> DataFrame:
     """One row per user pair within the radius, ``km`` the least distance over their positions."""
     return position_pairs.groupBy("user_left", "user_right").agg(F.min("km").alias("km"))

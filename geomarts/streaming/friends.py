@@ -3,11 +3,14 @@
 Pairs are not only added: a pair leaves when its users exchange a message, and
 when a newer position moves one of them out of range. Each micro-batch
 appends its own subscription edges, contacts and latest positions to the state
-folder (one sub-folder per epoch, so a replayed epoch overwrites itself), then
-rebuilds the candidate pairs and the friend mart from the current state with
-the same grid-join plan as the batch job and publishes them as that epoch's
-snapshot. A marker records each finished epoch; the current table is the
-snapshot of the latest finished epoch, so retracted pairs simply are absent.
+folder (one sub-folder per epoch, so a replayed epoch overwrites itself).
+
+Only pairs that involve a user the batch touched can change: a user with a
+new position, a new subscription or a new contact. For those users alone the
+positions are joined against everyone's on the proximity grid, the channel and
+contact tests are re-run, and the epoch writes one changelog row per affected
+pair: alive with its current values, or retracted. The current table is each
+pair's latest row, if alive. A marker records each finished epoch.
 """
 
 from __future__ import annotations
@@ -19,8 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geomarts.operators import social
-from geomarts.plans.marts import FRIEND_MART_SCHEMA, friend_mart_from_pipeline, friend_pipeline_from_tables
-from geomarts.streaming.common import EPOCH, event_stream, read_changelog, run_until_caught_up
+from geomarts.plans.marts import FRIEND_MART_SCHEMA, friend_mart_from_pipeline
+from geomarts.session import materialize
+from geomarts.streaming.common import EPOCH, event_stream, latest_rows, read_changelog, run_until_caught_up
 
 EDGES = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("channel_id", T.LongType())])
 CONTACTS = T.StructType([T.StructField("user_left", T.LongType()), T.StructField("user_right", T.LongType())])
@@ -32,8 +36,34 @@ POSITIONS = T.StructType(
         T.StructField("lon", T.DoubleType()),
     ]
 )
+ALIVE = "alive"
 CANDIDATES = T.StructType([*CONTACTS.fields, T.StructField("km", T.DoubleType())])
+CANDIDATE_LOG = T.StructType([*CANDIDATES.fields, T.StructField(ALIVE, T.BooleanType())])
+MART_LOG = T.StructType([*FRIEND_MART_SCHEMA.fields, T.StructField(ALIVE, T.BooleanType())])
 DONE = T.StructType([T.StructField("finished", T.BooleanType())])
+PAIR = ["user_left", "user_right"]
+
+
+def _current(log: DataFrame) -> DataFrame:
+    return latest_rows(log, PAIR).where(F.col(ALIVE)).drop(ALIVE)
+
+
+def _touching(pairs: DataFrame, users: DataFrame) -> DataFrame:
+    u = users.select("user_id")
+    left = pairs.join(u.withColumnRenamed("user_id", "user_left"), "user_left", "left_semi")
+    right = pairs.join(u.withColumnRenamed("user_id", "user_right"), "user_right", "left_semi")
+    return left.unionByName(right).distinct()
+
+
+def _log_rows(alive: DataFrame, before: DataFrame, schema: T.StructType) -> DataFrame:
+    """Alive rows, plus a retraction for each pair alive before but not now."""
+    gone = before.select(*PAIR).join(alive.select(*PAIR), PAIR, "left_anti")
+    fields = [f.name for f in schema.fields if f.name != ALIVE]
+    retracted = gone.select(
+        *[F.col(c) if c in PAIR else F.lit(None).cast(schema[c].dataType).alias(c) for c in fields],
+        F.lit(False).alias(ALIVE),
+    )
+    return alive.select(*fields).withColumn(ALIVE, F.lit(True)).unionByName(retracted)
 
 
 def maintain_friends(
@@ -46,20 +76,41 @@ def maintain_friends(
     files_per_trigger: int | None = None,
     radius_km: float = 1.0,
 ) -> None:
-    """Consume the stream under ``source`` until caught up, keeping the snapshots in ``state``."""
+    """Consume the stream under ``source`` until caught up, keeping the changelogs in ``state``."""
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
         tag = f"{EPOCH}={epoch_id}"
         social.subscription_edges(batch).write.mode("overwrite").parquet(f"{state}/edges/{tag}")
         social.contact_edges(batch).write.mode("overwrite").parquet(f"{state}/contacts/{tag}")
         social.last_positions(batch).write.mode("overwrite").parquet(f"{state}/positions/{tag}")
-        edges = read_changelog(spark, f"{state}/edges", EDGES).drop(EPOCH).distinct()
-        contacts = read_changelog(spark, f"{state}/contacts", CONTACTS).drop(EPOCH).distinct()
-        positions = social.latest_positions(read_changelog(spark, f"{state}/positions", POSITIONS))
-        stages = friend_pipeline_from_tables(edges, contacts, positions, zones, radius_km)
-        stages["friend_candidates"].write.mode("overwrite").parquet(f"{state}/candidates/{tag}")
+        edges_log = read_changelog(spark, f"{state}/edges", EDGES)
+        contacts_log = read_changelog(spark, f"{state}/contacts", CONTACTS)
+        positions_log = read_changelog(spark, f"{state}/positions", POSITIONS)
+        this = F.col(EPOCH) == epoch_id
+        # Read from this epoch's small delta folders, so cheap to re-read.
+        touched = (
+            positions_log.where(this)
+            .select("user_id")
+            .unionByName(edges_log.where(this).select("user_id"))
+            .unionByName(contacts_log.where(this).select(F.col("user_left").alias("user_id")))
+            .unionByName(contacts_log.where(this).select(F.col("user_right").alias("user_id")))
+            .distinct()
+        )
+        edges = edges_log.drop(EPOCH).distinct()
+        contacts = contacts_log.drop(EPOCH).distinct()
+        positions = social.latest_positions(positions_log.drop(EPOCH))
+        pairs = materialize(social.position_pairs_touching(positions, touched, radius_km))
+        nearby = social.pairs_within_radius(pairs)
+        candidates = materialize(
+            social.friend_candidates(social.nearby_channel_pairs(nearby, edges), contacts)
+        )
+        before = _touching(_current(read_changelog(spark, f"{state}/candidates", CANDIDATE_LOG)), touched)
+        _log_rows(candidates, before, CANDIDATE_LOG).write.mode("overwrite").parquet(
+            f"{state}/candidates/{tag}"
+        )
+        stages = {"friend_pair_zones": social.friend_pair_zones(candidates, pairs, zones)}
         mart = friend_mart_from_pipeline(stages, zones, tz_names, now, "nearest")
-        mart.write.mode("overwrite").parquet(f"{state}/mart/{tag}")
+        _log_rows(mart, before, MART_LOG).write.mode("overwrite").parquet(f"{state}/mart/{tag}")
         spark.createDataFrame([(True,)], DONE).write.mode("overwrite").parquet(f"{state}/done/{tag}")
 
     query = (
@@ -72,16 +123,17 @@ def maintain_friends(
     run_until_caught_up(query)
 
 
-def _latest_snapshot(spark: SparkSession, state: str, name: str, schema: T.StructType) -> DataFrame:
-    last = read_changelog(spark, f"{state}/done", DONE).agg(F.max(EPOCH)).scalar()
-    return read_changelog(spark, f"{state}/{name}", schema).where(F.col(EPOCH) == last).drop(EPOCH)
+def _finished(spark: SparkSession, state: str, name: str, schema: T.StructType) -> DataFrame:
+    """Changelog rows of finished epochs only (a stopped epoch may have left a partial one)."""
+    done = read_changelog(spark, f"{state}/done", DONE).select(EPOCH)
+    return read_changelog(spark, f"{state}/{name}", schema).join(done, EPOCH, "left_semi")
 
 
 def current_candidates(spark: SparkSession, state: str) -> DataFrame:
     """Friend candidates as of the latest finished epoch."""
-    return _latest_snapshot(spark, state, "candidates", CANDIDATES)
+    return _current(_finished(spark, state, "candidates", CANDIDATE_LOG))
 
 
 def current_friend_mart(spark: SparkSession, state: str) -> DataFrame:
     """The friend mart as of the latest finished epoch."""
-    return _latest_snapshot(spark, state, "mart", FRIEND_MART_SCHEMA)
+    return _current(_finished(spark, state, "mart", MART_LOG))

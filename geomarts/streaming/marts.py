@@ -120,6 +120,8 @@ POSITION_STATE = T.StructType(
         T.StructField("lons", T.ArrayType(T.DoubleType())),
     ]
 )
+
+
 def _epoch_start() -> F.Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
