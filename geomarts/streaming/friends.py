@@ -104,7 +104,10 @@ def maintain_friends(
         candidates = materialize(
             social.friend_candidates(social.nearby_channel_pairs(nearby, edges), contacts)
         )
-        before = _touching(_current(read_changelog(spark, f"{state}/candidates", CANDIDATE_LOG)), touched)
+        # Only finished earlier epochs: a replayed epoch must not read its own
+        # half-written rows, which this epoch's write replaces.
+        prior = _finished(spark, state, "candidates", CANDIDATE_LOG, before_epoch=epoch_id)
+        before = _touching(_current(prior), touched)
         _log_rows(candidates, before, CANDIDATE_LOG).write.mode("overwrite").parquet(
             f"{state}/candidates/{tag}"
         )
@@ -123,10 +126,16 @@ def maintain_friends(
     run_until_caught_up(query)
 
 
-def _finished(spark: SparkSession, state: str, name: str, schema: T.StructType) -> DataFrame:
+def _finished(
+    spark: SparkSession, state: str, name: str, schema: T.StructType, before_epoch: int | None = None
+) -> DataFrame:
     """Changelog rows of finished epochs only (a stopped epoch may have left a partial one)."""
     done = read_changelog(spark, f"{state}/done", DONE).select(EPOCH)
-    return read_changelog(spark, f"{state}/{name}", schema).join(done, EPOCH, "left_semi")
+    log = read_changelog(spark, f"{state}/{name}", schema)
+    if before_epoch is not None:
+        done = done.where(F.col(EPOCH) < before_epoch)
+        log = log.where(F.col(EPOCH) < before_epoch)
+    return log.join(done, EPOCH, "left_semi")
 
 
 def current_candidates(spark: SparkSession, state: str) -> DataFrame:
