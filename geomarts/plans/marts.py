@@ -13,7 +13,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -214,20 +213,17 @@ def refresh_marts(
     is no error. Each mart replaces its folder under ``output_path`` in full
     (``user``, ``zone`` partitioned by month and week, ``friend``), so stale
     partitions and files of earlier or stopped runs never survive. The located
-    events feed two marts and are persisted once for both. Returns one row per
+    events feed two marts and are checkpointed once for both. Returns one row per
     mart with the number of rows read back from its folder.
     """
     events = read_events_window(spark, events_path, as_of, days)
     zones = read_zones(spark, zones_path)
     tz_names = read_tz_names(spark, tz_names_path)
-    located = located_events(events, zones).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        paths = {m: f"{output_path.rstrip('/')}/{m}" for m in ("user", "zone", "friend")}
-        write_mart(user_mart_from_located(located, zones, tz_names, home_days, policy), paths["user"])
-        write_mart(zone_mart_from_located(located), paths["zone"], ["month", "week"])
-        write_mart(friend_mart(events, zones, tz_names, radius_km, now, policy), paths["friend"])
-    finally:
-        located.unpersist()
+    located = materialize(located_events(events, zones))
+    paths = {m: f"{output_path.rstrip('/')}/{m}" for m in ("user", "zone", "friend")}
+    write_mart(user_mart_from_located(located, zones, tz_names, home_days, policy), paths["user"])
+    write_mart(zone_mart_from_located(located), paths["zone"], ["month", "week"])
+    write_mart(friend_mart(events, zones, tz_names, radius_km, now, policy), paths["friend"])
     schemas = {"user": USER_MART_SCHEMA, "zone": ZONE_MART_SCHEMA, "friend": FRIEND_MART_SCHEMA}
     counts = [
         read_mart(spark, paths[m], schemas[m]).agg(F.count(F.lit(1)).alias("rows")).select(
