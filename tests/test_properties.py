@@ -127,3 +127,45 @@ def test_week_counts_sum_to_month_counts_and_travel_sizes(spark, sf_small):
         assert bad.count() == 0
     users = jobs.user_mart(spark, sf_small)
     assert users.where(~F.size("travel_array").eqNullSafe(F.col("travel_count")) & F.col("travel_count").isNotNull()).count() == 0
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(seed=st.integers(0, 10_000), bucket=st.sampled_from(["hour", "day"]))
+def test_bucketed_next_row_equals_plain_lead(spark, seed, bucket):
+    import datetime as dt
+
+    from pyspark.sql import Window
+
+    from geomarts.operators.sequence import with_next
+
+    rng = random.Random(seed)
+    start = dt.datetime(2022, 5, 1)
+    rows = set()
+    for _ in range(400):
+        user = rng.choice([1, 1, 1, 2, 3])  # user 1 is the busy one
+        t = start + dt.timedelta(minutes=rng.choice([rng.randint(0, 60 * 24 * 5), rng.randint(0, 90)]))
+        rows.add((user, t, rng.randint(1, 4)))
+    df = spark.createDataFrame(sorted(rows), "user_id bigint, ts timestamp_ntz, zone_id int")
+    got = {(r.user_id, r.ts, r.zone_id): r.next_zone_id for r in with_next(df, ["user_id"], "ts", "zone_id", ["zone_id"], bucket).collect()}
+    w = Window.partitionBy("user_id").orderBy("ts", "zone_id")
+    want = {(r.user_id, r.ts, r.zone_id): r.n for r in df.withColumn("n", F.lead("zone_id").over(w)).collect()}
+    assert got == want
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(seed=st.integers(0, 10_000))
+def test_nearest_zone_equals_brute_force(spark, seed):
+    from geomarts.operators.nearest import nearest_zone
+
+    rng = random.Random(seed)
+    zones = [(i, f"Z{i}", rng.uniform(-60, 60), rng.uniform(-180, 180)) for i in range(1, 25)]
+    zones.append((99, "Twin", zones[0][2], zones[0][3]))  # same centre as zone 1: a tie
+    pts = [(rng.uniform(-89, 89), rng.uniform(-180, 180)) for _ in range(200)] + [(zones[0][2], zones[0][3])]
+    zdf = spark.createDataFrame(zones, "zone_id int, city string, lat double, lon double")
+    pdf = spark.createDataFrame(pts, "lat double, lon double")
+    got = {(r.lat, r.lon): (r.zone_id, r.distance_km) for r in nearest_zone(pdf, zdf).collect()}
+    for p in pts:
+        best = min(zones, key=lambda z: (round(_hav(p, z[2:]), 9), z[0]))
+        zone_id, km = got[p]
+        assert abs(km - _hav(p, best[2:])) < 1e-6
+        assert zone_id == best[0] or abs(_hav(p, zones[[z[0] for z in zones].index(zone_id)][2:]) - km) < 1e-9
