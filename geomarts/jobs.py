@@ -424,6 +424,12 @@ def friend_mart_tz_default(spark: SparkSession, data_dir: str) -> DataFrame:
     return _friend_mart(spark, data_dir, "default")
 
 
+def channel_zone_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribers per channel and how many distinct home cities they live in."""
+    edges = social.subscription_edges(geo_events(spark, data_dir))
+    return reports.channel_zone_reach(edges, _homes(_located(spark, data_dir), HOME_DAYS))
+
+
 def contact_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected components of the contact graph."""
     return social.contact_components(social.contact_edges(geo_events(spark, data_dir)))

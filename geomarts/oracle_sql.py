@@ -293,6 +293,12 @@ FROM (SELECT *, lead(zone_id) OVER (PARTITION BY user_id ORDER BY ts, zone_id) A
 JOIN centred a ON a.zone_id = v.zone_id JOIN centred b ON b.zone_id = v.nz
 GROUP BY user_id"""
 )
+CHANNEL_ZONE_REACH_SQL = _with(
+    """SELECT e.channel_id, count(DISTINCT e.user_id) AS subscribers,
+       count(DISTINCT CASE WHEN h.home_zone_id IS NOT NULL THEN e.user_id END) AS with_home,
+       count(DISTINCT h.home_zone_id) AS home_zones
+FROM edges e LEFT JOIN home h ON h.user_id = e.user_id GROUP BY e.channel_id"""
+)
 USER_MART_SQL = user_mart_sql("LEFT JOIN tzres r ON r.zone_id = c.act_zone_id", "r.tz")
 USER_MART_TZ_DROP_SQL = user_mart_sql(
     "JOIN tzmatch r ON r.zone_id = c.act_zone_id AND r.tz IS NOT NULL", "r.tz"
@@ -440,6 +446,7 @@ def oracle_queries() -> dict[str, str]:
         "friend_mart_tz_drop": FRIEND_MART_TZ_DROP_SQL,
         "friend_mart_tz_default": FRIEND_MART_TZ_DEFAULT_SQL,
         "contact_components": CONTACT_COMPONENTS_SQL,
+        "channel_zone_reach": CHANNEL_ZONE_REACH_SQL,
         "refresh_marts": REFRESH_MARTS_SQL,
         "zone_mart_incremental": ZONE_MART_SQL,
     }

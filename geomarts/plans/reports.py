@@ -104,3 +104,18 @@ def user_travel_km(visit_rows: DataFrame, zones: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("moves"),
         F.sum(haversine_km("lat", "lon", "lat2", "lon2")).alias("km"),
     )
+
+
+def channel_zone_reach(edges: DataFrame, homes: DataFrame) -> DataFrame:
+    """Per channel: subscribers, those with a home city, and the distinct home zones among them.
+
+    A channel whose subscribers live in one city is local; one spread over
+    many cities is national. Subscribers without a home count only in
+    ``subscribers``.
+    """
+    joined = edges.join(homes.select("user_id", "home_zone_id"), "user_id", "left")
+    return joined.groupBy("channel_id").agg(
+        F.countDistinct("user_id").alias("subscribers"),
+        F.countDistinct(F.when(F.col("home_zone_id").isNotNull(), F.col("user_id"))).alias("with_home"),
+        F.countDistinct("home_zone_id").alias("home_zones"),
+    )
