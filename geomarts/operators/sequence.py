@@ -17,6 +17,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def time_bucket(ts: F.Column, unit: str) -> F.Column:
+    """A number that grows with the wall-clock ``timestamp_ntz`` value, one per hour or day.
+
+    Built from the calendar day and the hour of the value itself, so it does
+    not depend on the session time zone.
+    """
+    day = F.unix_date(F.to_date(ts)).cast("bigint")
+    if unit == "day":
+        return day
+    if unit == "hour":
+        return day * 24 + F.hour(ts)
+    raise ValueError(f"unknown bucket unit {unit!r}; expected 'hour' or 'day'")
+
+
 def with_next(
     df: DataFrame,
     keys: Sequence[str],
@@ -28,13 +42,13 @@ def with_next(
     """Add ``next_<v>`` for each value column: that column on the key's next row.
 
     Rows are ordered by (``ts``, ``tiebreak``), which must be unique within a
-    key and non-null. The last row of a key gets nulls. ``bucket`` is a
-    ``date_trunc`` unit that sets the granularity of the split.
+    key and non-null. The last row of a key gets nulls. ``bucket`` is
+    ``"hour"`` or ``"day"`` and sets the granularity of the split.
     """
     keys = list(keys)
     payload = list(dict.fromkeys([ts, tiebreak, *values]))
     b = "_bucket"
-    rows = df.withColumn(b, F.date_trunc(bucket, F.col(ts)))
+    rows = df.withColumn(b, time_bucket(F.col(ts), bucket))
     inner = Window.partitionBy(*keys, b).orderBy(F.col(ts), F.col(tiebreak))
     rows = rows.withColumn("_next_in", F.lead(F.struct(*payload)).over(inner))
     heads = rows.groupBy(*keys, b).agg(F.min(F.struct(*payload)).alias("_head"))

@@ -169,3 +169,25 @@ def test_nearest_zone_equals_brute_force(spark, seed):
         zone_id, km = got[p]
         assert abs(km - _hav(p, best[2:])) < 1e-6
         assert zone_id == best[0] or abs(_hav(p, zones[[z[0] for z in zones].index(zone_id)][2:]) - km) < 1e-9
+
+
+def test_next_row_ignores_session_time_zone_changes(spark):
+    import datetime as dt
+
+    from pyspark.sql import Window
+
+    from geomarts.operators.sequence import with_next
+
+    # Wall-clock times around a spring-forward night in New York.
+    times = ["2022-03-13 01:50:00", "2022-03-13 02:10:00", "2022-03-13 02:40:00", "2022-03-13 03:05:00", "2022-03-13 03:20:00"]
+    rows = [(1, dt.datetime.fromisoformat(t), z) for t, z in zip(times, [1, 2, 2, 1, 3])]
+    df = spark.createDataFrame(rows, "user_id bigint, ts timestamp_ntz, zone_id int")
+    w = Window.partitionBy("user_id").orderBy("ts", "zone_id")
+    want = {r.ts: r.n for r in df.withColumn("n", F.lead("zone_id").over(w)).collect()}
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = {r.ts: r.next_zone_id for r in with_next(df, ["user_id"], "ts", "zone_id", ["zone_id"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == want
