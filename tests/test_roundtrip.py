@@ -48,3 +48,17 @@ def test_refresh_over_another_window_ends_as_a_clean_run(spark, sf_small, scratc
     assert again == clean
     for name in ("user", "zone", "friend"):
         assert _rows(spark.read.parquet(f"{scratch}/a/{name}")) == _rows(spark.read.parquet(f"{scratch}/b/{name}"))
+
+
+def test_empty_window_writes_empty_marts_with_schemas(spark, sf_small, scratch):
+    paths = (f"{sf_small}/geo_events.parquet", f"{sf_small}/geo_cities.parquet", f"{sf_small}/tz_names.parquet")
+    out = f"{scratch}/marts"
+    counts = marts.refresh_marts(spark, *paths, out, "2019-01-01", 3, 3, 1.0, jobs.NOW)
+    assert {r.mart: r.rows for r in counts.collect()} == {"user": 0, "zone": 0, "friend": 0}
+    assert marts.read_user_mart(spark, f"{out}/user").columns == [
+        "user_id", "act_city", "home_city", "travel_count", "travel_array", "local_time"
+    ]
+    assert marts.read_zone_mart(spark, f"{out}/zone").columns[:3] == ["month", "week", "zone_id"]
+    assert spark.read.parquet(f"{out}/friend").columns == [
+        "user_left", "user_right", "processed_dttm", "zone_id", "local_time"
+    ]
