@@ -26,7 +26,7 @@ from geomarts.schemas import USER_MART_SCHEMA, ZONE_MART_COLUMNS
 from geomarts.session import materialize
 from geomarts.sources.events import read_events_window
 from geomarts.sources.marts import read_mart, write_mart
-from geomarts.sources.zones import read_tz_names, read_zones
+from geomarts.sources.zones import read_tz_names, read_zones, tz_catalogue
 
 
 def zone_tz_lookup(zones: DataFrame, tz_names: DataFrame, policy: str, key: str) -> DataFrame:
@@ -198,7 +198,7 @@ def refresh_marts(
     spark: SparkSession,
     events_path: str,
     zones_path: str,
-    tz_names_path: str,
+    tz_names_path: str | None,
     output_path: str,
     as_of: dt.date | str,
     days: int = 3,
@@ -210,7 +210,8 @@ def refresh_marts(
     """Build the user, zone and friend marts for one window of day partitions and write them.
 
     The window is the ``days`` delivery days ending on ``as_of``; a missing day
-    is no error. Each mart replaces its folder under ``output_path`` in full
+    is no error. Without ``tz_names_path`` the JVM's time-zone catalogue gives
+    the names. Each mart replaces its folder under ``output_path`` in full
     (``user``, ``zone`` partitioned by month and week, ``friend``), so stale
     partitions and files of earlier or stopped runs never survive. The located
     events feed two marts and are checkpointed once for both. Returns one row per
@@ -218,7 +219,7 @@ def refresh_marts(
     """
     events = read_events_window(spark, events_path, as_of, days)
     zones = read_zones(spark, zones_path)
-    tz_names = read_tz_names(spark, tz_names_path)
+    tz_names = read_tz_names(spark, tz_names_path) if tz_names_path else tz_catalogue(spark)
     located = materialize(located_events(events, zones))
     paths = {m: f"{output_path.rstrip('/')}/{m}" for m in ("user", "zone", "friend")}
     write_mart(user_mart_from_located(located, zones, tz_names, home_days, policy), paths["user"])

@@ -39,3 +39,13 @@ def read_zones(spark: SparkSession, path: str) -> DataFrame:
 def read_tz_names(spark: SparkSession, path: str) -> DataFrame:
     """The list of valid time-zone names, one ``tz_name`` per row."""
     return spark.read.parquet(path).select(F.col("tz_name").cast("string"))
+
+
+def tz_catalogue(spark: SparkSession) -> DataFrame:
+    """The time-zone names the JVM knows, sorted, as a ``tz_name`` table.
+
+    A default for when no name list is supplied; the catalogue has a few
+    hundred entries, fixed by the Java runtime.
+    """
+    names = sorted(str(n) for n in spark.sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds())
+    return spark.createDataFrame([(n,) for n in names], "tz_name string")
