@@ -1,7 +1,7 @@
 """Command line: refresh the three marts for one window of day partitions.
 
-    spark-submit --conf spark.checkpoint.dir=<shared folder> -m geomarts \\
-        refresh 2022-06-30 3 3 <events path> <output path> \\
+    spark-submit --conf spark.checkpoint.dir=<shared folder> \\
+        --py-files geomarts.zip geomarts/__main__.py refresh 2022-06-30 3 3 <events path> <output path> \\
         [--zones <city sheet>] [--tz-names <table>] [--policy nearest|drop|default] \\
         [--radius-km 1.0] [--now "2022-07-05 00:00:00"]
 
