@@ -5,6 +5,12 @@ changelog folder, one sub-folder per epoch written with overwrite. A replayed
 epoch (after a failure, Spark re-runs the same epoch with the same rows)
 rewrites the same sub-folder, so the changelog is exactly-once; the current
 table is each key's rows from its latest epoch.
+
+Every :data:`COMPACT_EVERY` epochs the current table is written as a snapshot
+beside the changelog. Readers take the latest snapshot and only the epochs
+after it, both selected by partition pruning, so a long-running stream reads a
+bounded amount however many epochs it has written. Older epoch folders stay
+where they are; nothing is deleted.
 """
 
 from __future__ import annotations
@@ -21,6 +27,9 @@ from geomarts.schemas import EVENT_SCHEMA
 
 EPOCH = "epoch"
 
+# Epochs between two snapshots of a changelog.
+COMPACT_EVERY = 20
+
 
 def event_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """The event log under ``path`` (one folder per delivery day) as a stream of new files."""
@@ -30,15 +39,69 @@ def event_stream(spark: SparkSession, path: str, files_per_trigger: int | None =
     return reader.parquet(path)
 
 
-def epoch_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function writing each epoch's rows to ``path/epoch=<id>``."""
+def epoch_writer(
+    path: str, schema: T.StructType, keys: Sequence[str], compact_every: int = COMPACT_EVERY
+) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function writing each epoch's rows to ``path/epoch=<id>``, compacting now and then."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/{EPOCH}={epoch_id}")
+        maybe_compact(batch.sparkSession, path, schema, keys, epoch_id, compact_every)
 
     return write
 
 
+def snapshot_path(path: str) -> str:
+    return f"{path.rstrip('/')}_snapshots"
+
+
+def current_rows(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    keys: Sequence[str],
+    through_epoch: int | None = None,
+    snapshot_through: int | None = None,
+) -> DataFrame:
+    """Each key's rows as of ``through_epoch`` (default: the last written epoch).
+
+    Starts from the latest snapshot taken at or before ``snapshot_through``
+    (default ``through_epoch``) and applies the changelog epochs after it.
+    """
+    snap_limit = through_epoch if snapshot_through is None else snapshot_through
+    snaps = read_changelog(spark, snapshot_path(path), schema)
+    if snap_limit is not None:
+        snaps = snaps.where(F.col(EPOCH) <= snap_limit)
+    # One number: the epoch of the newest usable snapshot.
+    last = snaps.agg(F.max(EPOCH)).first()[0]
+    log = read_changelog(spark, path, schema)
+    if through_epoch is not None:
+        log = log.where(F.col(EPOCH) <= through_epoch)
+    if last is None:
+        return latest_rows(log, keys)
+    base = snaps.where(F.col(EPOCH) == last)
+    return latest_rows(base.unionByName(log.where(F.col(EPOCH) > last)), keys)
+
+
+def maybe_compact(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    keys: Sequence[str],
+    epoch_id: int,
+    compact_every: int = COMPACT_EVERY,
+) -> None:
+    """After epoch ``epoch_id`` is written, snapshot the current table every ``compact_every`` epochs.
+
+    The snapshot is built from earlier snapshots only, never from the one being
+    written, so a replayed epoch rewrites the same snapshot.
+    """
+    if compact_every <= 0 or epoch_id == 0 or epoch_id % compact_every:
+        return
+    state = current_rows(spark, path, schema, keys, through_epoch=epoch_id, snapshot_through=epoch_id - 1)
+    state.write.mode("overwrite").parquet(f"{snapshot_path(path)}/{EPOCH}={epoch_id}")
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to process everything present and stop."""
     query.awaitTermination()

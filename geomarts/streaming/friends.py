@@ -24,7 +24,14 @@ from pyspark.sql import types as T
 from geomarts.operators import social
 from geomarts.plans.marts import FRIEND_MART_SCHEMA, friend_mart_from_pipeline
 from geomarts.session import materialize
-from geomarts.streaming.common import EPOCH, event_stream, latest_rows, read_changelog, run_until_caught_up
+from geomarts.streaming.common import (
+    EPOCH,
+    current_rows,
+    event_stream,
+    maybe_compact,
+    read_changelog,
+    run_until_caught_up,
+)
 
 EDGES = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("channel_id", T.LongType())])
 CONTACTS = T.StructType([T.StructField("user_left", T.LongType()), T.StructField("user_right", T.LongType())])
@@ -44,8 +51,14 @@ DONE = T.StructType([T.StructField("finished", T.BooleanType())])
 PAIR = ["user_left", "user_right"]
 
 
-def _current(log: DataFrame) -> DataFrame:
-    return latest_rows(log, PAIR).where(F.col(ALIVE)).drop(ALIVE)
+def _alive(
+    spark: SparkSession, path: str, schema: T.StructType, through_epoch: int | None
+) -> DataFrame:
+    """Pairs alive as of ``through_epoch``."""
+    if through_epoch is None or through_epoch < 0:
+        return spark.createDataFrame([], schema).drop(ALIVE)
+    current = current_rows(spark, path, schema, PAIR, through_epoch=through_epoch)
+    return current.where(F.col(ALIVE)).drop(ALIVE)
 
 
 def _touching(pairs: DataFrame, users: DataFrame) -> DataFrame:
@@ -104,16 +117,18 @@ def maintain_friends(
         candidates = materialize(
             social.friend_candidates(social.nearby_channel_pairs(nearby, edges), contacts)
         )
-        # Only finished earlier epochs: a replayed epoch must not read its own
+        # Only earlier epochs: a replayed epoch must not read its own
         # half-written rows, which this epoch's write replaces.
-        prior = _finished(spark, state, "candidates", CANDIDATE_LOG, before_epoch=epoch_id)
-        before = _touching(_current(prior), touched)
+        prior = _alive(spark, f"{state}/candidates", CANDIDATE_LOG, epoch_id - 1)
+        before = _touching(prior, touched)
         _log_rows(candidates, before, CANDIDATE_LOG).write.mode("overwrite").parquet(
             f"{state}/candidates/{tag}"
         )
         stages = {"friend_pair_zones": social.friend_pair_zones(candidates, pairs, zones)}
         mart = friend_mart_from_pipeline(stages, zones, tz_names, now, "nearest")
         _log_rows(mart, before, MART_LOG).write.mode("overwrite").parquet(f"{state}/mart/{tag}")
+        maybe_compact(spark, f"{state}/candidates", CANDIDATE_LOG, PAIR, epoch_id)
+        maybe_compact(spark, f"{state}/mart", MART_LOG, PAIR, epoch_id)
         spark.createDataFrame([(True,)], DONE).write.mode("overwrite").parquet(f"{state}/done/{tag}")
 
     query = (
@@ -126,23 +141,16 @@ def maintain_friends(
     run_until_caught_up(query)
 
 
-def _finished(
-    spark: SparkSession, state: str, name: str, schema: T.StructType, before_epoch: int | None = None
-) -> DataFrame:
-    """Changelog rows of finished epochs only (a stopped epoch may have left a partial one)."""
-    done = read_changelog(spark, f"{state}/done", DONE).select(EPOCH)
-    log = read_changelog(spark, f"{state}/{name}", schema)
-    if before_epoch is not None:
-        done = done.where(F.col(EPOCH) < before_epoch)
-        log = log.where(F.col(EPOCH) < before_epoch)
-    return log.join(done, EPOCH, "left_semi")
+def _last_finished(spark: SparkSession, state: str) -> int | None:
+    # One number: the newest epoch whose marker was written.
+    return read_changelog(spark, f"{state}/done", DONE).agg(F.max(EPOCH)).first()[0]
 
 
 def current_candidates(spark: SparkSession, state: str) -> DataFrame:
     """Friend candidates as of the latest finished epoch."""
-    return _current(_finished(spark, state, "candidates", CANDIDATE_LOG))
+    return _alive(spark, f"{state}/candidates", CANDIDATE_LOG, _last_finished(spark, state))
 
 
 def current_friend_mart(spark: SparkSession, state: str) -> DataFrame:
     """The friend mart as of the latest finished epoch."""
-    return _current(_finished(spark, state, "mart", MART_LOG))
+    return _alive(spark, f"{state}/mart", MART_LOG, _last_finished(spark, state))

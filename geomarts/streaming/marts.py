@@ -18,7 +18,14 @@ from geomarts.operators.events import dedup_events, normalize_events
 from geomarts.operators.located import event_calendar
 from geomarts.operators.nearest import nearest_zone
 from geomarts.plans.marts import user_mart_from_located
-from geomarts.streaming.common import epoch_writer, event_stream, latest_rows, read_changelog, run_until_caught_up
+from geomarts.streaming.common import (
+    current_rows,
+    epoch_writer,
+    event_stream,
+    maybe_compact,
+    read_changelog,
+    run_until_caught_up,
+)
 from geomarts.streaming.position_state import track_last_positions
 
 
@@ -62,8 +69,9 @@ def zone_mart_stream(
     """The zone mart kept current from the stream; late rows count in their own week, whatever the lag."""
     located = _located_stream(event_stream(spark, source, files_per_trigger), zones, distinct=True)
     counts = activity.zone_week_counts(event_calendar(located))
-    run_until_caught_up(_start(counts, "update", state, epoch_writer(f"{state}/counts")))
-    current = latest_rows(read_changelog(spark, f"{state}/counts", WEEK_COUNTS), ["zone_id", "month", "week", "event_type"])
+    keys = ["zone_id", "month", "week", "event_type"]
+    run_until_caught_up(_start(counts, "update", state, epoch_writer(f"{state}/counts", WEEK_COUNTS, keys)))
+    current = current_rows(spark, f"{state}/counts", WEEK_COUNTS, keys)
     return activity.zone_mart_from_week_counts(current)
 
 
@@ -83,8 +91,8 @@ def current_city_stream(
     """Each user's current city, kept by a streaming max over (time, zone): late rows never win."""
     located = _located_stream(event_stream(spark, source, files_per_trigger), zones, distinct=False)
     current = mobility.current_city(located)
-    run_until_caught_up(_start(current, "update", state, epoch_writer(f"{state}/current")))
-    return latest_rows(read_changelog(spark, f"{state}/current", CURRENT_CITY), ["user_id"])
+    run_until_caught_up(_start(current, "update", state, epoch_writer(f"{state}/current", CURRENT_CITY, ["user_id"])))
+    return current_rows(spark, f"{state}/current", CURRENT_CITY, ["user_id"])
 
 
 def subscription_edges_stream(
@@ -149,8 +157,8 @@ def last_position_updates(events: DataFrame) -> DataFrame:
     )
 
 
-def _positions_table(changelog: DataFrame) -> DataFrame:
-    return latest_rows(changelog, ["user_id"]).select(
+def _positions_table(current: DataFrame) -> DataFrame:
+    return current.select(
         "user_id",
         F.timestamp_add("MICROSECOND", F.col("ts_us"), _epoch_start()).alias("ts"),
         "lat",
@@ -163,8 +171,9 @@ def last_positions_stream(
 ) -> DataFrame:
     """Each user's positions at their latest ``event.datetime``, kept by a per-user state."""
     updates = last_position_updates(event_stream(spark, source, files_per_trigger))
-    run_until_caught_up(_start(updates, "update", state, epoch_writer(f"{state}/positions")))
-    return _positions_table(read_changelog(spark, f"{state}/positions", POSITIONS))
+    writer = epoch_writer(f"{state}/positions", POSITIONS, ["user_id"])
+    run_until_caught_up(_start(updates, "update", state, writer))
+    return _positions_table(current_rows(spark, f"{state}/positions", POSITIONS, ["user_id"]))
 
 
 USER_MART_COLUMNS = T.StructType(
@@ -217,6 +226,7 @@ def user_mart_stream(
         history = history.join(touched, history["user_id"].eqNullSafe(touched["user_id"]), "left_semi")
         rows = user_mart_from_located(history, zones, tz_names, home_days, "nearest")
         rows.write.mode("overwrite").parquet(f"{state}/mart/epoch={epoch_id}")
+        maybe_compact(spark, f"{state}/mart", USER_MART_COLUMNS, ["user_id"], epoch_id)
 
     run_until_caught_up(_start(located, "append", state, publish))
-    return latest_rows(read_changelog(spark, f"{state}/mart", USER_MART_COLUMNS), ["user_id"])
+    return current_rows(spark, f"{state}/mart", USER_MART_COLUMNS, ["user_id"])

@@ -20,7 +20,7 @@ def _deliver(spark, rows, folder):
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def test_zone_mart_stream_resumes_and_merges_late_copies(spark, scratch):
@@ -101,3 +101,27 @@ def test_friend_mart_snapshot_matches_batch(spark, scratch):
     got = friends.current_friend_mart(spark, state)
     want = marts.friend_mart(events_frame(spark, rows), zones, tz, 1.0, "2022-05-10 00:00:00")
     assert _rows(got) == _rows(want) == [(1, 2, dt.date(2022, 5, 10), 1, dt.datetime(2022, 5, 10, 10, 0))]
+
+
+def test_changelog_snapshots_give_the_same_table(spark, scratch):
+    import os
+
+    from pyspark.sql import types as T
+
+    from geomarts.streaming.common import current_rows, latest_rows, maybe_compact, read_changelog, snapshot_path
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    path = f"{scratch}/log"
+    for epoch in range(7):
+        rows = [(k, epoch * 10 + k) for k in range(epoch % 3, 6, 2)] + [(None, epoch)]
+        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+        maybe_compact(spark, path, schema, ["k"], epoch, compact_every=2)
+        full = latest_rows(read_changelog(spark, path, schema), ["k"])
+        assert _rows(current_rows(spark, path, schema, ["k"])) == _rows(full)
+    assert sorted(os.listdir(snapshot_path(path))) == ["epoch=2", "epoch=4", "epoch=6"]
+    # Replaying an epoch rewrites its snapshot with the same content.
+    before = _rows(spark.read.parquet(f"{snapshot_path(path)}/epoch=4"))
+    maybe_compact(spark, path, schema, ["k"], 4, compact_every=2)
+    assert _rows(spark.read.parquet(f"{snapshot_path(path)}/epoch=4")) == before
+    as_of_3 = latest_rows(read_changelog(spark, path, schema).where("epoch <= 3"), ["k"])
+    assert _rows(current_rows(spark, path, schema, ["k"], through_epoch=3)) == _rows(as_of_3)
