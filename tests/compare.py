@@ -5,10 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 from collections import Counter
 
 from pyspark.sql import DataFrame, Row
 
+def data_root() -> str:
+    """Folder holding the sample table sets sf0.001, sf0.01 and odd."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 # Decimal places kept of floating-point values before comparing; distances
 # are in km, so this is a tolerance of a millimetre.
 FLOAT_PLACES = 6

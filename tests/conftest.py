@@ -15,11 +15,6 @@ sys.path.insert(0, str(ROOT))
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 
 
-def data_root() -> str:
-    """Folder holding the sample table sets sf0.001, sf0.01 and sf0.1."""
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (
@@ -39,7 +34,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sf_small() -> str:
-    return f"{data_root()}/sf0.001"
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
 
 
 @pytest.fixture()

@@ -5,8 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from compare import diff, duck_connection, duck_rows, spark_rows
-from conftest import data_root
+from compare import data_root, diff, duck_connection, duck_rows, spark_rows
 
 from geomarts import jobs
 from geomarts.oracle_sql import oracle_queries
