@@ -102,7 +102,8 @@ def located_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per outcome (kept or reject reason); rejected rows are quarantined to a folder."""
     summary, quarantine = ev.event_rejects(geo_events(spark, data_dir))
-    write_mart(quarantine, shared_folder(spark, "event_rejects_quarantine"), ["reason"])
+    # One reason can hold a large share of all rows: spread each over many tasks.
+    write_mart(quarantine, shared_folder(spark, "event_rejects_quarantine"), ["reason"], spread=16)
     return summary
 
 
@@ -276,7 +277,8 @@ def user_mart_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         geo_events(spark, data_dir), zones(spark, data_dir), tz_names(spark, data_dir), WINDOW_DAYS, HOME_DAYS
     )
     path = shared_folder(spark, "user_mart_daily")
-    write_mart(daily, path, ["as_of"])
+    # Each day's folder holds a whole user mart: spread it over several tasks.
+    write_mart(daily, path, ["as_of"], spread=4)
     schema = T.StructType([*marts.USER_MART_SCHEMA.fields, T.StructField("as_of", T.DateType())])
     back = read_mart(spark, path, schema)
     return back.select("as_of", *marts.USER_MART_SCHEMA.fieldNames())

@@ -11,16 +11,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def write_mart(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_mart(df: DataFrame, path: str, partition_by: Sequence[str] = (), spread: int = 1) -> None:
     """Replace the mart folder at ``path`` with ``df``, optionally partitioned.
 
     For a partitioned mart the rows are first clustered by the partition
-    columns, so each partition folder is written by one task and gets one file
-    instead of one file per task.
+    columns, so each partition folder gets ``spread`` files instead of one
+    file per task. ``spread`` above 1 salts each partition value over that
+    many tasks, for outputs where one value can hold a large share of rows.
     """
-    writer_df = df.repartition(*partition_by) if partition_by else df
+    if partition_by and spread > 1:
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
+        writer_df = df.repartition(*[F.col(c) for c in partition_by], salt)
+    elif partition_by:
+        writer_df = df.repartition(*partition_by)
+    else:
+        writer_df = df
     writer = writer_df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
