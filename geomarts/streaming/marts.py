@@ -176,6 +176,9 @@ def last_positions_stream(
     return _positions_table(current_rows(spark, f"{state}/positions", POSITIONS, ["user_id"]))
 
 
+# Buckets of user ids in the user-mart stream's event store.
+USER_BUCKETS = 64
+
 USER_MART_COLUMNS = T.StructType(
     [
         T.StructField("user_id", T.LongType()),
@@ -211,19 +214,28 @@ def user_mart_stream(
 ) -> DataFrame:
     """The full user mart kept current: each epoch rebuilds the rows of the users it touched.
 
-    New distinct located events are appended to a store (one folder per
-    epoch). A late row can change a user's home, visits and travels anywhere
-    in their history, so the touched users' rows are recomputed from their
-    whole stored history and published to the changelog.
+    New distinct located events are appended to a store, one folder per epoch
+    and, inside it, per bucket of user ids. A late row can change a user's
+    home, visits and travels anywhere in their history, so the touched users'
+    rows are recomputed from their whole stored history and published to the
+    changelog; only the buckets holding touched users are read.
     """
     store = f"{state}/located"
     located = _located_stream(event_stream(spark, source, files_per_trigger), zones, distinct=True)
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int")
+    schema = T.StructType([*LOCATED.fields, T.StructField("bucket", T.IntegerType())])
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{store}/epoch={epoch_id}")
-        touched = batch.select("user_id").distinct()
-        history = read_changelog(spark, store, LOCATED).drop("epoch")
+        batch.withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{store}/epoch={epoch_id}"
+        )
+        touched = read_changelog(spark, store, schema).where(F.col("epoch") == epoch_id)
+        touched = touched.select("user_id", "bucket").distinct()
+        # At most USER_BUCKETS values: prunes the store to the touched buckets.
+        buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
+        history = read_changelog(spark, store, schema).where(F.col("bucket").isin(buckets))
         history = history.join(touched, history["user_id"].eqNullSafe(touched["user_id"]), "left_semi")
+        history = history.drop("epoch", "bucket")
         rows = user_mart_from_located(history, zones, tz_names, home_days, "nearest")
         rows.write.mode("overwrite").parquet(f"{state}/mart/epoch={epoch_id}")
         maybe_compact(spark, f"{state}/mart", USER_MART_COLUMNS, ["user_id"], epoch_id)
