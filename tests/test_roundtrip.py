@@ -62,3 +62,14 @@ def test_empty_window_writes_empty_marts_with_schemas(spark, sf_small, scratch):
     assert spark.read.parquet(f"{out}/friend").columns == [
         "user_left", "user_right", "processed_dttm", "zone_id", "local_time"
     ]
+
+
+def test_spread_partitioned_write_keeps_rows(spark, sf_small, scratch):
+    mart = jobs.zone_mart(spark, sf_small)
+    path = f"{scratch}/zone"
+    write_mart(mart, path, ["month", "week"], spread=3)
+    assert _rows(marts.read_zone_mart(spark, path)) == _rows(mart)
+    one = next(d for d in os.listdir(path) if d.startswith("month="))
+    week = next(d for d in os.listdir(f"{path}/{one}") if d.startswith("week="))
+    files = [f for f in os.listdir(f"{path}/{one}/{week}") if f.endswith(".parquet")]
+    assert 1 <= len(files) <= 3

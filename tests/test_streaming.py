@@ -125,3 +125,27 @@ def test_changelog_snapshots_give_the_same_table(spark, scratch):
     assert _rows(spark.read.parquet(f"{snapshot_path(path)}/epoch=4")) == before
     as_of_3 = latest_rows(read_changelog(spark, path, schema).where("epoch <= 3"), ["k"])
     assert _rows(current_rows(spark, path, schema, ["k"], through_epoch=3)) == _rows(as_of_3)
+
+
+def test_user_mart_stream_applies_late_rows_mid_history(spark, scratch):
+    from geomarts.plans import marts
+
+    zones, tz = parse_zones(zone_sheet(spark)), tz_frame(spark)
+    first = [event_row("reaction", 1, f"2022-05-0{d} 01:00:00", "Perth") for d in range(1, 6)]
+    # Late rows: a trip to Darwin inside the Perth run. Perth still has an
+    # event every day, so home stays Perth, and the trip becomes an away
+    # visit in the middle of the history.
+    late = [
+        event_row("reaction", 1, "2022-05-03 05:00:00", "Darwin", delivered="2022-05-08"),
+        event_row("reaction", 2, "2022-05-02 01:00:00", "Sydney", delivered="2022-05-08"),
+    ]
+    log, state = f"{scratch}/log", f"{scratch}/state"
+    _deliver(spark, first, log)
+    before = streams.user_mart_stream(spark, log, zones, tz, state)
+    assert [(r.user_id, r.home_city, r.travel_count) for r in before.collect()] == [(1, "Perth", None)]
+    _deliver(spark, late, log)
+    got = streams.user_mart_stream(spark, log, zones, tz, state)
+    want = marts.user_mart(events_frame(spark, first + late), zones, tz)
+    assert _rows(got) == _rows(want)
+    after = {r.user_id: (r.home_city, r.travel_array) for r in got.collect()}
+    assert after[1] == ("Perth", ["Darwin"]) and after[2] == (None, ["Sydney"])
