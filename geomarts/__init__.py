@@ -11,6 +11,19 @@ expressions, so Catalyst prunes columns, pushes filters into the Parquet scan
 and keeps the work inside whole-stage code generation.
 """
 
+from geomarts.plans.marts import friend_mart, refresh_marts, user_mart, zone_mart
 from geomarts.schemas import EVENT_SCHEMA, KNOWN_TYPES
+from geomarts.sources.events import read_events_window
+from geomarts.sources.zones import read_tz_names, read_zones
 
-__all__ = ["EVENT_SCHEMA", "KNOWN_TYPES"]
+__all__ = [
+    "EVENT_SCHEMA",
+    "KNOWN_TYPES",
+    "friend_mart",
+    "read_events_window",
+    "read_tz_names",
+    "read_zones",
+    "refresh_marts",
+    "user_mart",
+    "zone_mart",
+]
