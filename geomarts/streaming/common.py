@@ -62,12 +62,17 @@ def current_rows(
     keys: Sequence[str],
     through_epoch: int | None = None,
     snapshot_through: int | None = None,
+    fold: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Each key's rows as of ``through_epoch`` (default: the last written epoch).
 
     Starts from the latest snapshot taken at or before ``snapshot_through``
     (default ``through_epoch``) and applies the changelog epochs after it.
+    ``fold`` replaces "latest epoch per key" for tables whose current state is
+    another associative reduction of their rows (for example the latest time
+    per user); it receives the rows with their ``epoch`` column.
     """
+    combine = fold or (lambda rows: latest_rows(rows, keys))
     snap_limit = through_epoch if snapshot_through is None else snapshot_through
     snaps = read_changelog(spark, snapshot_path(path), schema)
     if snap_limit is not None:
@@ -78,9 +83,9 @@ def current_rows(
     if through_epoch is not None:
         log = log.where(F.col(EPOCH) <= through_epoch)
     if last is None:
-        return latest_rows(log, keys)
+        return combine(log)
     base = snaps.where(F.col(EPOCH) == last)
-    return latest_rows(base.unionByName(log.where(F.col(EPOCH) > last)), keys)
+    return combine(base.unionByName(log.where(F.col(EPOCH) > last)))
 
 
 def maybe_compact(
@@ -90,6 +95,7 @@ def maybe_compact(
     keys: Sequence[str],
     epoch_id: int,
     compact_every: int = COMPACT_EVERY,
+    fold: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """After epoch ``epoch_id`` is written, snapshot the current table every ``compact_every`` epochs.
 
@@ -98,7 +104,9 @@ def maybe_compact(
     """
     if compact_every <= 0 or epoch_id == 0 or epoch_id % compact_every:
         return
-    state = current_rows(spark, path, schema, keys, through_epoch=epoch_id, snapshot_through=epoch_id - 1)
+    state = current_rows(
+        spark, path, schema, keys, through_epoch=epoch_id, snapshot_through=epoch_id - 1, fold=fold
+    )
     state.write.mode("overwrite").parquet(f"{snapshot_path(path)}/{EPOCH}={epoch_id}")
 
 

@@ -51,6 +51,22 @@ DONE = T.StructType([T.StructField("finished", T.BooleanType())])
 PAIR = ["user_left", "user_right"]
 
 
+def _distinct_rows(rows: DataFrame) -> DataFrame:
+    return rows.drop(EPOCH).distinct()
+
+
+def _latest_positions(rows: DataFrame) -> DataFrame:
+    return social.latest_positions(rows.drop(EPOCH))
+
+
+# Per-epoch deltas of the social tables, with how each folds into its current state.
+SOCIAL_TABLES = (
+    ("edges", EDGES, ["user_id", "channel_id"], _distinct_rows),
+    ("contacts", CONTACTS, PAIR, _distinct_rows),
+    ("positions", POSITIONS, ["user_id"], _latest_positions),
+)
+
+
 def _alive(
     spark: SparkSession, path: str, schema: T.StructType, through_epoch: int | None
 ) -> DataFrame:
@@ -96,22 +112,27 @@ def maintain_friends(
         social.subscription_edges(batch).write.mode("overwrite").parquet(f"{state}/edges/{tag}")
         social.contact_edges(batch).write.mode("overwrite").parquet(f"{state}/contacts/{tag}")
         social.last_positions(batch).write.mode("overwrite").parquet(f"{state}/positions/{tag}")
-        edges_log = read_changelog(spark, f"{state}/edges", EDGES)
-        contacts_log = read_changelog(spark, f"{state}/contacts", CONTACTS)
-        positions_log = read_changelog(spark, f"{state}/positions", POSITIONS)
         this = F.col(EPOCH) == epoch_id
         # Read from this epoch's small delta folders, so cheap to re-read.
         touched = (
-            positions_log.where(this)
+            read_changelog(spark, f"{state}/positions", POSITIONS).where(this)
             .select("user_id")
-            .unionByName(edges_log.where(this).select("user_id"))
-            .unionByName(contacts_log.where(this).select(F.col("user_left").alias("user_id")))
-            .unionByName(contacts_log.where(this).select(F.col("user_right").alias("user_id")))
+            .unionByName(read_changelog(spark, f"{state}/edges", EDGES).where(this).select("user_id"))
+            .unionByName(
+                read_changelog(spark, f"{state}/contacts", CONTACTS).where(this).select(F.col("user_left").alias("user_id"))
+            )
+            .unionByName(
+                read_changelog(spark, f"{state}/contacts", CONTACTS).where(this).select(F.col("user_right").alias("user_id"))
+            )
             .distinct()
         )
-        edges = edges_log.drop(EPOCH).distinct()
-        contacts = contacts_log.drop(EPOCH).distinct()
-        positions = social.latest_positions(positions_log.drop(EPOCH))
+        # The current social tables: the latest snapshot plus later epochs.
+        for name, schema, keys, fold in SOCIAL_TABLES:
+            maybe_compact(spark, f"{state}/{name}", schema, keys, epoch_id, fold=fold)
+        edges, contacts, positions = (
+            current_rows(spark, f"{state}/{name}", schema, keys, through_epoch=epoch_id, fold=fold)
+            for name, schema, keys, fold in SOCIAL_TABLES
+        )
         pairs = materialize(social.position_pairs_touching(positions, touched, radius_km))
         nearby = social.pairs_within_radius(pairs)
         candidates = materialize(

@@ -149,3 +149,23 @@ def test_user_mart_stream_applies_late_rows_mid_history(spark, scratch):
     assert _rows(got) == _rows(want)
     after = {r.user_id: (r.home_city, r.travel_array) for r in got.collect()}
     assert after[1] == ("Perth", ["Darwin"]) and after[2] == (None, ["Sydney"])
+
+
+def test_position_snapshots_keep_the_latest_time_not_the_latest_epoch(spark, scratch):
+    from geomarts.streaming.common import current_rows, maybe_compact
+    from geomarts.streaming.friends import POSITIONS, SOCIAL_TABLES
+
+    fold = dict((name, f) for name, _, _, f in SOCIAL_TABLES)["positions"]
+    path = f"{scratch}/positions"
+    t = dt.datetime.fromisoformat
+    deltas = [
+        [(1, t("2022-05-02 00:00:00"), 1.0, 1.0), (2, t("2022-05-01 00:00:00"), 2.0, 2.0)],
+        [(1, t("2022-05-01 00:00:00"), 9.0, 9.0)],  # late row with an older time
+        [(2, t("2022-05-03 00:00:00"), 3.0, 3.0), (2, t("2022-05-03 00:00:00"), 4.0, 4.0)],
+        [(1, t("2022-05-02 00:00:00"), 5.0, 5.0)],  # another position at the latest time
+    ]
+    for epoch, rows in enumerate(deltas):
+        spark.createDataFrame(rows, POSITIONS).write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+        maybe_compact(spark, path, POSITIONS, ["user_id"], epoch, compact_every=1, fold=fold)
+    got = current_rows(spark, path, POSITIONS, ["user_id"], fold=fold)
+    assert sorted((r.user_id, r.lat) for r in got.collect()) == [(1, 1.0), (1, 5.0), (2, 3.0), (2, 4.0)]
