@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geomarts.schemas import EARTH_RADIUS_KM
+from geomarts.session import materialize
 
 # Largest zone table inlined as one array into every task.
 MAX_INLINE_ZONES = 20_000
@@ -155,7 +156,7 @@ def _nearest_chunked(
     # Each point needs a stable identity to merge its per-chunk winners; the
     # points are checkpointed so that a recomputed task sees the same ids.
     pts = _point_columns(points, lat, lon).withColumn("_pid", F.monotonically_increasing_id())
-    pts = pts.checkpoint(eager=True)
+    pts = pts.transform(materialize)
     fanned = pts.withColumns(
         {
             "_chunk": F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1))),

@@ -11,13 +11,15 @@ The channel and contact tests then run on the few nearby pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geomarts.functions.geo import cube_cell, haversine_km, neighbour_cells
+from geomarts.operators.graph import connected_components
 from geomarts.operators.nearest import nearest_zone
 from geomarts.operators.skew import ROWS_PER_BLOCK, blocked_join
 from geomarts.operators.topk import top_per_group
+from geomarts.session import materialize
 
 
 def subscription_edges(events: DataFrame) -> DataFrame:
@@ -265,50 +267,12 @@ def friend_pair_zones(
     )
 
 
-def contact_components(
-    contacts: DataFrame, spark: SparkSession | None = None, max_rounds: int = 64
-) -> DataFrame:
+def contact_components(contacts: DataFrame) -> DataFrame:
     """Connected components of the undirected contact graph.
 
     ``component`` is the smallest user id of the component and ``size`` its
-    number of users. Labels are propagated to neighbours and then shortcut
-    (each user takes its label's label), which halves path lengths every
-    round; each round's labels are checkpointed to the session's checkpoint
-    folder so lineage stays short and a lost executor recomputes one round.
-    A self-loop contributes only its user.
+    number of users. A self-loop contributes only its user.
     """
-    spark = spark or contacts.sparkSession
-    both = contacts.select(F.col("user_left").alias("src"), F.col("user_right").alias("dst"))
-    edges = both.unionByName(both.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).where(
-        F.col("src") != F.col("dst")
-    ).distinct()
-    edges = edges.checkpoint(eager=True)
-    nodes = both.select(F.col("src").alias("user_id")).unionByName(both.select(F.col("dst").alias("user_id")))
-    labels = nodes.distinct().select("user_id", F.col("user_id").alias("component"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = (
-            edges.join(labels.withColumnRenamed("user_id", "src"), "src")
-            .groupBy(F.col("dst").alias("user_id"))
-            .agg(F.min("component").alias("_offer"))
-        )
-        merged = labels.join(offered, "user_id", "left").select(
-            "user_id", F.least("component", F.coalesce("_offer", "component")).alias("component")
-        )
-        hop = merged.select(F.col("user_id").alias("component"), F.col("component").alias("_jump"))
-        jumped = merged.join(hop, "component", "left").select(
-            "user_id", F.least("component", F.coalesce("_jump", "component")).alias("component")
-        )
-        jumped = jumped.checkpoint(eager=True)
-        settled = (
-            jumped.join(labels.withColumnRenamed("component", "_old"), "user_id")
-            .where(F.col("component") != F.col("_old"))
-            .isEmpty()
-        )
-        labels = jumped
-        if settled:
-            break
-    else:
-        raise RuntimeError(f"contact components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "component").select("user_id", "component", "size")
+    found = connected_components(contacts, "user_left", "user_right").transform(materialize)
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return found.join(sizes, "component").select(F.col("node").alias("user_id"), "component", "size")

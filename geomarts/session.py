@@ -2,21 +2,34 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder (``spark.checkpoint.dir``), which the whole cluster must share.
+
+    A session that runs on this machine only (a ``local`` master) gets a new
+    temporary folder if none is set; on a cluster a missing one is an error.
+    """
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        base = sc.getCheckpointDir()
+    return base.rstrip("/")
+
+
 def shared_folder(spark: SparkSession, name: str) -> str:
     """A folder named ``name`` inside the session's checkpoint folder.
 
-    The checkpoint folder (``spark.checkpoint.dir``) is the storage the cluster
-    shares, so marts, quarantined rows and stream state written there survive
-    the loss of any executor. It must be configured by whoever creates the
-    session.
+    Marts, quarantined rows and stream state written there survive the loss of
+    any executor.
     """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return f"{base.rstrip('/')}/{name}"
+    return f"{checkpoint_folder(spark)}/{name}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -27,4 +40,5 @@ def materialize(df: DataFrame) -> DataFrame:
     branch's copy different. The checkpoint also cuts the lineage, so a lost
     executor re-reads these files instead of replaying the scan and shuffles.
     """
+    checkpoint_folder(df.sparkSession)
     return df.checkpoint(eager=True)
