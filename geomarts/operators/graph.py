@@ -25,14 +25,13 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     neighbours is never gathered in one place. Self-loops and edges with a
     null end only contribute their non-null nodes.
     """
-    pairs = edges.select(F.col(left).alias("a"), F.col(right).alias("b"))
+    pairs = edges.select(F.col(left).alias("a"), F.col(right).alias("b")).distinct().transform(materialize)
     alone = pairs.where(F.col("a").eqNullSafe(F.col("b")) | F.col("a").isNull() | F.col("b").isNull())
     alone = alone.select(F.coalesce("a", "b").alias("node")).where(F.col("node").isNotNull()).distinct()
     stars = (
         pairs.where(F.col("a") != F.col("b"))
         .select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
         .distinct()
-        .transform(materialize)
     )
     before, now = None, _fingerprint(stars)
     while now[0] and now != before:
