@@ -139,50 +139,52 @@ def links(classes: DataFrame, distance: int) -> DataFrame:
     """``a`` and ``b``: links that join all classes whose fingerprints differ in at most ``distance`` bits.
 
     ``classes`` has distinct ``fingerprint`` values and a ``first`` id each.
-    The top levels of the trie are walked in Spark: a fingerprint goes to every
-    pair of nodes that its own node may still match, and nodes with many
-    fingerprints are split into parts, so that a task gets two parts of about
-    ``LEAF`` fingerprints. A task returns one link per connected fingerprint,
-    not every pair, which keeps the components and stays linear.
+    The top levels of the trie are walked in Spark, over its nodes: a node's
+    fingerprints travel together, in blocks of about ``LEAF``, to every node
+    they may still match. Each pair of blocks is walked on its own and returns
+    one link per connected fingerprint, not every pair, which keeps the
+    components and stays linear.
     """
-    total = classes.count()
-    depth = max(0, (total // LEAF).bit_length())
+    depth = max(0, (classes.count() // LEAF).bit_length())
     found = None
     for turn, allowance in ((0, distance // 2), (BITS // 2, (distance - 1) // 2)):
         if allowance < 0:
             continue
-        turned = F.col("fingerprint")
+        key = F.col("fingerprint")
         if turn:
-            turned = F.shiftleft("fingerprint", turn).bitwiseOR(F.shiftrightunsigned("fingerprint", BITS - turn))
-        nodes = classes.select("first", turned.alias("key"))
-        nodes = nodes.withColumn("node", F.shiftrightunsigned("key", BITS - depth) if depth else F.lit(0).cast("bigint"))
-        sizes = nodes.groupBy("node").agg((1 + F.floor(F.count(F.lit(1)) / (2 * LEAF))).cast("int").alias("parts"))
+            key = F.shiftleft("fingerprint", turn).bitwiseOR(F.shiftrightunsigned("fingerprint", BITS - turn))
+        node = F.shiftrightunsigned("key", BITS - depth) if depth else F.lit(0).cast("bigint")
+        nodes = classes.select("first", key.alias("key")).withColumn("node", node)
+        sizes = nodes.groupBy("node").agg((1 + F.floor(F.count(F.lit(1)) / (2 * LEAF))).alias("parts"))
+        blocks = (
+            nodes.join(sizes, "node")
+            .groupBy("node", F.pmod(F.xxhash64("key"), F.col("parts")).alias("part"))
+            .agg(F.collect_list(F.struct("key", "first")).alias("block"))
+        )
         flips = [sum(1 << b for b in bits) for k in range(min(allowance, depth) + 1) for bits in combinations(range(depth), k)]
-        other = F.explode(F.transform(F.array(*map(F.lit, flips)), lambda m: F.col("node").bitwiseXOR(m.cast("bigint"))))
-        met = nodes.join(sizes, "node").withColumn("other", other)
-        met = met.join(sizes.select(F.col("node").alias("other"), F.col("parts").alias("other_parts")), "other")
-        part = F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")
-        met = met.withColumns({"part": part, "other_part": F.explode(F.sequence(F.lit(0), F.col("other_parts") - 1))})
-        mine, theirs = F.struct("node", "part"), F.struct(F.col("other").alias("node"), F.col("other_part").alias("part"))
-        met = met.select("first", "key", F.least(mine, theirs).alias("low"), F.greatest(mine, theirs).alias("high"), (mine <= theirs).alias("is_low"))
-        tasks = met.groupBy("low", "high").applyInArrow(_joiner(distance, allowance), "a bigint, b bigint")
-        found = tasks if found is None else found.unionByName(tasks)
+        near = F.explode(F.array(*(F.col("node").bitwiseXOR(F.lit(m).cast("bigint")) for m in flips)))
+        others = blocks.select(F.col("node").alias("other"), F.col("part").alias("other_part"), F.col("block").alias("other_block"))
+        met = blocks.withColumn("other", near).join(others, "other")
+        met = met.where("node < other OR node = other AND part <= other_part").select("block", "other_block")
+        walked = met.mapInArrow(_walker(distance, allowance), "a bigint, b bigint")
+        found = walked if found is None else found.unionByName(walked)
     return found
 
 
-def _joiner(distance: int, allowance: int):
-    def join(table: pa.Table) -> pa.Table:
-        keys = table.column("key").to_numpy().view(np.uint64)
-        first = table.column("first").to_numpy()
-        low = table.column("is_low").to_numpy(zero_copy_only=False)
-        same = table.column("low")[0] == table.column("high")[0]
-        a = np.flatnonzero(low)
-        b = a if same else np.flatnonzero(~low)
-        a, b = a[np.argsort(keys[a])], b[np.argsort(keys[b])]
-        labels = walk(keys[a], keys[b], distance, allowance)
-        ids = first[np.concatenate((a, b))]
-        linked = np.flatnonzero(ids != ids[labels])
-        return pa.table({"a": ids[linked], "b": ids[labels[linked]]})
+def _walker(distance: int, allowance: int):
+    def unpack(block: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+        keys = block.values.field("key").to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        return keys[order], block.values.field("first").to_numpy()[order]
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for mine, theirs in zip(batch.column("block"), batch.column("other_block")):
+                (left, a), (right, b) = unpack(mine), unpack(theirs)
+                labels = walk(left, right, distance, allowance)
+                ids = np.concatenate((a, b))
+                linked = np.flatnonzero(ids != ids[labels])
+                yield pa.record_batch({"a": ids[linked], "b": ids[labels[linked]]})
 
     return join
 
