@@ -73,8 +73,49 @@ class Index:
         self.ids = {w: [at for at, _ in p] for w, p in postings.items()}
         self.weights = {w: [x for _, x in p] for w, p in postings.items()}
         self.block_max = {w: [max(x[k : k + POSTINGS]) for k in range(0, len(x), POSTINGS)] for w, x in self.weights.items()}
-        # The last entry is the bound of words that no item has.
-        self.bound = np.array([max(self.weights[w]) for w in range(len(self.words))] + [0.0])
+        self.bound = [max(self.weights[w]) for w in range(len(self.words))]
+        self._split_words()
+
+    def _split_words(self) -> None:
+        """Sets the most common words apart, as many as leave every item half the threshold to its other words.
+
+        An item's share in common words is then known in advance, and only the
+        telling words of a passage have to be added up to rule the item out.
+        """
+        self.common = np.zeros(len(self.items))
+        words = sorted(self.ids, key=lambda w: -len(self.ids[w]))
+        for n, w in enumerate(words):
+            share = self.common[self.ids[w]] + self.weights[w]
+            if share.max() > CANDIDATE / 2:
+                break
+            self.common[self.ids[w]] = share
+        else:
+            n = len(words)
+        telling = words[n:]
+        # Postings of the telling words in a row; the last entry stands for all other words, which have none.
+        self.row = np.full(len(self.words) + 1, len(telling), dtype=np.int64)
+        self.row[telling] = np.arange(len(telling))
+        self.sizes = np.array([*(len(self.ids[w]) for w in telling), 0])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.flat_ids = np.array([i for w in telling for i in self.ids[w]], dtype=np.int64)
+        self.flat_weights = np.array([x for w in telling for x in self.weights[w]])
+
+    def promising(self, ids: np.ndarray) -> np.ndarray:
+        """Passages of a document in which some item may reach the threshold."""
+        last = max(len(ids) - self.longest - 1, 0) // self.longest
+        rows = self.row[ids]
+        at = np.flatnonzero(self.sizes[rows])
+        sizes = self.sizes[rows[at]]
+        if not len(at):
+            return at
+        k = np.repeat(self.starts[rows[at]] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        passage = np.repeat(at // self.longest, sizes)
+        keys = np.concatenate((passage, passage - 1)) * len(self.items) + np.tile(self.flat_ids[k], 2)
+        weights = np.tile(self.flat_weights[k], 2)
+        keys, where = np.unique(keys, return_inverse=True)
+        passages, items = np.divmod(keys, len(self.items))
+        enough = np.bincount(where, weights) + self.common[items] >= CANDIDATE - 1e-9
+        return np.unique(passages[enough & (passages >= 0) & (passages <= last)])
 
     def search(self, words: list[int], threshold: float) -> list[int]:
         """All items whose share of their own score in the query reaches the threshold (block-max WAND)."""
@@ -115,22 +156,16 @@ class Index:
         """``(item_id, overlap, answer_overlap)`` of the verified items of a document.
 
         Passages are twice as long as the longest item and overlap by half, so
-        that any copy of an item lies within one of them. Passages whose words
-        cannot reach the threshold even with their largest weights are skipped.
+        that any copy of an item lies within one of them.
         """
         words = WORD.findall(text.lower())
         look = self.words.get
         ids = np.array([look(w, -1) for w in words], dtype=np.int64)
-        sums = np.concatenate(([0.0], np.cumsum(self.bound[ids])))
-        starts = np.arange(0, max(len(words) - self.longest, 1), self.longest)
-        ends = np.minimum(starts + 2 * self.longest, len(words))
         best: dict[int, tuple[float, float]] = {}
-        for at in np.flatnonzero(sums[ends] - sums[starts] >= CANDIDATE):
-            start, end = int(starts[at]), int(ends[at])
+        for passage_at in self.promising(ids):
+            start, end = int(passage_at) * self.longest, (int(passage_at) + 2) * self.longest
             query = np.unique(ids[start:end])
             query = query[query >= 0]
-            if self.bound[query].sum() < CANDIDATE:
-                continue
             passage = words[start:end]
             for k in self.search(query.tolist(), CANDIDATE):
                 item = self.items[k]
