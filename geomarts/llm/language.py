@@ -9,6 +9,7 @@ learned by expectation maximisation, from the same sums.
 from __future__ import annotations
 
 import functools
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from geomarts.llm.common import texts
-from geomarts.llm.words import WordScores, count_words, words_of
+from geomarts.llm.words import WordScores, count_words, slices, words_of, worker_scores
 from geomarts.session import materialize
 
 # Longest part of a word scored at once; longer words are scored in such parts.
@@ -45,29 +46,36 @@ def _parts(word: str) -> list[str]:
     return ["▁" + word[:PART], *(word[k : k + PART] for k in range(PART, len(word), PART))]
 
 
-def _lattice(parts: list[str], pieces: dict[str, int]) -> np.ndarray:
-    """Piece ids by part, start and length; one past the vocabulary is no piece, two past an unknown letter."""
-    none, width = len(pieces), max(map(len, parts))
-    ids = np.full((len(parts), width, PIECE), none, dtype=np.int32)
-    get = pieces.get
-    for row, part in enumerate(parts):
-        n = len(part)
-        for i in range(n):
-            found = [get(part[i:j], none) for j in range(i + 1, min(i + PIECE, n) + 1)]
-            if found[0] == none:
-                found[0] = none + 1
-            ids[row, i, : len(found)] = found
+@functools.cache
+def _spans(size: int) -> list[tuple[int, int]]:
+    """Start and end of every piece that may occur in a part of this length, by end."""
+    return [(i, j) for j in range(1, size + 1) for i in range(max(0, j - PIECE), j)]
+
+
+def _by_length(parts: list[str]) -> Iterator[tuple[int, np.ndarray]]:
+    """Indexes of parts of equal length, some thousand at a time."""
+    sizes = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts))
+    for size in np.unique(sizes):
+        rows = np.flatnonzero(sizes == size)
+        for at in range(0, len(rows), 4096):
+            yield int(size), rows[at : at + 4096]
+
+
+def _pieces(parts: list[str], size: int, pieces: dict[str, int]) -> np.ndarray:
+    """Piece ids by part and span; one past the vocabulary is no piece, two past an unknown letter."""
+    get, none, spans = pieces.get, len(pieces), _spans(size)
+    ids = np.array([get(p[i:j], none) for p in parts for i, j in spans], dtype=np.int32).reshape(len(parts), -1)
+    letters = [k for k, (i, j) in enumerate(spans) if j == i + 1]
+    ids[:, letters] += ids[:, letters] == none
     return ids
 
 
-def _forward(chance: np.ndarray) -> np.ndarray:
-    """Probability of reaching each position over all segmentations; ``chance`` is by row, start, length (and language)."""
-    rows, width = chance.shape[:2]
-    reach = np.zeros((rows, width + 1, *chance.shape[3:]))
-    reach[:, 0] = 1.0
-    for j in range(1, width + 1):
-        for length in range(1, min(PIECE, j) + 1):
-            reach[:, j] += reach[:, j - length] * chance[:, j - length, length - 1]
+def _forward(chance: np.ndarray, size: int) -> np.ndarray:
+    """Probability of reaching each position over all segmentations; ``chance`` is by span and part (and language)."""
+    reach = np.zeros((size + 1, *chance.shape[1:]))
+    reach[0] = 1.0
+    for k, (i, j) in enumerate(_spans(size)):
+        reach[j] += reach[i] * chance[k]
     return reach
 
 
@@ -77,13 +85,9 @@ def _score_words(words: list[str], pieces: dict[str, int], table: np.ndarray) ->
     flat = [p for parts in split for p in parts]
     owner = np.repeat(np.arange(len(words)), [len(parts) for parts in split])
     out = np.zeros((len(words), table.shape[1]))
-    sizes = np.array([len(p) for p in flat])
-    for size in np.unique(sizes):
-        rows = np.flatnonzero(sizes == size)
-        for at in range(0, len(rows), 4096):
-            some = rows[at : at + 4096]
-            reach = _forward(table[_lattice([flat[r] for r in some], pieces)])
-            np.add.at(out, owner[some], np.log(reach[:, size]))
+    for size, rows in _by_length(flat):
+        ids = _pieces([flat[r] for r in rows], size, pieces)
+        np.add.at(out, owner[rows], np.log(_forward(table[ids.T], size)[size]))
     return out
 
 
@@ -95,28 +99,21 @@ def _expect(words: DataFrame, path: str, table: np.ndarray) -> np.ndarray:
         pieces = vocabulary(path)
         used = np.zeros_like(shared.value)
         for batch in batches:
-            parts, langs, times = [], [], []
-            for lang, word, n in zip(*(batch.column(c).to_pylist() for c in ("group", "word", "n"))):
-                for part in _parts(word):
-                    parts.append(part)
-                    langs.append(lang)
-                    times.append(n)
-            parts, langs, times = np.array(parts, dtype=object), np.array(langs), np.array(times, dtype=float)
-            sizes = np.array([len(p) for p in parts])
-            for size in np.unique(sizes):
-                rows = np.flatnonzero(sizes == size)
-                for at in range(0, len(rows), 4096):
-                    some = rows[at : at + 4096]
-                    ids = _lattice(list(parts[some]), pieces)
-                    chance = shared.value[ids, langs[some][:, None, None]]
-                    before = _forward(chance)
-                    after = np.zeros_like(before)
-                    after[:, size] = times[some] / before[:, size]
-                    for i in range(size - 1, -1, -1):
-                        for length in range(1, min(PIECE, size - i) + 1):
-                            share = chance[:, i, length - 1] * after[:, i + length]
-                            after[:, i] += share
-                            np.add.at(used, (ids[:, i, length - 1], langs[some]), before[:, i] * share)
+            split = [_parts(w) for w in batch.column("word").to_pylist()]
+            parts = [p for word in split for p in word]
+            sizes = [len(word) for word in split]
+            langs, times = np.repeat(batch.column("group").to_numpy(), sizes), np.repeat(batch.column("n").to_numpy(), sizes)
+            for size, rows in _by_length(parts):
+                ids = _pieces([parts[r] for r in rows], size, pieces).T
+                chance = shared.value[ids, langs[rows]]
+                before = _forward(chance, size)
+                after = np.zeros_like(before)
+                after[size] = times[rows] / before[size]
+                for k, (i, j) in reversed(list(enumerate(_spans(size)))):
+                    share = chance[k] * after[j]
+                    after[i] += share
+                    chance[k] = before[i] * share
+                np.add.at(used, (ids, langs[rows]), chance)
         piece, lang = np.nonzero(used)
         yield pa.record_batch({"piece": piece.astype(np.int32), "lang": lang.astype(np.int32), "n": used[piece, lang]})
 
@@ -160,12 +157,13 @@ def predict_languages(docs: DataFrame, vocabulary_path: str, langs: list[str], t
     probabilities go to the language first in the alphabet. Repeated rows get
     the same result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+    shared, key = docs.sparkSession.sparkContext.broadcast(table), uuid.uuid4().hex
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, chances = vocabulary(vocabulary_path), shared.value
-        scores = WordScores(lambda words: _score_words(words, pieces, chances), max(len(langs), 1)) if langs else None
-        for batch in batches:
+        make = lambda: WordScores(lambda words: _score_words(words, pieces, chances), len(langs))
+        scores = worker_scores(key, make) if langs else None
+        for batch in slices(batches):
             column = texts(batch.column("text"))
             lettered = [any(map(str.isalpha, t)) for t in column]
             best, share = [UNDETERMINED] * len(column), np.zeros(len(column))

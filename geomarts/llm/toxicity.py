@@ -9,6 +9,7 @@ by its length.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geomarts.llm.common import join_by_id, texts
-from geomarts.llm.words import WordScores, count_words, words_of
+from geomarts.llm.words import WordScores, count_words, slices, words_of, worker_scores
 from geomarts.session import materialize
 
 # Letters of a word (its end included) that the models read.
@@ -78,7 +79,7 @@ def fit_stems(train: DataFrame) -> dict[str, float]:
 def _evidence(docs: DataFrame, stems: dict[str, float], carry: tuple[str, ...]) -> DataFrame:
     """The columns ``carry`` and ``evidence``, the length-normalised log ratio of a text."""
     docs = docs.select(*carry, "text")
-    shared = docs.sparkSession.sparkContext.broadcast(stems)
+    shared, key = docs.sparkSession.sparkContext.broadcast(stems), uuid.uuid4().hex
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
@@ -90,8 +91,8 @@ def _evidence(docs: DataFrame, stems: dict[str, float], carry: tuple[str, ...])
                     return max(found - DRIFT, 0.0)
             return 0.0
 
-        scores = WordScores(lambda words: np.array([[ratio(w)] for w in words]), 1)
-        for batch in batches:
+        scores = worker_scores(key, lambda: WordScores(lambda words: np.array([[ratio(w)] for w in words]), 1))
+        for batch in slices(batches):
             words = [words_of(t) for t in texts(batch.column("text"))]
             sizes = np.array([len(w) for w in words]) + PRIOR
             out = {name: batch.column(name) for name in carry}

@@ -18,8 +18,9 @@ LETTERS = re.compile(r"[^\W\d_]+")
 # Distinct words one task counts or remembers before it passes them on or
 # forgets them; this bounds its memory, not what it counts.
 MEMORY = 400_000
-# Words handled at once.
+# Words and texts handled at once.
 STEP = 200_000
+ROWS = 256
 
 
 def words_of(text: str) -> list[str]:
@@ -58,6 +59,13 @@ def count_words(docs: DataFrame) -> DataFrame:
     return counted.groupBy("group", "word").agg(F.sum("n").alias("n"))
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches small enough to hold their texts as lists of words."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS):
+            yield batch.slice(at, ROWS)
+
+
 class WordScores:
     """Sums a per-word score vector over texts, remembering the words seen lately.
 
@@ -95,3 +103,14 @@ class WordScores:
                 out[i] += self.table[list(map(look, words))].sum(axis=0)
             at = end
         return out
+
+
+_latest: dict[str, WordScores] = {}
+
+
+def worker_scores(key: str, make: Callable[[], WordScores]) -> WordScores:
+    """The scores of the model named ``key``, kept by the worker from task to task until another is asked for."""
+    if key not in _latest:
+        _latest.clear()
+        _latest[key] = make()
+    return _latest[key]
