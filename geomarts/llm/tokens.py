@@ -9,7 +9,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # Distinct words and word parts a worker remembers before it starts anew.
-MEMORY = 400_000
+WORDS, PARTS = 800_000, 400_000
 
 # What the vocabulary's own pre-tokenizer cuts a lower-case word into, for the
 # characters of _PLAIN; other words go through the whole tokenizer.
@@ -55,8 +55,9 @@ class WordTokenizer:
 
     def encode(self, text: str) -> bytes:
         """The text's ids, four bytes each, little-endian."""
-        if len(self.words) > MEMORY or len(self.parts) > MEMORY:
+        if len(self.words) > WORDS:
             self.words.clear()
+        if len(self.parts) > PARTS:
             self.parts.clear()
         known, words = self.words, text.replace("\n", " ").split(" ")
         try:
