@@ -4,7 +4,7 @@ Each function takes a session and ``data_dir``, a folder holding the tables
 ``geo_events`` (the event log), ``geo_cities`` (the city sheet) and
 ``tz_names`` (valid time-zone names) as Parquet, and returns a DataFrame. Jobs
 that write output put it under the session's checkpoint folder (see
-:func:`geomarts.session.shared_folder`). Parameters default to the project's
+:func:`geomarts.session.new_folder`). Parameters default to the project's
 standard run: a window ending 2022-06-30, a 3-day home threshold, a 1 km
 radius and a processing instant of 2022-07-05 00:00 UTC.
 """
@@ -24,7 +24,7 @@ from geomarts.operators.nearest import zone_distance_matrix as distance_matrix
 from geomarts.operators.timezones import zone_tz_match as tz_match
 from geomarts.operators.timezones import zone_tz_resolution as tz_resolution
 from geomarts.plans import marts, reports
-from geomarts.session import materialize, shared_folder
+from geomarts.session import materialize, new_folder
 from geomarts.sources.events import read_event_log
 from geomarts.sources.events import read_events_by_event_time as scan_by_event_time
 from geomarts.sources.events import read_events_window as scan_window
@@ -102,8 +102,7 @@ def located_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per outcome (kept or reject reason); rejected rows are quarantined to a folder."""
     summary, quarantine = ev.event_rejects(geo_events(spark, data_dir))
-    # One reason can hold a large share of all rows: spread each over many tasks.
-    write_mart(quarantine, shared_folder(spark, "event_rejects_quarantine"), ["reason"], spread=16)
+    write_mart(quarantine, new_folder(spark, "event_rejects_quarantine"), ["reason"])
     return summary
 
 
@@ -250,8 +249,10 @@ def _user_mart(spark: SparkSession, data_dir: str, policy: str) -> DataFrame:
 
 
 def user_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user mart over the whole log, nearest-zone time-zone policy."""
-    return _user_mart(spark, data_dir, "nearest")
+    """Write the user mart over the whole log, nearest-zone time-zone policy, and read it back."""
+    path = new_folder(spark, "user_mart")
+    write_mart(_user_mart(spark, data_dir, "nearest"), path)
+    return marts.read_user_mart(spark, path)
 
 
 def user_mart_tz_drop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,9 +267,7 @@ def user_mart_tz_default(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_mart_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the user mart to its folder, replacing earlier output, and read it back."""
-    path = shared_folder(spark, "user_mart")
-    write_mart(user_mart(spark, data_dir), path)
-    return marts.read_user_mart(spark, path)
+    return user_mart(spark, data_dir)
 
 
 def user_mart_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,9 +275,8 @@ def user_mart_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = marts.user_mart_daily(
         geo_events(spark, data_dir), zones(spark, data_dir), tz_names(spark, data_dir), WINDOW_DAYS, HOME_DAYS
     )
-    path = shared_folder(spark, "user_mart_daily")
-    # Each day's folder holds a whole user mart: spread it over several tasks.
-    write_mart(daily, path, ["as_of"], spread=4)
+    path = new_folder(spark, "user_mart_daily")
+    write_mart(daily, path, ["as_of"])
     schema = T.StructType([*marts.USER_MART_SCHEMA.fields, T.StructField("as_of", T.DateType())])
     back = read_mart(spark, path, schema)
     return back.select("as_of", *marts.USER_MART_SCHEMA.fieldNames())
@@ -312,8 +310,10 @@ def zone_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zone mart over the whole log."""
-    return activity.zone_mart(_calendar(spark, data_dir))
+    """Write the zone mart over the whole log, partitioned by month and week, and read it back."""
+    path = new_folder(spark, "zone_mart")
+    write_mart(activity.zone_mart(_calendar(spark, data_dir)), path, ["month", "week"])
+    return marts.read_zone_mart(spark, path)
 
 
 def zone_mart_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,9 +323,7 @@ def zone_mart_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_mart_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the zone mart partitioned by month and week, replacing all partitions; read back."""
-    path = shared_folder(spark, "zone_mart")
-    write_mart(zone_mart(spark, data_dir), path, ["month", "week"])
-    return marts.read_zone_mart(spark, path)
+    return zone_mart(spark, data_dir)
 
 
 def zone_week_active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -412,8 +410,11 @@ def _friend_mart(spark: SparkSession, data_dir: str, policy: str) -> DataFrame:
 
 
 def friend_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The friend mart over the whole log, nearest-zone time-zone policy."""
-    return _friend_mart(spark, data_dir, "nearest")
+    """Write the friend mart over the whole log, nearest-zone time-zone policy, and read it back."""
+    path = new_folder(spark, "friend_mart")
+    mart = _friend_mart(spark, data_dir, "nearest")
+    write_mart(mart, path)
+    return read_mart(spark, path, mart.schema)
 
 
 def friend_mart_tz_drop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -447,7 +448,7 @@ def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
         _path(data_dir, "geo_events"),
         _path(data_dir, "geo_cities"),
         _path(data_dir, "tz_names"),
-        shared_folder(spark, "marts"),
+        new_folder(spark, "marts"),
         AS_OF,
         WINDOW_DAYS,
         HOME_DAYS,
@@ -463,5 +464,5 @@ def zone_mart_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     events = geo_events(spark, data_dir)
     # One value per delivery day: bounded by the calendar, not by the data.
     days = sorted(r.date for r in events.select("date").distinct().collect())
-    root = shared_folder(spark, "zone_mart_incremental")
+    root = new_folder(spark, "zone_mart_incremental")
     return build_incrementally(spark, events, zones(spark, data_dir), f"{root}/store", f"{root}/mart", days, 14)

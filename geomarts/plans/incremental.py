@@ -23,7 +23,7 @@ from geomarts.operators.events import EVENT_KEY, dedup_events, normalize_events
 from geomarts.operators.nearest import nearest_zone
 from geomarts.plans.marts import ZONE_MART_SCHEMA
 from geomarts.schemas import EVENT_PAYLOAD
-from geomarts.sources.marts import read_mart
+from geomarts.sources.marts import missing_path, read_mart
 
 STORE_SCHEMA = (
     f"event {EVENT_PAYLOAD.simpleString()}, event_type string, lat double, lon double, "
@@ -34,7 +34,9 @@ STORE_SCHEMA = (
 def _read_store(spark: SparkSession, path: str) -> DataFrame:
     try:
         return spark.read.schema(STORE_SCHEMA).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not missing_path(error):
+            raise
         return spark.createDataFrame([], STORE_SCHEMA)
 
 

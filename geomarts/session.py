@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +33,11 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_folder(spark)}/{name}"
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A shared folder that no other call uses, so results read from it stay valid."""
+    return shared_folder(spark, f"{name}-{uuid.uuid4().hex}")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the checkpoint folder and read it from there.
 

@@ -12,7 +12,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from geomarts.schemas import EVENT_SCHEMA
 
@@ -33,15 +32,10 @@ def read_event_log(spark: SparkSession, path: str) -> DataFrame:
     """The whole event log under ``path`` with the declared schema.
 
     The declared schema is applied whatever a file's footer says, so a day
-    written with fewer payload fields still reads. A missing folder is an empty
-    log rather than an error.
+    written with fewer payload fields still reads. A missing folder is an
+    error, so that a mistyped path is not taken for a log without events.
     """
-    try:
-        return spark.read.schema(EVENT_SCHEMA).parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], EVENT_SCHEMA)
-        raise
+    return spark.read.schema(EVENT_SCHEMA).parquet(path)
 
 
 def read_events_window(

@@ -10,29 +10,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
-def write_mart(df: DataFrame, path: str, partition_by: Sequence[str] = (), spread: int = 1) -> None:
+def missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed because its folder does not exist, and for no other reason."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
+def write_mart(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the mart folder at ``path`` with ``df``, optionally partitioned.
 
-    For a partitioned mart the rows are first clustered by the partition
-    columns, so each partition folder gets ``spread`` files instead of one
-    file per task. ``spread`` above 1 salts each partition value over that
-    many tasks, for outputs where one value can hold a large share of rows.
+    For a partitioned mart the rows are first rebalanced by the partition
+    columns: Spark gives each value as many tasks as its volume needs. An empty
+    partitioned mart gets one file without rows, which keeps its columns.
     """
-    if partition_by and spread > 1:
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
-        writer_df = df.repartition(*[F.col(c) for c in partition_by], salt)
-    elif partition_by:
-        writer_df = df.repartition(*partition_by)
-    else:
-        writer_df = df
-    writer = writer_df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    if not partition_by:
+        writer.parquet(path)
+        return
+    writer.partitionBy(*partition_by).parquet(path)
+    spark = df.sparkSession
+    if spark.read.schema(df.schema).parquet(path).isEmpty():
+        spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(path)
 
 
 def read_mart(spark: SparkSession, path: str, schema=None) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from geomarts.schemas import EVENT_SCHEMA
+from geomarts.sources.marts import missing_path
 
 EPOCH = "epoch"
 
@@ -122,7 +123,9 @@ def read_changelog(spark: SparkSession, path: str, schema: T.StructType) -> Data
     full = T.StructType([*schema.fields, T.StructField(EPOCH, T.LongType())])
     try:
         return spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not missing_path(error):
+            raise
         return spark.createDataFrame([], full)
 
 

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 from fixtures import event_row, events_frame, tz_frame, zone_sheet
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from geomarts.functions.geo import haversine_km
@@ -209,8 +210,13 @@ def test_missing_days_and_empty_window(spark, scratch):
     window = read_events_window(spark, f"{scratch}/log", "2022-05-05", 5)
     assert window.count() == 2
     assert read_events_window(spark, f"{scratch}/log", "2022-05-04", 3).count() == 0
-    missing = read_events_window(spark, f"{scratch}/nowhere", "2022-05-04", 3)
-    assert missing.count() == 0 and missing.columns == ["event", "event_type", "lat", "lon", "date"]
+    none = read_events_window(spark, f"{scratch}/log", "2022-05-04", 0)
+    assert none.count() == 0 and none.columns == ["event", "event_type", "lat", "lon", "date"]
+
+
+def test_a_missing_log_is_an_error(spark, scratch):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        read_events_window(spark, f"{scratch}/nowhere", "2022-05-04", 3)
 
 
 def test_event_time_window_finds_late_rows(spark, scratch):

@@ -64,12 +64,26 @@ def test_empty_window_writes_empty_marts_with_schemas(spark, sf_small, scratch):
     ]
 
 
-def test_spread_partitioned_write_keeps_rows(spark, sf_small, scratch):
+def test_partitioned_write_keeps_rows_in_few_files(spark, sf_small, scratch):
     mart = jobs.zone_mart(spark, sf_small)
     path = f"{scratch}/zone"
-    write_mart(mart, path, ["month", "week"], spread=3)
+    write_mart(mart, path, ["month", "week"])
     assert _rows(marts.read_zone_mart(spark, path)) == _rows(mart)
     one = next(d for d in os.listdir(path) if d.startswith("month="))
     week = next(d for d in os.listdir(f"{path}/{one}") if d.startswith("week="))
     files = [f for f in os.listdir(f"{path}/{one}/{week}") if f.endswith(".parquet")]
-    assert 1 <= len(files) <= 3
+    assert len(files) == 1
+
+
+def test_empty_partitioned_mart_keeps_its_columns(spark, sf_small, scratch):
+    mart = jobs.zone_mart(spark, sf_small)
+    write_mart(mart, f"{scratch}/zone", ["month", "week"])
+    write_mart(mart.limit(0), f"{scratch}/zone", ["month", "week"])
+    back = spark.read.parquet(f"{scratch}/zone")
+    assert back.count() == 0 and set(back.columns) == set(mart.columns)
+
+
+def test_incremental_mart_of_each_folder_is_its_own(spark, sf_small):
+    other = sf_small.replace("sf0.001", "odd")
+    for folder in (sf_small, other):
+        assert _rows(jobs.zone_mart_incremental(spark, folder)) == _rows(jobs.zone_mart(spark, folder))
