@@ -23,7 +23,7 @@ from geomarts.operators.located import event_calendar as calendar_of, located_ev
 from geomarts.operators.nearest import zone_distance_matrix as distance_matrix
 from geomarts.operators.timezones import zone_tz_match as tz_match
 from geomarts.operators.timezones import zone_tz_resolution as tz_resolution
-from geomarts.plans import marts, reports
+from geomarts.plans import communities, marts, reports
 from geomarts.session import materialize, new_folder
 from geomarts.sources.events import read_event_log
 from geomarts.sources.events import read_events_by_event_time as scan_by_event_time
@@ -433,6 +433,28 @@ def channel_zone_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.channel_zone_reach(edges, _homes(_located(spark, data_dir), HOME_DAYS))
 
 
+def channel_zone_reach_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each channel spreads over home cities, per ISO week of subscription."""
+    homes = _homes(_located(spark, data_dir), HOME_DAYS)
+    return communities.channel_zone_reach_by_week(geo_events(spark, data_dir), homes)
+
+
+def channel_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each user belonged to each channel, honouring unsubscribes."""
+    return communities.channel_memberships(geo_events(spark, data_dir))
+
+
+def channel_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten channels for each user that their contacts subscribe to and they do not."""
+    events = geo_events(spark, data_dir)
+    return communities.channel_recommendations(social.contact_edges(events), social.subscription_edges(events))
+
+
+def registration_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each week's newly registered users are active in later weeks."""
+    return communities.registration_retention(geo_events(spark, data_dir))
+
+
 def contact_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected components of the contact graph."""
     return social.contact_components(social.contact_edges(geo_events(spark, data_dir)))

@@ -49,6 +49,15 @@ def dedup_events(normalized: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return normalized.select(*keep).dropDuplicates([*by, *EVENT_KEY])
 
 
+def hash_bodies(events: DataFrame) -> DataFrame:
+    """Events with each message body replaced by its SHA-256.
+
+    For jobs that merge copies but do not return the bodies: equal bodies stay
+    equal, and only 64 characters a message cross the shuffle.
+    """
+    return events.withColumn("event", F.col("event").withField("message", F.sha2(F.col("event.message"), 256)))
+
+
 def event_rejects(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Account for every row of the log: kept, or rejected with the first reason that applies.
 

@@ -1,30 +1,18 @@
 """Nearest-zone lookup: give each point the city zone whose centre is closest.
 
-The zone table is a small dimension (a sheet of city centres). When its size is
-within :data:`MAX_INLINE_ZONES`, checked with one count on that table, the
-centres are gathered once into an array by a scalar subquery and every point
-takes the minimum over that array in a native ``transform``/``array_min``
-expression: no join, no shuffle of the points, and the work stays in one
-code-generated stage. Beyond the bound the zones are split into chunks of at
-most that size and the points are fanned out to the chunks through a salted
-equi-join, so no task ever holds more than one chunk of centres.
+The zone table is a dimension, a sheet of city centres. The centres are
+gathered once into an array by a scalar subquery, and every point takes the
+minimum over that array in a native expression: no join, and neither a shuffle
+nor a copy of the points. The same plan serves any number of zones, in batch
+jobs and on streams.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geomarts.schemas import EARTH_RADIUS_KM
-from geomarts.session import materialize
-
-# Largest zone table inlined as one array into every task.
-MAX_INLINE_ZONES = 20_000
-
-# Parallelism of the fallback join for oversized zone tables.
-FALLBACK_SALTS = 64
 
 
 def zones_with_centre(zones: DataFrame) -> DataFrame:
@@ -37,35 +25,29 @@ def zones_with_centre(zones: DataFrame) -> DataFrame:
     )
 
 
-def _zone_struct(extra: tuple[str, ...] = ()) -> Column:
-    p = F.radians("lat")
-    return F.struct(
-        F.col("zone_id"),
-        F.col("city"),
-        p.alias("p"),
-        F.radians("lon").alias("l"),
-        F.cos(p).alias("cos_p"),
-        *[F.col(c) for c in extra],
-    )
-
-
-def _candidates(zone_array: Column, p: Column, l: Column, cos_p: Column) -> Column:
-    """Array of (h, zone_id, city) from one point to every zone of ``zone_array``.
+def _with_distances(points: DataFrame, zones: DataFrame, lat: str, lon: str) -> DataFrame:
+    """Add ``_near``: an array of (h, zone_id, city), one entry per zone; null without a position.
 
     ``h`` is the haversine term sin^2(dlat/2) + cos(lat1) cos(lat2) sin^2(dlon/2)
-    of :func:`geomarts.functions.geo.haversine_km`, with the point's and the
-    centres' radians and cosines computed once. The distance grows strictly
-    with ``h``, so the nearest zone is the one with the least ``h`` and only
-    the winner's distance needs the inverse sine.
+    of :func:`geomarts.functions.geo.haversine_km`, with the centres' radians
+    and cosines computed once. The distance grows strictly with ``h``, so the
+    nearest zone is the one with the least ``h`` and only the winner's distance
+    needs the inverse sine.
     """
+    p = F.radians("lat")
+    centre = F.struct("zone_id", "city", p.alias("p"), F.radians("lon").alias("l"), F.cos(p).alias("cos_p"))
+    centres = zones_with_centre(zones).agg(F.collect_list(centre)).scalar()
 
-    def one(z):
-        s_lat = F.sin((z["p"] - p) / 2)
-        s_lon = F.sin((z["l"] - l) / 2)
-        h = s_lat * s_lat + cos_p * z["cos_p"] * s_lon * s_lon
+    def one(z: Column) -> Column:
+        s_lat = F.sin((z["p"] - F.col("_p")) / 2)
+        s_lon = F.sin((z["l"] - F.col("_l")) / 2)
+        h = s_lat * s_lat + F.col("_cos_p") * z["cos_p"] * s_lon * s_lon
         return F.struct(h.alias("h"), z["zone_id"].alias("zone_id"), z["city"].alias("city"))
 
-    return F.transform(zone_array, one)
+    placed = points.withColumns({"_p": F.radians(lat), "_l": F.radians(lon), "_zones": centres})
+    placed = placed.withColumn("_cos_p", F.cos("_p"))
+    known = F.col("_p").isNotNull() & F.col("_l").isNotNull()
+    return placed.select(*points.columns, F.when(known, F.transform("_zones", one)).alias("_near"))
 
 
 def _km_of(h: Column) -> Column:
@@ -74,12 +56,7 @@ def _km_of(h: Column) -> Column:
 
 
 def nearest_zone(
-    points: DataFrame,
-    zones: DataFrame,
-    lat: str = "lat",
-    lon: str = "lon",
-    keep_ties: bool = False,
-    max_inline: int = MAX_INLINE_ZONES,
+    points: DataFrame, zones: DataFrame, lat: str = "lat", lon: str = "lon", keep_ties: bool = False
 ) -> DataFrame:
     """Add ``zone_id``, ``city`` and ``distance_km`` of the nearest zone to each point.
 
@@ -88,48 +65,15 @@ def nearest_zone(
     least distance gives its own row instead. Zones without a centre are never
     chosen. A point without a position gets nulls.
     """
-    centred = zones_with_centre(zones)
-    n_zones = centred.count()
-    if n_zones <= max_inline:
-        return _nearest_inline(points, centred, lat, lon, keep_ties)
-    return _nearest_chunked(points, centred, lat, lon, keep_ties, n_zones, max_inline)
-
-
-def _point_columns(points: DataFrame, lat: str, lon: str) -> DataFrame:
-    return points.withColumns(
-        {
-            "_p": F.radians(lat),
-            "_l": F.radians(lon),
-        }
-    ).withColumn("_cos_p", F.cos("_p"))
-
-
-def _pick(cands: Column, keep_ties: bool) -> Column:
-    best = F.array_min(cands)
-    if keep_ties:
-        return F.filter(cands, lambda c: c["h"] == best["h"])
-    return F.array(best)
-
-
-def _nearest_inline(
-    points: DataFrame, centred: DataFrame, lat: str, lon: str, keep_ties: bool
-) -> DataFrame:
-    zone_array = centred.agg(F.collect_list(_zone_struct()).alias("zones")).scalar()
-    # The subquery is evaluated once and attached as a column; higher-order
-    # functions then iterate over that column.
-    pts = _point_columns(points, lat, lon).withColumn("_zones", zone_array)
-    cands = _candidates(F.col("_zones"), F.col("_p"), F.col("_l"), F.col("_cos_p"))
-    located = pts.withColumn(
-        "_best",
-        F.when(F.col("_p").isNull() | F.col("_l").isNull(), F.lit(None)).otherwise(
-            _pick(cands, keep_ties)
-        ),
-    )
+    near = _with_distances(points, zones, lat, lon)
     if keep_ties:
-        located = located.withColumn("_best", F.explode_outer("_best"))
+        # Sorted first, so that the filter compares with one entry and not with the whole array.
+        near = near.withColumn("_near", F.array_sort("_near"))
+        ties = F.filter("_near", lambda z: z["h"] == F.col("_near")[0]["h"])
+        near = near.select(*points.columns, F.explode_outer(ties).alias("_best"))
     else:
-        located = located.withColumn("_best", F.col("_best")[0])
-    return located.select(
+        near = near.select(*points.columns, F.array_min("_near").alias("_best"))
+    return near.select(
         *points.columns,
         F.col("_best.zone_id").alias("zone_id"),
         F.col("_best.city").alias("city"),
@@ -137,67 +81,13 @@ def _nearest_inline(
     )
 
 
-def _nearest_chunked(
-    points: DataFrame,
-    centred: DataFrame,
-    lat: str,
-    lon: str,
-    keep_ties: bool,
-    n_zones: int,
-    max_inline: int,
-) -> DataFrame:
-    n_chunks = math.ceil(n_zones / max_inline)
-    chunks = (
-        centred.withColumn("_chunk", F.pmod(F.xxhash64("zone_id"), F.lit(n_chunks)))
-        .groupBy("_chunk")
-        .agg(F.collect_list(_zone_struct()).alias("_zones"))
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(FALLBACK_SALTS - 1))))
-    )
-    # Each point needs a stable identity to merge its per-chunk winners; the
-    # points are checkpointed so that a recomputed task sees the same ids.
-    pts = _point_columns(points, lat, lon).withColumn("_pid", F.monotonically_increasing_id())
-    pts = pts.transform(materialize)
-    fanned = pts.withColumns(
-        {
-            "_chunk": F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1))),
-            "_salt": F.pmod(F.col("_pid"), F.lit(FALLBACK_SALTS)),
-        }
-    ).join(chunks, ["_chunk", "_salt"])
-    cands = _candidates(F.col("_zones"), F.col("_p"), F.col("_l"), F.col("_cos_p"))
-    per_chunk = fanned.select(
-        "_pid", *points.columns, F.explode(_pick(cands, keep_ties)).alias("_best")
-    )
-    w = Window.partitionBy("_pid")
-    if keep_ties:
-        best = per_chunk.withColumn("_min", F.min("_best.h").over(w)).where(
-            F.col("_best.h") == F.col("_min")
-        )
-    else:
-        best = per_chunk.withColumn("_min", F.min("_best").over(w)).where(
-            F.col("_best") == F.col("_min")
-        )
-    return best.select(
-        *points.columns,
-        F.col("_best.zone_id").alias("zone_id"),
-        F.col("_best.city").alias("city"),
-        _km_of(F.col("_best.h")).alias("distance_km"),
-    )
-
-
-def zone_distance_matrix(zones: DataFrame, max_inline: int = MAX_INLINE_ZONES) -> DataFrame:
+def zone_distance_matrix(zones: DataFrame) -> DataFrame:
     """Great-circle km between the centres of every ordered pair of zones with a centre.
 
     Includes each zone with itself at 0 km; symmetric. The output is quadratic
-    in the number of zones by definition, so it is only built for a zone table
-    within the inline bound.
+    in the number of zones by definition; it is spread by rows, so no task
+    holds more than its own zones' distances.
     """
-    centred = zones_with_centre(zones)
-    n_zones = centred.count()
-    if n_zones > max_inline:
-        raise ValueError(f"{n_zones} zones: too many for an all-pairs distance matrix")
-    zone_array = centred.agg(F.collect_list(_zone_struct()).alias("zones")).scalar()
-    a = _point_columns(centred, "lat", "lon").withColumn("_zones", zone_array)
-    cands = _candidates(F.col("_zones"), F.col("_p"), F.col("_l"), F.col("_cos_p"))
-    return a.select(F.col("zone_id").alias("zone_a"), F.explode(cands).alias("_b")).select(
-        "zone_a", F.col("_b.zone_id").alias("zone_b"), _km_of(F.col("_b.h")).alias("km")
-    )
+    asking = zones_with_centre(zones).select(F.col("zone_id").alias("zone_a"), "lat", "lon")
+    pairs = _with_distances(asking, zones, "lat", "lon").select("zone_a", F.explode("_near").alias("_b"))
+    return pairs.select("zone_a", F.col("_b.zone_id").alias("zone_b"), _km_of(F.col("_b.h")).alias("km"))

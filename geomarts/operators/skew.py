@@ -3,10 +3,12 @@
 A hash join sends every row of a key to one task. For a many-to-many join on a
 hot key (a channel with a third of all subscribers, a crowded grid cell) that
 task must build the whole product of the key's rows. :func:`blocked_join`
-splits each hot key into ``nb`` blocks on both sides by a hash of the row's
-item and joins block pairs: a hot key becomes ``nb * nb`` tasks, each pairing
-about ``rows_per_block`` rows with as many, and every result row is produced
-exactly once. Keys below the threshold keep one block and cost nothing extra.
+splits the rows of a hot key into blocks by a hash of the row's item, each side
+by its own size, and joins every block of one side with every block of the
+other. No pair of blocks holds more than about ``rows_per_block`` rows a side,
+and every result row is produced exactly once. A few rows that meet a crowd are
+copied to the crowd's blocks; the crowd itself is not copied. Keys below the
+threshold keep one block and cost nothing extra.
 """
 
 from __future__ import annotations
@@ -20,14 +22,14 @@ from pyspark.sql import functions as F
 ROWS_PER_BLOCK = 512
 
 # Largest table of hot keys broadcast to both sides of a blocked join. The
-# table can only hold (left rows / rows_per_block) keys, and is counted before
+# table can only hold (rows of both sides / rows_per_block) keys, and is counted before
 # it is broadcast; beyond this bound it is joined by shuffle instead.
 MAX_BROADCAST_HOT_KEYS = 200_000
 
 
 def _attach_blocks(df: DataFrame, hot: DataFrame, on: list[str], small: bool) -> DataFrame:
     side = F.broadcast(hot) if small else hot
-    return df.join(side, on, "left").withColumn("_nb", F.coalesce(F.col("_nb"), F.lit(1)))
+    return df.join(side, on, "left").withColumns({c: F.coalesce(F.col(c), F.lit(1)) for c in ("_nl", "_nr")})
 
 
 def blocked_join(
@@ -45,23 +47,25 @@ def blocked_join(
     ``left.join(right, on)``.
     """
     on = list(on)
-    counts = left.groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.where(F.col("_n") > rows_per_block).select(
-        *on, F.ceil(F.col("_n") / rows_per_block).cast("int").alias("_nb")
+    lefts = left.select(*on, F.lit(1).alias("_l"), F.lit(0).alias("_r"))
+    rights = right.select(*on, F.lit(0).alias("_l"), F.lit(1).alias("_r"))
+    counts = lefts.unionByName(rights).groupBy(*on).agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
+    hot = counts.where((F.least("_l", "_r") > 0) & (F.greatest("_l", "_r") > rows_per_block)).select(
+        *on, *[F.ceil(F.col(n) / rows_per_block).cast("int").alias(b) for n, b in (("_l", "_nl"), ("_r", "_nr"))]
     )
     small = hot.count() <= MAX_BROADCAST_HOT_KEYS
     lhs = _attach_blocks(left, hot, on, small)
     rhs = _attach_blocks(right, hot, on, small)
     lhs = lhs.withColumns(
         {
-            "_bl": F.pmod(F.xxhash64(F.col(left_item)), F.col("_nb").cast("bigint")).cast("int"),
-            "_br": F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)),
+            "_bl": F.pmod(F.xxhash64(F.col(left_item)), F.col("_nl").cast("bigint")).cast("int"),
+            "_br": F.explode(F.sequence(F.lit(0), F.col("_nr") - 1)),
         }
     )
     rhs = rhs.withColumns(
         {
-            "_br": F.pmod(F.xxhash64(F.col(right_item)), F.col("_nb").cast("bigint")).cast("int"),
-            "_bl": F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)),
+            "_br": F.pmod(F.xxhash64(F.col(right_item)), F.col("_nr").cast("bigint")).cast("int"),
+            "_bl": F.explode(F.sequence(F.lit(0), F.col("_nl") - 1)),
         }
     )
-    return lhs.drop("_nb").join(rhs.drop("_nb"), [*on, "_bl", "_br"]).drop("_bl", "_br")
+    return lhs.drop("_nl", "_nr").join(rhs.drop("_nl", "_nr"), [*on, "_bl", "_br"]).drop("_bl", "_br")

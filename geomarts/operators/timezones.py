@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from geomarts.operators.nearest import nearest_zone, zones_with_centre
 from geomarts.schemas import DEFAULT_TZ
 
-# Largest time-zone name list broadcast to the zone match.
-MAX_TZ_NAMES = 100_000
-
 POLICIES = ("nearest", "drop", "default")
 
 
@@ -22,32 +19,44 @@ def zone_tz_match(zones: DataFrame, tz_names: DataFrame) -> DataFrame:
     null. Smallest is plain code-point order. A null or empty city gives null.
     Zones without a centre still get a row.
 
-    The name list is a catalogue of a few hundred entries; its size is checked
-    before it is broadcast to the substring join.
+    Every part of every name is listed with the smallest name it occurs in, so
+    the test is an equi-join and works for any number of names.
     """
-    n_names = tz_names.count()
-    if n_names > MAX_TZ_NAMES:
-        raise ValueError(f"{n_names} time-zone names: expected a catalogue of names")
-    names = F.broadcast(tz_names.select(F.col("tz_name")).distinct())
-    cond = (
-        F.col("city").isNotNull()
-        & (F.length("city") > 0)
-        & F.col("tz_name").contains(F.col("city"))
+    starts = tz_names.where(F.length("tz_name") > 0).select(
+        "tz_name", F.explode(F.sequence(F.lit(1), F.length("tz_name"))).alias("start")
+    )
+    ends = F.explode(F.sequence(F.lit(1), F.length("tz_name") - F.col("start") + 1))
+    parts = (
+        starts.select("tz_name", "start", ends.alias("size"))
+        .groupBy(F.substring("tz_name", F.col("start"), F.col("size")).alias("city"))
+        .agg(F.min("tz_name").alias("tz"))
     )
-    matched = zones.select("zone_id", "city").join(names, cond, "left")
-    return matched.groupBy("zone_id", "city").agg(F.min("tz_name").alias("tz"))
+    return zones.select("zone_id", "city").distinct().join(parts, "city", "left").select("zone_id", "city", "tz")
+
+
+def zone_own_tz(zones: DataFrame, tz_names: DataFrame) -> DataFrame:
+    """``(zone_id, tz)``: the time zone given in the sheet, else the match by name, else null.
+
+    Only a sheet with a ``tz`` column gives any; an empty value there is no
+    time zone.
+    """
+    matched = zone_tz_match(zones, tz_names).select("zone_id", "tz")
+    if "tz" not in zones.columns:
+        return matched
+    given = zones.where(F.col("tz") != "").groupBy("zone_id").agg(F.min("tz").alias("_given"))
+    return matched.join(given, "zone_id", "left").select("zone_id", F.coalesce("_given", "tz").alias("tz"))
 
 
 def zone_tz_resolution(zones: DataFrame, tz_names: DataFrame) -> DataFrame:
-    """Every zone with a centre gets a time zone: its own match, else the nearest zone's.
+    """Every zone with a centre gets a time zone: its own, else the nearest zone's.
 
-    ``own_tz`` is the zone's own match; ``tz`` is ``own_tz`` when set, else the
+    ``own_tz`` is the zone's own (see :func:`zone_own_tz`); ``tz`` is ``own_tz`` when set, else the
     ``own_tz`` of the nearest zone (centre to centre, ties to the lowest id)
     that has one; ``tz_zone_id`` names the zone that supplied ``tz``. Both are
     null when no zone matches at all. Zones without a centre get no row.
     """
-    own = zone_tz_match(zones, tz_names).select("zone_id", F.col("tz").alias("own_tz"))
-    centred = zones_with_centre(zones).join(own, "zone_id")
+    own = zone_own_tz(zones, tz_names).withColumnRenamed("tz", "own_tz")
+    centred = zones_with_centre(zones).select("zone_id", "city", "lat", "lon").join(own, "zone_id")
     with_tz = centred.where(F.col("own_tz").isNotNull())
     need = centred.where(F.col("own_tz").isNull())
     # nearest_zone names the chosen zone zone_id; keep the asking zone apart.
@@ -73,16 +82,16 @@ def zone_tz_resolution(zones: DataFrame, tz_names: DataFrame) -> DataFrame:
 
 
 def zone_timezones(zones: DataFrame, tz_names: DataFrame, policy: str = "nearest") -> DataFrame:
-    """``(zone_id, tz)`` under a policy for zones whose own name matches no time zone.
+    """``(zone_id, tz)`` under a policy for zones without a time zone of their own.
 
     * ``nearest``: the nearest matching zone's time zone (zones with a centre).
-    * ``drop``: only zones with their own match; the others have no row, so
+    * ``drop``: only zones with their own time zone; the others have no row, so
       inner joins drop their users and pairs.
-    * ``default``: the own match, else Australia/Canberra, for every zone.
+    * ``default``: their own, else Australia/Canberra, for every zone.
     """
     if policy == "nearest":
         return zone_tz_resolution(zones, tz_names).select("zone_id", "tz")
-    own = zone_tz_match(zones, tz_names)
+    own = zone_own_tz(zones, tz_names)
     if policy == "drop":
         return own.where(F.col("tz").isNotNull()).select("zone_id", "tz")
     if policy == "default":

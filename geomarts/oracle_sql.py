@@ -299,6 +299,53 @@ CHANNEL_ZONE_REACH_SQL = _with(
        count(DISTINCT h.home_zone_id) AS home_zones
 FROM edges e LEFT JOIN home h ON h.user_id = e.user_id GROUP BY e.channel_id"""
 )
+CHANNEL_ZONE_REACH_BY_WEEK_SQL = _with(
+    """SELECT w.channel_id, w.iso_year, w.week, count(DISTINCT w.user_id) AS subscribers,
+       count(DISTINCT CASE WHEN h.home_zone_id IS NOT NULL THEN w.user_id END) AS with_home,
+       count(DISTINCT h.home_zone_id) AS home_zones,
+       (SELECT count(DISTINCT h2.home_zone_id) FROM subs p JOIN home h2 ON h2.user_id = p.user_id
+        WHERE p.channel_id = w.channel_id AND (p.iso_year, p.week) <= (w.iso_year, w.week)) AS home_zones_to_date
+FROM subs w LEFT JOIN home h ON h.user_id = w.user_id GROUP BY w.channel_id, w.iso_year, w.week""",
+    prefix="""subs AS (
+  SELECT event.user AS user_id, event.subscription_channel AS channel_id,
+         CAST(isoyear(coalesce(event.datetime, event.message_ts)) AS INTEGER) AS iso_year,
+         CAST(week(coalesce(event.datetime, event.message_ts)) AS INTEGER) AS week
+  FROM geo_events WHERE event_type = 'subscription' AND event.user IS NOT NULL
+    AND event.subscription_channel IS NOT NULL AND coalesce(event.datetime, event.message_ts) IS NOT NULL),
+""",
+)
+CHANNEL_MEMBERSHIPS_SQL = """WITH steps AS (
+  SELECT DISTINCT event.user AS user_id, event.subscription_channel AS channel_id,
+         coalesce(event.datetime, event.message_ts) AS ts, event_type AS kind
+  FROM geo_events WHERE event_type IN ('subscription', 'unsubscribe')
+), subs AS (SELECT * FROM steps WHERE kind = 'subscription' AND ts IS NOT NULL AND user_id IS NOT NULL AND channel_id IS NOT NULL),
+ends AS (
+  SELECT s.user_id, s.channel_id, s.ts, (SELECT min(u.ts) FROM steps u WHERE u.kind = 'unsubscribe'
+    AND u.user_id = s.user_id AND u.channel_id = s.channel_id AND u.ts >= s.ts) AS to_ts FROM subs s)
+SELECT user_id, channel_id, min(ts) AS from_ts, to_ts FROM ends GROUP BY user_id, channel_id, to_ts"""
+CHANNEL_RECOMMENDATIONS_SQL = _with(
+    """SELECT user_id, channel_id, CAST(rank AS INTEGER) AS rank, contacts FROM (
+  SELECT user_id, channel_id, contacts,
+         row_number() OVER (PARTITION BY user_id ORDER BY contacts DESC, channel_id) AS rank
+  FROM (SELECT k.a AS user_id, e.channel_id, count(DISTINCT k.b) AS contacts
+        FROM (SELECT user_left AS a, user_right AS b FROM contacts UNION SELECT user_right, user_left FROM contacts) k
+        JOIN edges e ON e.user_id = k.b
+        WHERE k.a <> k.b AND NOT EXISTS (SELECT 1 FROM edges o WHERE o.user_id = k.a AND o.channel_id = e.channel_id)
+        GROUP BY k.a, e.channel_id))
+WHERE rank <= 10"""
+)
+REGISTRATION_RETENTION_SQL = f"""WITH rows AS (
+  SELECT coalesce(event.message_from, event.user, event.reaction_from) AS user_id, event_type,
+         CAST(date_trunc('week', coalesce(event.datetime, event.message_ts)) AS DATE) AS week
+  FROM geo_events WHERE event_type IN {KNOWN}
+), cohorts AS (
+  SELECT user_id, min(week) AS cohort_week FROM rows
+  WHERE event_type = 'registration' AND week IS NOT NULL AND user_id IS NOT NULL GROUP BY user_id)
+SELECT c.cohort_week, CAST((r.week - c.cohort_week) // 7 AS INTEGER) AS weeks_since,
+       (SELECT count(*) FROM cohorts o WHERE o.cohort_week = c.cohort_week) AS cohort_users,
+       count(DISTINCT c.user_id) AS active_users
+FROM cohorts c JOIN rows r ON r.user_id = c.user_id AND r.week >= c.cohort_week
+GROUP BY c.cohort_week, weeks_since"""
 USER_MART_SQL = user_mart_sql("LEFT JOIN tzres r ON r.zone_id = c.act_zone_id", "r.tz")
 USER_MART_TZ_DROP_SQL = user_mart_sql(
     "JOIN tzmatch r ON r.zone_id = c.act_zone_id AND r.tz IS NOT NULL", "r.tz"
@@ -447,6 +494,10 @@ def oracle_queries() -> dict[str, str]:
         "friend_mart_tz_default": FRIEND_MART_TZ_DEFAULT_SQL,
         "contact_components": CONTACT_COMPONENTS_SQL,
         "channel_zone_reach": CHANNEL_ZONE_REACH_SQL,
+        "channel_zone_reach_by_week": CHANNEL_ZONE_REACH_BY_WEEK_SQL,
+        "channel_memberships": CHANNEL_MEMBERSHIPS_SQL,
+        "channel_recommendations": CHANNEL_RECOMMENDATIONS_SQL,
+        "registration_retention": REGISTRATION_RETENTION_SQL,
         "refresh_marts": REFRESH_MARTS_SQL,
         "zone_mart_incremental": ZONE_MART_SQL,
     }

@@ -19,8 +19,7 @@ from pyspark.sql import types as T
 
 from geomarts.functions.time import instant_literal, local_time
 from geomarts.operators import activity, mobility, social
-from geomarts.operators.located import event_calendar, located_events
-from geomarts.operators.nearest import MAX_INLINE_ZONES
+from geomarts.operators.located import event_calendar, located_deliveries, located_events
 from geomarts.operators.timezones import zone_timezones
 from geomarts.schemas import USER_MART_SCHEMA, ZONE_MART_COLUMNS
 from geomarts.session import materialize
@@ -28,11 +27,14 @@ from geomarts.sources.events import read_events_window
 from geomarts.sources.marts import read_mart, write_mart
 from geomarts.sources.zones import read_tz_names, read_zones, tz_catalogue
 
+# Largest zone table sent to every executor; a larger one is joined by shuffle.
+MAX_BROADCAST_ZONES = 20_000
+
 
 def zone_tz_lookup(zones: DataFrame, tz_names: DataFrame, policy: str, key: str) -> DataFrame:
     """(zone, tz) keyed by ``key``; broadcast when the zone table is within the checked bound."""
     lookup = zone_timezones(zones, tz_names, policy).withColumnRenamed("zone_id", key)
-    return F.broadcast(lookup) if zones.count() <= MAX_INLINE_ZONES else lookup
+    return F.broadcast(lookup) if zones.count() <= MAX_BROADCAST_ZONES else lookup
 
 
 def user_mart_from_located(
@@ -246,15 +248,18 @@ def user_mart_daily(
     """The user mart of every ``days``-day partition window, keyed by its last day ``as_of``.
 
     Every as_of from the earliest to the latest delivery day is a window. Each
-    row is copied to the ``days`` windows that contain its delivery day, and
-    the whole backfill runs as one plan with ``as_of`` prefixing every key,
-    instead of one job per day.
+    distinct event is located once, with the days its copies arrived, and then
+    joins every window that holds one of those days. The whole backfill runs
+    as one plan with ``as_of`` prefixing every key, instead of one job per day.
     """
     last_day = events.agg(F.max("date")).scalar()
-    spread = events.withColumn(
-        "as_of", F.explode(F.sequence(F.col("date"), F.date_add(F.col("date"), days - 1)))
-    ).where(F.col("as_of") <= last_day)
-    located = materialize(located_events(spread, zones, by=["as_of"]))
+    windows = F.flatten(F.transform("delivered", lambda d: F.sequence(d, F.date_add(d, days - 1))))
+    located = (
+        materialize(located_deliveries(events, zones))
+        .withColumn("as_of", F.explode(F.array_distinct(windows)))
+        .where(F.col("as_of") <= last_day)
+        .drop("delivered")
+    )
     return user_mart_from_located(located, zones, tz_names, home_days, policy, by=["as_of"])
 
 

@@ -9,11 +9,14 @@ filter pushed into the Parquet reader in the second.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from geomarts.schemas import EVENT_SCHEMA
+from geomarts.schemas import EVENT_PAYLOAD, EVENT_SCHEMA
 
 
 def _as_date(d: dt.date | str) -> dt.date:
@@ -38,6 +41,28 @@ def read_event_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(EVENT_SCHEMA).parquet(path)
 
 
+def _text_ids(spark: SparkSession, folder: str) -> tuple[str, ...] | None:
+    """Payload fields that the files of a day store as text instead of as numbers; None for no such day."""
+    try:
+        stored = spark.read.parquet(folder).schema
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+    payload = {f.name: f.dataType for f in stored["event"].dataType} if "event" in stored.names else {}
+    return tuple(f.name for f in EVENT_PAYLOAD if f.dataType == T.LongType() and payload.get(f.name) == T.StringType())
+
+
+def _read_text_ids(spark: SparkSession, path: str, folders: list[str], fields: tuple[str, ...]) -> DataFrame:
+    """Days whose ``fields`` are stored as text, with the declared types; unreadable numbers become null."""
+    payload = T.StructType([T.StructField(f.name, T.StringType() if f.name in fields else f.dataType) for f in EVENT_PAYLOAD])
+    schema = T.StructType([T.StructField("event", payload), *EVENT_SCHEMA.fields[1:]])
+    event = F.col("event")
+    for name in fields:
+        event = event.withField(name, F.col(f"event.{name}").try_cast("bigint"))
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).withColumn("event", event)
+
+
 def read_events_window(
     spark: SparkSession, path: str, as_of: dt.date | str, days: int
 ) -> DataFrame:
@@ -46,13 +71,25 @@ def read_events_window(
     Rows are chosen by delivery day, never by event time, so late copies of
     earlier events are read and rows of these days delivered later are not.
     A day with no partition contributes no rows; an empty window gives an empty
-    result with the declared schema.
+    result with the declared schema. Days whose files store user ids as text are
+    read with the declared types too.
     """
     log = read_event_log(spark, path)
     if days == 0:
         return log.where(F.lit(False))
     lo, hi = window_bounds(as_of, days)
-    return log.where(F.col("date").between(F.lit(lo), F.lit(hi)))
+    found: dict[tuple[str, ...], list[str]] = {}
+    for day in range(days):
+        folder = f"{path.rstrip('/')}/date={lo + dt.timedelta(days=day)}"
+        fields = _text_ids(spark, folder)
+        if fields is not None:
+            found.setdefault(fields, []).append(folder)
+    if not any(found):
+        return log.where(F.col("date").between(F.lit(lo), F.lit(hi)))
+    numeric = found.pop((), [])
+    parts = [spark.read.schema(EVENT_SCHEMA).option("basePath", path).parquet(*numeric)] if numeric else []
+    parts += [_read_text_ids(spark, path, folders, fields) for fields, folders in found.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_events_by_event_time(

@@ -14,12 +14,15 @@ def parse_zones(sheet: DataFrame) -> DataFrame:
     ``zone_id`` is the id as an integer; ``city`` is kept exactly as written (no
     trimming, case kept); ``lat`` and ``lon`` are read from decimal-comma text,
     an unreadable value giving null. Rows with the same name stay separate zones.
+    A sheet with a ``tz`` column keeps it; it overrides the time zone found by name.
     """
+    given = [F.col("tz").cast("string").alias("tz")] if "tz" in sheet.columns else []
     return sheet.select(
         F.trim(F.col("id").cast("string")).try_cast("int").alias("zone_id"),
         F.col("city").cast("string").alias("city"),
         decimal_comma_double(F.col("lat").cast("string")).alias("lat"),
         decimal_comma_double(F.col("lng").cast("string")).alias("lon"),
+        *given,
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 from fixtures import event_row, events_frame, tz_frame, zone_sheet
@@ -50,13 +51,60 @@ def test_equidistant_point_takes_lowest_id_or_all_ties(spark):
     assert ties == [3, 5]
 
 
-def test_chunked_fallback_equals_inline_lookup(spark):
-    rows = [(str(i), f"Z{i}", str(-40 + i * 0.7), str(110 + i * 1.3)) for i in range(1, 40)]
-    zones = parse_zones(zone_sheet(spark, rows))
-    pts = spark.createDataFrame([(-30.0 + i * 0.37, 120.0 + i * 0.91) for i in range(50)], "lat double, lon double")
-    inline = {(r.lat, r.lon, r.zone_id) for r in nearest_zone(pts, zones).collect()}
-    chunked = {(r.lat, r.lon, r.zone_id) for r in nearest_zone(pts, zones, max_inline=7).collect()}
-    assert inline == chunked
+@pytest.mark.parametrize("n_zones", [3, 20_500])
+def test_nearest_zone_equals_brute_force_for_few_and_many_zones(spark, n_zones):
+    centres = [(i, -80 + (i * 7.13) % 160, -180 + (i * 11.37) % 360) for i in range(1, n_zones + 1)]
+    zones = spark.createDataFrame([(i, f"Z{i}", a, o) for i, a, o in centres], "zone_id int, city string, lat double, lon double")
+    spots = [(-30.0 + i * 2.37, 120.0 - i * 14.91) for i in range(20)] + [(None, 5.0), (5.0, None), (None, None)]
+    points = spark.createDataFrame([(i, *s) for i, s in enumerate(spots)], "id int, lat double, lon double")
+
+    def nearest(lat, lon):
+        if lat is None or lon is None:
+            return None
+        p, l = math.radians(lat), math.radians(lon)
+        def h(a, o):
+            a, o = math.radians(a), math.radians(o)
+            return math.sin((a - p) / 2) ** 2 + math.cos(p) * math.cos(a) * math.sin((o - l) / 2) ** 2
+        return min((h(a, o), i) for i, a, o in centres)[1]
+
+    want = {i: nearest(*s) for i, s in enumerate(spots)}
+    for ties in (False, True):
+        got = nearest_zone(points, zones, keep_ties=ties).collect()
+        assert {r.id: r.zone_id for r in got} == want and len(got) == len(spots)
+
+
+def test_time_zone_given_in_the_sheet_overrides_the_name(spark):
+    rows = [("1", "Sydney", "0", "0", "Australia/Perth"), ("2", "Darwin", "0", "9", ""), ("3", "Nowhere", "0", "1", None)]
+    sheet = spark.createDataFrame(rows, "id string, city string, lat string, lng string, tz string")
+    got = {r.zone_id: (r.own_tz, r.tz, r.tz_zone_id) for r in zone_tz_resolution(parse_zones(sheet), tz_frame(spark)).collect()}
+    assert got == {
+        1: ("Australia/Perth", "Australia/Perth", 1),
+        2: ("Australia/Darwin", "Australia/Darwin", 2),
+        3: (None, "Australia/Perth", 1),
+    }
+    drop = {r.zone_id: r.tz for r in zone_timezones(parse_zones(sheet), tz_frame(spark), "drop").collect()}
+    assert drop == {1: "Australia/Perth", 2: "Australia/Darwin"}
+
+
+def test_days_with_user_ids_stored_as_text_still_read(spark, tmp_path):
+    # Made-up users 9 and 10, who have messaged: one day stores their ids as text.
+    log = events_frame(spark, [
+        event_row("message", 9, "2022-06-01 01:00:00", "Sydney", to=10),
+        event_row("subscription", 9, "2022-06-02 01:00:00", "Sydney", channel=7),
+        event_row("subscription", 10, "2022-06-02 01:00:00", "Sydney", channel=7),
+    ])
+    path = str(tmp_path / "log")
+    log.where("date = '2022-06-01'").drop("date").write.parquet(f"{path}/date=2022-06-01")
+    text = log.where("date = '2022-06-02'").drop("date")
+    for name in ("user", "message_from"):
+        text = text.withColumn("event", F.col("event").withField(name, F.col(f"event.{name}").cast("string")))
+    text.write.parquet(f"{path}/date=2022-06-02")
+    got = read_events_window(spark, path, "2022-06-02", 3)
+    assert got.schema == log.schema
+    assert sorted(map(str, got.collect())) == sorted(map(str, log.collect()))
+    pairs = social.shared_channel_pairs(social.subscription_edges(got))
+    assert pairs.count() == 1
+    assert social.uncontacted_channel_pairs(pairs, social.contact_edges(got)).count() == 0
 
 
 def _zones(spark):

@@ -191,3 +191,11 @@ def test_next_row_ignores_session_time_zone_changes(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == want
+
+
+def test_blocked_join_keeps_every_row_when_few_rows_meet_a_crowd(spark):
+    few = spark.range(3).selectExpr("'x' AS k", "id AS a")
+    crowd = spark.range(5000).selectExpr("'x' AS k", "id AS b")
+    for left, right, items in ((few, crowd, ("a", "b")), (crowd, few, ("b", "a"))):
+        joined = blocked_join(left, right, ["k"], *items, rows_per_block=100)
+        assert joined.count() == joined.distinct().count() == 15_000
