@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from geomarts import jobs
+from geomarts.operators import social
 from geomarts.sources.events import read_events_window
 
 
@@ -11,7 +12,8 @@ def _plan(df) -> str:
 
 
 def test_marts_have_no_python_evaluation(spark, sf_small):
-    for name in ("user_mart", "zone_mart", "friend_mart"):
+    # These return the marts' own plans; the jobs that write a mart return a scan of its folder.
+    for name in ("user_mart_tz_default", "zone_mart_by_year", "friend_mart_tz_default"):
         plan = _plan(getattr(jobs, name)(spark, sf_small))
         for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
             assert node not in plan, (name, node)
@@ -30,13 +32,12 @@ def test_nearest_zone_does_not_shuffle_events(spark, sf_small):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-def test_friend_pairs_never_form_a_cartesian_product(spark, sf_small):
-    plan = _plan(jobs.friend_mart(spark, sf_small))
-    assert "CartesianProduct" not in plan
-    # The only nested-loop join is the city-name substring match against the
-    # small list of time-zone names; users and positions are joined on keys.
-    loops = [line for line in plan.splitlines() if "BroadcastNestedLoopJoin" in line]
-    assert loops and all("Contains(tz_name" in line for line in loops)
+def test_friend_pairs_and_time_zones_are_joined_on_keys(spark, sf_small):
+    pairs = social.position_pairs_within(jobs.last_positions(spark, sf_small))
+    for df in (pairs, jobs.friend_mart_tz_default(spark, sf_small), jobs.zone_tz_match(spark, sf_small)):
+        plan = _plan(df)
+        assert "Join" in plan
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
 def test_scans_read_only_needed_columns(spark, sf_small):
