@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import functools
 import re
+from array import array
+from collections.abc import Iterable
 
-import numpy as np
 from tokenizers import Tokenizer
 
 # Distinct words and word parts a worker remembers before it starts anew.
@@ -24,6 +25,10 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
+def _packed(ids: Iterable[int]) -> bytes:
+    return array("I", ids).tobytes()
+
+
 class WordTokenizer:
     """Ids of a vocabulary that drops white space, such as a BPE with word ends.
 
@@ -37,21 +42,21 @@ class WordTokenizer:
         self.part_ids = self.whole.model.tokenize
         self.letters = _byte_letters()
         self.words: dict[str, bytes] = {}
-        self.parts: dict[str, list[int]] = {}
+        self.parts: dict[str, bytes] = {}
 
-    def _part(self, part: str) -> list[int]:
+    def _part(self, part: str) -> bytes:
         ids = self.parts.get(part)
         if ids is None:
             shown = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
-            ids = self.parts[part] = [t.id for t in self.part_ids(shown)]
+            ids = self.parts[part] = _packed([t.id for t in self.part_ids(shown)])
         return ids
 
     def _word(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():
+            return self._part(word.lower())
         if _PLAIN.fullmatch(word):
-            ids = [i for part in _PARTS.findall(word.lower()) for i in self._part(part)]
-        else:
-            ids = self.whole.encode(word, add_special_tokens=False).ids
-        return np.array(ids, dtype="<u4").tobytes()
+            return b"".join(map(self._part, _PARTS.findall(word.lower())))
+        return _packed(self.whole.encode(word, add_special_tokens=False).ids)
 
     def encode(self, text: str) -> bytes:
         """The text's ids, four bytes each, little-endian."""
