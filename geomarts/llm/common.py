@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest table of document ids (a few bytes a row) sent to every executor;
-# longer ones are joined by shuffle.
-MAX_BROADCAST_IDS = 2_000_000
+# Most rows of a narrow table (an id and a value or two) sent to every executor;
+# longer tables are joined by shuffle.
+MAX_BROADCAST_ROWS = 2_000_000
 
 
 def texts(column: pa.Array) -> list[str]:
@@ -19,20 +19,20 @@ def texts(column: pa.Array) -> list[str]:
     return [t or "" for t in column.to_pylist()]
 
 
-def join_by_id(docs: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-    """``docs`` joined to a table with one row per ``doc_id``.
+def join_small(rows: DataFrame, table: DataFrame, on: str = "doc_id", how: str = "inner") -> DataFrame:
+    """``rows`` joined to a table with one row per value of ``on``.
 
-    Texts stay where they are while the table is small enough to broadcast,
+    The rows stay where they are while the table is small enough to broadcast,
     which a count checks; pass a table that is cheap to read twice.
     """
-    if table.count() <= MAX_BROADCAST_IDS:
+    if table.count() <= MAX_BROADCAST_ROWS:
         table = F.broadcast(table)
-    return docs.join(table, "doc_id", how)
+    return rows.join(table, on, how)
 
 
 def filter_ids(docs: DataFrame, ids: DataFrame, keep: bool) -> DataFrame:
     """Documents whose ``doc_id`` is in ``ids`` (``keep``) or is not; a null id is never in the list."""
-    return join_by_id(docs, ids.select("doc_id"), "left_semi" if keep else "left_anti").select(docs.columns)
+    return join_small(docs, ids.select("doc_id"), how="left_semi" if keep else "left_anti").select(docs.columns)
 
 
 def join_spans(spans: Iterable[tuple], order: dict[str, int]) -> str:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geomarts.llm.common import join_by_id, texts
+from geomarts.llm.common import join_small, texts
 from geomarts.llm.words import WordScores, count_words, slices, words_of, worker_scores
 from geomarts.session import materialize
 
@@ -127,8 +127,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, train_on: Column) -> Dat
         .groupBy("doc_id")
         .agg(F.max("toxic").cast("int").alias("group"))
     )
-    stems = fit_stems(join_by_id(docs.select("doc_id", "text"), known))
+    stems = fit_stems(join_small(docs.select("doc_id", "text"), known))
     scored = _evidence(docs, stems, ("doc_id",)).transform(materialize)
-    cut = _fit_cut(join_by_id(scored, known))
+    cut = _fit_cut(join_small(scored, known))
     score = 1 / (1 + F.exp(2 - 2 * F.col("evidence") / cut))
     return scored.select("doc_id", score.alias("score"), (F.col("evidence") >= cut).cast("int").alias("predicted"))
