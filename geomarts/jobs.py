@@ -23,9 +23,9 @@ from geomarts.operators.located import event_calendar as calendar_of, located_ev
 from geomarts.operators.nearest import zone_distance_matrix as distance_matrix
 from geomarts.operators.timezones import zone_tz_match as tz_match
 from geomarts.operators.timezones import zone_tz_resolution as tz_resolution
-from geomarts.plans import communities, marts, reports
+from geomarts.plans import communities, encounters, marts, reports
 from geomarts.session import materialize, new_folder
-from geomarts.sources.events import read_event_log
+from geomarts.sources.events import read_daily_log, read_event_log
 from geomarts.sources.events import read_events_by_event_time as scan_by_event_time
 from geomarts.sources.events import read_events_window as scan_window
 from geomarts.sources.marts import read_mart, write_mart
@@ -460,6 +460,11 @@ def contact_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return social.contact_components(social.contact_edges(geo_events(spark, data_dir)))
 
 
+def user_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of users who were within 1 km of each other within 15 minutes, anywhere in the log."""
+    return encounters.user_encounters(ev.normalize_events(geo_events(spark, data_dir)), RADIUS_KM)
+
+
 # ---- the refresh job ---------------------------------------------------------
 
 
@@ -479,6 +484,13 @@ def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rebuild_event_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """Rewrite the log at ``log_path`` with one schema, each event once, in folders by event day; read it back."""
+    out = new_folder(spark, "event_log")
+    write_mart(ev.rebuilt_log(read_daily_log(spark, log_path)), out, ["date"])
+    return read_event_log(spark, out)
+
+
 def zone_mart_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the zone mart two weeks of day partitions at a time, rewriting only touched months."""
     from geomarts.plans.incremental import build_incrementally

@@ -58,6 +58,16 @@ def hash_bodies(events: DataFrame) -> DataFrame:
     return events.withColumn("event", F.col("event").withField("message", F.sha2(F.col("event.message"), 256)))
 
 
+def rebuilt_log(events: DataFrame) -> DataFrame:
+    """Each distinct event of any type once, filed under its own UTC day.
+
+    Rows equal in payload, type and position are one event, whenever they were
+    delivered. An event without a time keeps its earliest delivery day.
+    """
+    once = events.groupBy(*EVENT_KEY).agg(F.min("date").alias("date"))
+    return once.withColumn("date", F.coalesce(F.to_date(event_time()), "date"))
+
+
 def event_rejects(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Account for every row of the log: kept, or rejected with the first reason that applies.
 

@@ -9,6 +9,8 @@ recursive closure. Tests compare each query with its constant.
 
 from __future__ import annotations
 
+from geomarts.plans.encounters import USER_ENCOUNTERS_SQL
+
 KNOWN = "('message', 'reaction', 'subscription', 'registration')"
 NOW = "TIMESTAMP '2022-07-05 00:00:00'"
 
@@ -498,6 +500,7 @@ def oracle_queries() -> dict[str, str]:
         "channel_memberships": CHANNEL_MEMBERSHIPS_SQL,
         "channel_recommendations": CHANNEL_RECOMMENDATIONS_SQL,
         "registration_retention": REGISTRATION_RETENTION_SQL,
+        "user_encounters": USER_ENCOUNTERS_SQL,
         "refresh_marts": REFRESH_MARTS_SQL,
         "zone_mart_incremental": ZONE_MART_SQL,
     }

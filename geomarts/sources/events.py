@@ -9,6 +9,7 @@ filter pushed into the Parquet reader in the second.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -63,6 +64,29 @@ def _read_text_ids(spark: SparkSession, path: str, folders: list[str], fields: t
     return spark.read.schema(schema).option("basePath", path).parquet(*folders).withColumn("event", event)
 
 
+def _read_days(spark: SparkSession, path: str, days: Iterable[dt.date]) -> DataFrame | None:
+    """The folders of these days with the declared types, or None if the log has none of them."""
+    found: dict[tuple[str, ...], list[str]] = {}
+    for day in days:
+        folder = f"{path.rstrip('/')}/date={day}"
+        fields = _text_ids(spark, folder)
+        if fields is not None:
+            found.setdefault(fields, []).append(folder)
+    if not found:
+        return None
+    numeric = found.pop((), [])
+    parts = [spark.read.schema(EVENT_SCHEMA).option("basePath", path).parquet(*numeric)] if numeric else []
+    parts += [_read_text_ids(spark, path, folders, fields) for fields, folders in found.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def read_daily_log(spark: SparkSession, path: str) -> DataFrame:
+    """All days of a log laid out by day, whether a day stores user ids as numbers or as text."""
+    days = spark.read.schema("date date").parquet(path).where("date IS NOT NULL").distinct().collect()
+    found = _read_days(spark, path, sorted(r.date for r in days))
+    return read_event_log(spark, path) if found is None else found
+
+
 def read_events_window(
     spark: SparkSession, path: str, as_of: dt.date | str, days: int
 ) -> DataFrame:
@@ -78,18 +102,8 @@ def read_events_window(
     if days == 0:
         return log.where(F.lit(False))
     lo, hi = window_bounds(as_of, days)
-    found: dict[tuple[str, ...], list[str]] = {}
-    for day in range(days):
-        folder = f"{path.rstrip('/')}/date={lo + dt.timedelta(days=day)}"
-        fields = _text_ids(spark, folder)
-        if fields is not None:
-            found.setdefault(fields, []).append(folder)
-    if not any(found):
-        return log.where(F.col("date").between(F.lit(lo), F.lit(hi)))
-    numeric = found.pop((), [])
-    parts = [spark.read.schema(EVENT_SCHEMA).option("basePath", path).parquet(*numeric)] if numeric else []
-    parts += [_read_text_ids(spark, path, folders, fields) for fields, folders in found.items()]
-    return reduce(DataFrame.unionByName, parts)
+    found = _read_days(spark, path, [lo + dt.timedelta(days=day) for day in range(days)])
+    return log.where(F.col("date").between(F.lit(lo), F.lit(hi))) if found is None else found
 
 
 def read_events_by_event_time(
