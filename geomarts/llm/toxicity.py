@@ -5,15 +5,21 @@ inflected forms share the evidence of their stem. Where a class has seen little,
 both models back off to the same pooled counts, and a rare word then moves the
 score of neither. A document's score compares the two log-likelihoods, divided
 by its length.
+
+Every stem of every labelled word is kept, in a Spark table. A stem is named by
+a hash, so that a word takes space in proportion to its length.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,85 +27,123 @@ from geomarts.llm.common import join_small, texts
 from geomarts.llm.words import WordScores, count_words, slices, words_of, worker_scores
 from geomarts.session import materialize
 
-# Letters of a word (its end included) that the models read.
-STEM = 8
 DISCOUNT = 0.75
-# A stem counts from this many occurrences, and from this share of all words,
-# which bounds the number of stems by STEM / SHARE for any corpus.
-MIN_COUNT, SHARE = 10, 1e-6
+# Pooled letters that both classes are given after every stem, so that a word
+# seen once or twice is weak evidence and one seen often is not held back.
+POOLED = 30
 # Log ratios up to this are differences of topic and style, and count as none.
 DRIFT = 2.0
 # Words added to a text's length, so that one word does not decide a short text.
 PRIOR = 30
 # Bins for fitting the score's scale.
 BINS = 2000
+# Most words sent to every task; the others are joined to the documents' words.
+SHARED = 500_000
+# The hash of a stem is a polynomial of its letters.
+BASE, PRIME = 1_000_003, 2**61 - 1
+
+
+def _path(word: str) -> list[int]:
+    """Hashes of the empty stem, of every longer stem and of the whole word with its end."""
+    return list(accumulate(map(ord, word + "$"), lambda stem, letter: (stem * BASE + letter) % PRIME, initial=1))
+
 
+def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        paths = pa.array(map(_path, batch.column("word").to_pylist()), pa.list_(pa.int64()))
+        yield pa.record_batch(dict(zip(batch.schema.names, batch.columns)) | {"path": paths})
 
-def fit_stems(train: DataFrame) -> dict[str, float]:
-    """Log ratio (toxic over ordinary) of the stems that toxic text prefers, and of their longer forms.
 
-    ``train`` has ``text`` and ``group`` (1 toxic, 0 ordinary).
+def _steps(words: DataFrame) -> DataFrame:
+    """``stem`` and ``step``: how its last letter changes the log ratio of the stem before it.
+
+    A letter that always follows changes nothing and has no row.
     """
-    words = count_words(train).withColumn("word", F.concat("word", F.lit("$")))
-    lengths = F.sequence(F.lit(0), F.least(F.length("word"), F.lit(STEM)))
     nodes = (
-        words.withColumn("k", F.explode(lengths))
-        .groupBy(F.expr("left(word, k)").alias("stem"))
-        .agg(F.sum(F.expr("if(group = 1, n, 0)")).alias("t"), F.sum(F.expr("if(group = 0, n, 0)")).alias("o"))
-        .transform(materialize)
+        words.where("t + o > 0")
+        .selectExpr("t", "o", "inline(arrays_zip(slice(path, 1, size(path) - 1), slice(path, 2, size(path)))) AS (parent, stem)")
+        .groupBy("parent", "stem")
+        .agg(F.sum("t").alias("t"), F.sum("o").alias("o"))
     )
-    root = nodes.where("stem = ''").select("t", "o").first()
-    if root is None or not root["t"] or not root["o"]:
-        return {}
-    parent = F.expr("left(stem, length(stem) - 1)")
-    children = (
-        nodes.where("stem != ''")
-        .groupBy(parent.alias("parent"))
-        .agg(F.expr("count_if(t > 0)").alias("kt"), F.expr("count_if(o > 0)").alias("ko"), F.sum("t").alias("nt"), F.sum("o").alias("no"))
+    families = nodes.groupBy("parent").agg(
+        F.collect_list(F.struct("stem", "t", "o")).alias("children"),
+        F.expr("count_if(t > 0)").alias("kt"),
+        F.expr("count_if(o > 0)").alias("ko"),
+        F.sum("t").alias("nt"),
+        F.sum("o").alias("no"),
     )
-    least = max(MIN_COUNT, SHARE * (root["t"] + root["o"]))
-    frequent = nodes.where((F.col("stem") != "") & (F.col("t") + F.col("o") >= least)).withColumn("parent", parent)
+    children = families.where("size(children) > 1").selectExpr("kt", "ko", "nt", "no", "inline(children)")
     pooled = (F.col("t") + F.col("o")) / (F.col("nt") + F.col("no"))
 
-    def chance(n: str, total: str, kinds: str):
-        held = F.greatest(F.col(n) - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col(kinds) * pooled
-        return F.when(F.col(total) > 0, held / F.col(total)).otherwise(pooled)
+    def chance(n: str, total: str, kinds: str) -> Column:
+        own = F.greatest(F.col(n) - DISCOUNT, F.lit(0.0))
+        return (own + (DISCOUNT * F.col(kinds) + POOLED) * pooled) / (F.col(total) + POOLED)
+
+    return children.select("stem", F.log(chance("t", "nt", "kt") / chance("o", "no", "ko")).alias("step"))
 
-    steps = frequent.join(children, "parent").select(
-        "stem", F.log(chance("t", "nt", "kt") / chance("o", "no", "ko")).alias("step")
-    )
-    ways = steps.select(F.col("stem").alias("whole"), F.explode(F.expr("transform(sequence(1, length(stem)), k -> left(stem, k))")).alias("stem"))
-    path = ways.join(steps, "stem").groupBy("whole").agg(F.sum("step").alias("ratio")).transform(materialize)
-    telling = path.where(F.col("ratio") > DRIFT).select(F.col("whole").alias("stem"))
-    longer = path.select("whole", "ratio", F.explode(F.expr("transform(sequence(1, length(whole)), k -> left(whole, k))")).alias("stem"))
-    kept = longer.join(telling, "stem", "left_semi").select("whole", "ratio").distinct().toArrow()
-    return dict(zip(kept["whole"].to_pylist(), kept["ratio"].to_pylist()))
 
+def word_evidence(docs: DataFrame) -> DataFrame:
+    """``word``, ``n`` and ``value`` for all words of ``docs``: how much more toxic than ordinary writing uses it.
 
-def _evidence(docs: DataFrame, stems: dict[str, float], carry: tuple[str, ...]) -> DataFrame:
-    """The columns ``carry`` and ``evidence``, the length-normalised log ratio of a text."""
+    ``docs`` has ``text`` and ``group``: 1 toxic, 0 ordinary, 2 not labelled. A
+    word that no labelled text has takes the value of its longest known stem.
+    """
+    of = lambda group: F.sum(F.expr(f"if(group = {group}, n, 0)"))
+    words = count_words(docs).groupBy("word").agg(F.sum("n").alias("n"), of(1).alias("t"), of(0).alias("o"))
+    words = words.mapInArrow(_spell, "word string, n bigint, t bigint, o bigint, path array<bigint>").transform(materialize)
+    seen = words.agg(F.sum("t"), F.sum("o")).first()
+    if not seen[0] or not seen[1]:
+        return words.select("word", "n", F.lit(0.0).alias("value"))
+    steps = _steps(words).transform(materialize)
+    stems = words.select("word", "n", F.explode("path").alias("stem"))
+    ratios = join_small(stems, steps, "stem", "left").groupBy("word", "n").agg(F.sum("step").alias("ratio"))
+    return ratios.select("word", "n", F.greatest(F.coalesce("ratio", F.lit(0.0)) - DRIFT, F.lit(0.0)).alias("value"))
+
+
+def _evidence(docs: DataFrame, values: DataFrame, carry: tuple[str, ...]) -> DataFrame:
+    """The columns ``carry`` and ``evidence``, the length-normalised log ratio of a text.
+
+    While the telling words are few, every task gets them all. Otherwise tasks
+    get the words that make up at least ``1 / SHARED`` of all text, of which
+    there are at most ``SHARED``; each document's other words are counted and
+    joined to their values, and none of them is frequent enough to burden a task.
+    """
     docs = docs.select(*carry, "text")
-    shared, key = docs.sparkSession.sparkContext.broadcast(stems), uuid.uuid4().hex
+    telling = values.where("value > 0")
+    joined = telling.count() > SHARED
+    least = values.agg(F.sum("n")).first()[0] / SHARED if joined else 0
+    known = (values.where(F.col("n") >= least) if joined else telling).select("word", "value").toArrow()
+    known = dict(zip(known["word"].to_pylist(), known["value"].to_pylist()))
+    shared, key = docs.sparkSession.sparkContext.broadcast(known), uuid.uuid4().hex
+    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in docs.schema if f.name in carry)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-
-        def ratio(word: str) -> float:
-            word += "$"
-            for k in range(min(len(word), STEM), 0, -1):
-                if (found := known.get(word[:k])) is not None:
-                    return max(found - DRIFT, 0.0)
-            return 0.0
-
-        scores = worker_scores(key, lambda: WordScores(lambda words: np.array([[ratio(w)] for w in words]), 1))
+        get = shared.value.get
+        scores = worker_scores(key, lambda: WordScores(lambda words: np.array([[get(w, 0.0)] for w in words]), 1))
+        row = TaskContext.get().partitionId() << 33
         for batch in slices(batches):
             words = [words_of(t) for t in texts(batch.column("text"))]
-            sizes = np.array([len(w) for w in words]) + PRIOR
             out = {name: batch.column(name) for name in carry}
-            yield pa.record_batch(out | {"evidence": pa.array(scores.totals(words)[:, 0] / sizes)})
-
-    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in docs.schema if f.name in carry)
-    return docs.mapInArrow(score, f"{kept}, evidence double")
+            out |= {"_row": pa.array(range(row, row + len(words)), pa.int64()), "_size": pa.array([len(w) + PRIOR for w in words], pa.int64())}
+            out |= {"_sum": pa.array(scores.totals(words)[:, 0])}
+            if joined:
+                rest = [[*Counter(w for w in ws if w not in shared.value).items()] for ws in words]
+                out |= {"_rest": pa.array(rest, pa.list_(pa.struct([("word", pa.string()), ("times", pa.int64())])))}
+            row += len(words)
+            yield pa.record_batch(out)
+
+    rest = ", _rest array<struct<word: string, times: bigint>>" if joined else ""
+    found = docs.mapInArrow(score, f"{kept}, _row bigint, _size bigint, _sum double{rest}")
+    if joined:
+        rare = telling.where(F.col("n") < least).select(F.col("word").alias("_word"), "value")
+        found = (
+            found.select(*carry, "_row", "_size", "_sum", F.expr("inline_outer(_rest) AS (_word, _times)"))
+            .join(rare, "_word", "left")
+            .groupBy(*carry, "_row", "_size", "_sum")
+            .agg(F.coalesce(F.sum(F.col("_times") * F.col("value")), F.lit(0.0)).alias("_more"))
+            .withColumn("_sum", F.col("_sum") + F.col("_more"))
+        )
+    return found.select(*carry, (F.col("_sum") / F.col("_size")).alias("evidence"))
 
 
 def _fit_cut(scored: DataFrame) -> float:
@@ -127,8 +171,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, train_on: Column) -> Dat
         .groupBy("doc_id")
         .agg(F.max("toxic").cast("int").alias("group"))
     )
-    stems = fit_stems(join_small(docs.select("doc_id", "text"), known))
-    scored = _evidence(docs, stems, ("doc_id",)).transform(materialize)
+    grouped = join_small(docs.select("doc_id", "text"), known, how="left")
+    values = word_evidence(grouped.select("text", F.coalesce("group", F.lit(2)).alias("group"))).transform(materialize)
+    scored = _evidence(docs, values, ("doc_id",)).transform(materialize)
     cut = _fit_cut(join_small(scored, known))
     score = 1 / (1 + F.exp(2 - 2 * F.col("evidence") / cut))
     return scored.select("doc_id", score.alias("score"), (F.col("evidence") >= cut).cast("int").alias("predicted"))
