@@ -32,7 +32,7 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 # name = "literal", name: literal, "name": "literal", name := other_name ...
 _PAIR = re.compile(
     r"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]{0,63})["']?[\x20\t]*(?::=|=>|[:=])[\x20\t]*"""
-    r"""(?:"(?P<double>[^"\n]{1,512})"|'(?P<single>[^'\n]{1,512})'|(?P<bare>[^\s"'`,;(){}\[\]<>]{1,512}))""",
+    r"""(?:"(?P<double>(?:[^"\\\n]|\\.)++)"|'(?P<single>(?:[^'\\\n]|\\.)++)'|(?P<bare>[^\s"'`,;(){}\[\]<>]++))""",
     re.ASCII,
 )
 
@@ -42,7 +42,7 @@ SENSITIVE = {
     "credentials": 0.9, "token": 0.8, "apikey": 0.8, "auth": 0.6, "private": 0.6, "signing": 0.6,
     "encryption": 0.6, "access": 0.4, "key": 0.4, "salt": 0.4, "session": 0.3,
 }
-# Values that stand for a secret without being one.
+# Short values that stand for a secret without being one; a long key may contain such letters by chance.
 PLACEHOLDERS = re.compile(r"(?i)(?:your|example|changeme|placeholder|redacted|dummy|none|null|true|false|todo|x{4,}|\*{3,})|^[$%<{]")
 THRESHOLD = 0.6
 
@@ -55,7 +55,7 @@ def _name_weight(name: str) -> float:
 def _randomness(literal: str) -> float:
     """0 for a plain word to 1 for random characters, from length, entropy and mix."""
     n = len(literal)
-    if n < 8 or PLACEHOLDERS.search(literal):
+    if n < 8 or PLACEHOLDERS.search(literal[:256]):
         return 0.0
     entropy = -sum(c / n * math.log2(c / n) for c in Counter(literal).values())
     mixed = any(map(str.isdigit, literal)) + any(map(str.isupper, literal)) + any(map(str.islower, literal))
