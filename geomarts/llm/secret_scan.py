@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -29,12 +30,14 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-# name = "literal", name: literal, "name": "literal", name := other_name ...
-_PAIR = re.compile(
-    r"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]{0,63})["']?[\x20\t]*(?::=|=>|[:=])[\x20\t]*"""
-    r"""(?:"(?P<double>(?:[^"\\\n]|\\.)++)"|'(?P<single>(?:[^'\\\n]|\\.)++)'|(?P<bare>[^\s"'`,;(){}\[\]<>]++))""",
-    re.ASCII,
+_NAME = r"(?<![\w.-])(?P<name>[A-Za-z_][\w.-]{0,63})"
+_VALUE = (
+    r"""[\x20\t]*+(?:"(?P<double>(?:[^"\\\n]|\\.)++)"|'(?P<single>(?:[^'\\\n]|\\.)++)'|(?P<bare>[^\s"'`,;(){}\[\]<>]++))"""
 )
+# name = "literal", name: literal, "name": "literal", name := other_name ...
+_PAIR = re.compile(_NAME + r"""["']?[\x20\t]*(?::=|=>|[:=])""" + _VALUE, re.ASCII)
+# name: type = "literal"
+_TYPED = re.compile(_NAME + r"""[?!]?[\x20\t]*+:(?!=)(?P<type>[\w.\[\]|?!<>&*,'\x20\t]++)=(?![=>])""" + _VALUE, re.ASCII)
 
 # How much a part of a name tells about its value.
 SENSITIVE = {
@@ -62,22 +65,51 @@ def _randomness(literal: str) -> float:
     return min(1.0, entropy / 4.0) * (0.4 + 0.2 * mixed)
 
 
+def _assignments(text: str) -> list[tuple[str, int, int, bool]]:
+    """Name, start and end of its value, and whether the value is unquoted, in the order of the text.
+
+    In ``a: b = value`` the value belongs to both names, as ``b`` is a type in
+    some languages and a variable in others.
+    """
+    found, typed = [], set()
+    for m in _TYPED.finditer(text) if ":" in text and "=" in text else ():
+        typed.add(m.start())
+        names = {m["name"], *re.findall(r"[A-Za-z_][\w.-]*$", m["type"].rstrip(), re.ASCII)}
+        found += [(m.start(), name, *m.span(m.lastgroup), m.lastgroup == "bare") for name in sorted(names)]
+    for m in _PAIR.finditer(text):
+        if m.start() not in typed:
+            found.append((m.start(), m["name"], *m.span(m.lastgroup), m.lastgroup == "bare"))
+    return [pair[1:] for pair in sorted(found)]
+
+
 def named_literals(text: str) -> list[tuple[str, int, int, float]]:
-    """``named`` spans of literals that a sensitive name holds, directly or through other names."""
+    """``named`` spans of literals that a sensitive name holds, directly or through other names.
+
+    A name stands for its latest literal before the place of use, or for the
+    first one after it if there is none before.
+    """
     if "=" not in text and ":" not in text:
         return []
-    literals: dict[str, tuple[int, int, str]] = {}
+    pairs = _assignments(text)
+    places: dict[str, list[int]] = {}
+    for i, (name, *_) in enumerate(pairs):
+        places.setdefault(name, []).append(i)
+    source: dict[int, int] = {}
     best: dict[tuple[int, int], float] = {}
-    for m in _PAIR.finditer(text):
-        name, group = m["name"], m.lastgroup
-        value = m[group]
-        if group == "bare" and value in literals:
-            start, end, value = literals[value]
-        else:
-            start, end = m.span(group)
-        literals[name] = (start, end, value)
-        if weight := _name_weight(name):
-            best[start, end] = max(best.get((start, end), 0.0), weight * _randomness(value))
+    for i, (name, *_) in enumerate(pairs):
+        if not (weight := _name_weight(name)):
+            continue
+        at, way = i, {}
+        while at not in source and at not in way:
+            way[at] = None
+            _, start, end, bare = pairs[at]
+            if bare and (defined := places.get(text[start:end])):
+                before = bisect_left(defined, at)
+                at = defined[max(before - 1, 0)]
+        at = source.get(at, at)
+        source.update(dict.fromkeys(way, at))
+        _, start, end, _ = pairs[at]
+        best[start, end] = max(best.get((start, end), 0.0), weight * _randomness(text[start:end]))
     return [("named", start, end, score) for (start, end), score in best.items() if score >= THRESHOLD]
 
 

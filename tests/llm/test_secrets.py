@@ -19,3 +19,20 @@ def test_long_literals_are_read_to_their_end(shape):
     # Made up for the test: random letters, no real key.
     key = "".join(random.Random(7).choices(string.ascii_letters + string.digits, k=1700))
     assert named(shape.format(key) + "\nnext: line") == [key]
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        'api_token: str = "{}"',
+        "const authToken: string | null = '{}';",
+        'static API_TOKEN: &\'static str = "{}";',
+        'val apiToken: String? = "{}"',
+        'signing_secret = k\nk = "{}"',
+        'signing_secret = a\na = b\nb: str = "{}"\nb = a',
+        'k = "{}"\nsigning_secret = k\nk = "later"',
+    ],
+)
+def test_types_and_later_definitions_are_understood(text):
+    literal = "Zx81kQ9vTr45LmPw"  # made up for the test
+    assert named(text.replace("{}", literal)) == [literal]
