@@ -19,9 +19,25 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+# Looks ahead, so that a number is also found inside the capitals and digits that follow another.
+_IBAN = re.compile(r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30})(?![A-Za-z0-9]))")
 _ID_NUMBER = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
+# Characters of an account number by country, spaces not counted.
+IBAN_LENGTHS = {
+    country: int(length)
+    for length, countries in (
+        line.split(":")
+        for line in (
+            "15:NO", "16:BE", "18:DK FI FK FO GL NL SD", "19:MK SI", "20:AT BA EE KZ LT LU MN XK", "21:CH HR LI LV",
+            "22:BG BH CR DE GB GE IE ME RS VA", "23:AE GI IL IQ OM SO TL", "24:AD CZ ES MD PK SA SE SK TN VG", "25:LY PT ST",
+            "26:IS TR", "27:BI DJ FR GR IT MC MR SM", "28:AL AZ BY CY DO GT HN HU LB NI PL SV", "29:BR EG PS QA UA",
+            "30:JO KW MU YE", "31:MT SC", "32:LC", "33:RU",
+        )
+    )
+    for country in countries.split()
+}
+
 # Score of a span by its kind alone; a checksum is worth more than a shape.
 SCORES = {"email": 0.9, "ip": 0.7, "card": 0.8, "phone": 0.7, "iban": 0.9, "id_number": 0.3}
 CONTEXT = {
@@ -70,6 +86,28 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", free)
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers, without the capitals and digits that may follow them.
+
+    The country gives the length; of an unknown country all that follows is tried.
+    """
+    free = 0
+    for m in _IBAN.finditer(text):
+        start, end = m.span(1)
+        if start < free:
+            continue
+        if length := IBAN_LENGTHS.get(m[1][:2]):
+            ends = [i for i, c in enumerate(m[1], start + 1) if c != " "]
+            if len(ends) < length:
+                continue
+            end = ends[length - 1]
+            if text[end : end + 1].isalnum():
+                continue
+        if mod97(text[start:end].replace(" ", "")):
+            yield start, end
+            free = end
+
+
 def _proposals(text: str) -> Iterator[tuple[str, int, int]]:
     """Spans whose shape and checksum fit."""
     for start, end in _emails(text):
@@ -84,9 +122,8 @@ def _proposals(text: str) -> Iterator[tuple[str, int, int]]:
         for m in _PHONE.finditer(text):
             if 10 <= len(_digits(m[0])) <= 15:
                 yield "phone", *m.span()
-    for m in _IBAN.finditer(text):
-        if mod97(m[0].replace(" ", "")):
-            yield "iban", *m.span()
+    for start, end in _ibans(text):
+        yield "iban", start, end
     for m in _ID_NUMBER.finditer(text):
         yield "id_number", *m.span()
 
