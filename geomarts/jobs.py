@@ -25,7 +25,7 @@ from geomarts.operators.timezones import zone_tz_match as tz_match
 from geomarts.operators.timezones import zone_tz_resolution as tz_resolution
 from geomarts.plans import communities, encounters, marts, reports
 from geomarts.session import materialize, new_folder
-from geomarts.sources.events import read_daily_log, read_event_log
+from geomarts.sources.events import read_event_log
 from geomarts.sources.events import read_events_by_event_time as scan_by_event_time
 from geomarts.sources.events import read_events_window as scan_window
 from geomarts.sources.marts import read_mart, write_mart
@@ -487,7 +487,7 @@ def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_event_log(spark: SparkSession, log_path: str) -> DataFrame:
     """Rewrite the log at ``log_path`` with one schema, each event once, in folders by event day; read it back."""
     out = new_folder(spark, "event_log")
-    write_mart(ev.rebuilt_log(read_daily_log(spark, log_path)), out, ["date"])
+    write_mart(ev.rebuilt_log(read_event_log(spark, log_path)), out, ["date"])
     return read_event_log(spark, out)
 
 

@@ -53,8 +53,11 @@ def hash_bodies(events: DataFrame) -> DataFrame:
     """Events with each message body replaced by its SHA-256.
 
     For jobs that merge copies but do not return the bodies: equal bodies stay
-    equal, and only 64 characters a message cross the shuffle.
+    equal, and only 64 characters a message cross the shuffle. Events without
+    a ``message`` field stay as they are.
     """
+    if "message" not in events.schema["event"].dataType.fieldNames():
+        return events
     return events.withColumn("event", F.col("event").withField("message", F.sha2(F.col("event.message"), 256)))
 
 

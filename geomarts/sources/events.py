@@ -9,10 +9,10 @@ filter pushed into the Parquet reader in the second.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,59 +32,66 @@ def window_bounds(as_of: dt.date | str, days: int) -> tuple[dt.date, dt.date]:
     return last - dt.timedelta(days=days - 1), last
 
 
-def read_event_log(spark: SparkSession, path: str) -> DataFrame:
-    """The whole event log under ``path`` with the declared schema.
+def _text_fields(spark: SparkSession, *files: str) -> tuple[str, ...]:
+    """The payload fields that these files store as text instead of as numbers; an error if they disagree."""
+    stored = spark.read.option("mergeSchema", True).parquet(*files).schema
+    payload = {f.name: f.dataType for f in stored["event"].dataType} if "event" in stored.names else {}
+    ids = (f.name for f in EVENT_PAYLOAD if f.dataType == T.LongType() and payload.get(f.name) == T.StringType())
+    return tuple(ids)
 
-    The declared schema is applied whatever a file's footer says, so a day
-    written with fewer payload fields still reads. A missing folder is an
-    error, so that a mistyped path is not taken for a log without events.
-    """
-    return spark.read.schema(EVENT_SCHEMA).parquet(path)
 
+def _files_by_type(spark: SparkSession, files: list[str]) -> dict[tuple[str, ...], list[str]]:
+    """The files by the fields they store as text.
 
-def _text_ids(spark: SparkSession, folder: str) -> tuple[str, ...] | None:
-    """Payload fields that the files of a day store as text instead of as numbers; None for no such day."""
+    One Spark job reads all footers. Only where they disagree is each file
+    looked at on its own, many at a time.
+    """
     try:
-        stored = spark.read.parquet(folder).schema
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-    payload = {f.name: f.dataType for f in stored["event"].dataType} if "event" in stored.names else {}
-    return tuple(f.name for f in EVENT_PAYLOAD if f.dataType == T.LongType() and payload.get(f.name) == T.StringType())
-
-
-def _read_text_ids(spark: SparkSession, path: str, folders: list[str], fields: tuple[str, ...]) -> DataFrame:
-    """Days whose ``fields`` are stored as text, with the declared types; unreadable numbers become null."""
-    payload = T.StructType([T.StructField(f.name, T.StringType() if f.name in fields else f.dataType) for f in EVENT_PAYLOAD])
-    schema = T.StructType([T.StructField("event", payload), *EVENT_SCHEMA.fields[1:]])
+        return {_text_fields(spark, *files): files} if files else {}
+    except Exception as error:  # its class depends on where Spark merged the footers
+        if "CANNOT_MERGE" not in str(error):
+            raise
+    found: dict[tuple[str, ...], list[str]] = {}
+    with ThreadPoolExecutor(32) as pool:
+        for file, text in zip(files, pool.map(lambda f: _text_fields(spark, f), files)):
+            found.setdefault(text, []).append(file)
+    return found
+
+
+def _read_files(spark: SparkSession, path: str, files: list[str], text: tuple[str, ...]) -> DataFrame:
+    """Files that store the payload fields ``text`` as text, with the declared types; unreadable numbers become null."""
+    payload = T.StructType([T.StructField(f.name, T.StringType() if f.name in text else f.dataType) for f in EVENT_PAYLOAD])
+    reader = spark.read.schema(T.StructType([T.StructField("event", payload), *EVENT_SCHEMA.fields[1:]]))
+    if any("/date=" in f for f in files):
+        reader = reader.option("basePath", path)
     event = F.col("event")
-    for name in fields:
+    for name in text:
         event = event.withField(name, F.col(f"event.{name}").try_cast("bigint"))
-    return spark.read.schema(schema).option("basePath", path).parquet(*folders).withColumn("event", event)
+    return reader.parquet(*files).withColumn("event", event)
 
 
-def _read_days(spark: SparkSession, path: str, days: Iterable[dt.date]) -> DataFrame | None:
-    """The folders of these days with the declared types, or None if the log has none of them."""
-    found: dict[tuple[str, ...], list[str]] = {}
-    for day in days:
-        folder = f"{path.rstrip('/')}/date={day}"
-        fields = _text_ids(spark, folder)
-        if fields is not None:
-            found.setdefault(fields, []).append(folder)
-    if not found:
-        return None
-    numeric = found.pop((), [])
-    parts = [spark.read.schema(EVENT_SCHEMA).option("basePath", path).parquet(*numeric)] if numeric else []
-    parts += [_read_text_ids(spark, path, folders, fields) for fields, folders in found.items()]
-    return reduce(DataFrame.unionByName, parts)
-
-
-def read_daily_log(spark: SparkSession, path: str) -> DataFrame:
-    """All days of a log laid out by day, whether a day stores user ids as numbers or as text."""
-    days = spark.read.schema("date date").parquet(path).where("date IS NOT NULL").distinct().collect()
-    found = _read_days(spark, path, sorted(r.date for r in days))
-    return read_event_log(spark, path) if found is None else found
+def read_event_log(
+    spark: SparkSession, path: str, first: dt.date | None = None, last: dt.date | None = None
+) -> DataFrame:
+    """The event log under ``path`` with the declared schema, or its delivery days ``first`` to ``last``.
+
+    The declared schema is applied whatever the files' footers say: a file with
+    fewer payload fields still reads, and one that stores user ids as text is
+    read as numbers, also where files of both kinds share a day. A missing
+    folder is an error, so that a mistyped path is not taken for a log without
+    events.
+    """
+    log = spark.read.schema(EVENT_SCHEMA).parquet(path)
+    files = [unquote(f) for f in log.inputFiles()]
+    if first is not None and last is not None:
+        folders = {f"/date={first + dt.timedelta(days=n)}/" for n in range((last - first).days + 1)}
+        log = log.where(F.col("date").between(F.lit(first), F.lit(last)))
+        files = [f for f in files if "/date=" not in f or f[f.index("/date=") :][:17] in folders]
+    kinds = _files_by_type(spark, files)
+    if set(kinds) <= {()}:
+        return log
+    rows = reduce(DataFrame.unionByName, (_read_files(spark, path, found, text) for text, found in kinds.items()))
+    return rows if first is None else rows.where(F.col("date").between(F.lit(first), F.lit(last)))
 
 
 def read_events_window(
@@ -95,15 +102,10 @@ def read_events_window(
     Rows are chosen by delivery day, never by event time, so late copies of
     earlier events are read and rows of these days delivered later are not.
     A day with no partition contributes no rows; an empty window gives an empty
-    result with the declared schema. Days whose files store user ids as text are
-    read with the declared types too.
+    result with the declared schema.
     """
-    log = read_event_log(spark, path)
-    if days == 0:
-        return log.where(F.lit(False))
     lo, hi = window_bounds(as_of, days)
-    found = _read_days(spark, path, [lo + dt.timedelta(days=day) for day in range(days)])
-    return log.where(F.col("date").between(F.lit(lo), F.lit(hi))) if found is None else found
+    return read_event_log(spark, path, lo, hi)
 
 
 def read_events_by_event_time(

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from geomarts import jobs
 from geomarts.operators import events as ev
 from geomarts.operators.topk import top_per_group
-from geomarts.session import shared_folder
+from geomarts.session import checkpoint_folder
 
 
 def test_top_per_group_with_and_without_ties(spark):
@@ -51,11 +52,13 @@ def test_approx_quantiles_within_rank_error(spark, sf_small):
 
 
 def test_rejects_are_quarantined_and_accounted(spark, sf_small):
+    known = set(Path(checkpoint_folder(spark).removeprefix("file:")).glob("event_rejects_quarantine-*"))
     summary = {r.reason: r.rows for r in jobs.event_rejects(spark, sf_small).collect()}
     total = jobs.geo_events(spark, sf_small).count()
     assert sum(summary.values()) == total
     assert summary["kept"] == jobs.dedup_events(spark, sf_small).count()
-    quarantine = spark.read.parquet(shared_folder(spark, "event_rejects_quarantine"))
+    (folder,) = set(Path(checkpoint_folder(spark).removeprefix("file:")).glob("event_rejects_quarantine-*")) - known
+    quarantine = spark.read.parquet(str(folder))
     got = {r.reason: r.n for r in quarantine.groupBy("reason").agg(F.sum("copies").alias("n")).collect()}
     assert got == {k: v for k, v in summary.items() if k != "kept"}
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+from fixtures import GOLDEN, events_frame
 from pyspark.sql import functions as F
 
 from geomarts import jobs
 from geomarts.plans import marts
+from geomarts.sources.events import read_event_log, read_events_window
 from geomarts.sources.marts import write_mart
 
 
@@ -87,3 +89,21 @@ def test_incremental_mart_of_each_folder_is_its_own(spark, sf_small):
     other = sf_small.replace("sf0.001", "odd")
     for folder in (sf_small, other):
         assert _rows(jobs.zone_mart_incremental(spark, folder)) == _rows(jobs.zone_mart(spark, folder))
+
+
+def test_a_day_may_hold_user_ids_as_text_and_as_numbers(spark, scratch):
+    events = events_frame(spark, GOLDEN)
+    text = events.withColumn(
+        "event",
+        F.col("event").withField("user", F.col("event.user").cast("string")).withField(
+            "message_from", F.col("event.message_from").cast("string")
+        ),
+    )
+    path = f"{scratch}/a log"
+    events.where("event_type != 'subscription'").write.mode("append").partitionBy("date").parquet(path)
+    text.where("event_type = 'subscription'").write.mode("append").partitionBy("date").parquet(path)
+    assert _rows(read_event_log(spark, path)) == _rows(events)
+    window = read_events_window(spark, path, "2022-06-02", 2)
+    assert _rows(window) == _rows(events.where("date >= '2022-06-01'"))
+    assert read_events_window(spark, path, "2022-06-02", 0).count() == 0
+    assert read_events_window(spark, path, "2021-06-02", 3).count() == 0
