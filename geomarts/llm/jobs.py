@@ -1,4 +1,4 @@
-"""Ready-to-run corpus jobs over a folder of tables: ``documents``, ``labels`` and ``benchmark``.
+"""Ready-to-run corpus jobs over a folder of tables: ``documents``, ``labels``, ``benchmark`` and ``embeddings``.
 
 Each takes ``(spark, data_dir)`` and returns one table. Vocabularies come from
 the folder named by the environment variable ``TOKENIZER_DIR``.
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from geomarts.llm.decontamination import benchmark_matches
 from geomarts.llm.language import fit_languages, predict_languages
+from geomarts.llm.lexical_search import ranked_search
 from geomarts.llm.near_duplicates import near_duplicates
 from geomarts.llm.packing import pack_documents
 from geomarts.llm.pii import scan_pii
@@ -20,6 +21,7 @@ from geomarts.llm.quality_model import quality_scores
 from geomarts.llm.quality_rules import quality_rules
 from geomarts.llm.secret_scan import scan_secrets
 from geomarts.llm.toxicity import toxicity_scores
+from geomarts.llm.vector_graph import nearest_vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -85,3 +87,13 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic every document is, learned from the labels of four fifths of them."""
     scored = toxicity_scores(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), _fold(5) != 0)
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def find_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return nearest_vectors(_table(spark, data_dir, "embeddings"), "vec_id % 100 = 0", k=10)
+
+
+def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that share most with each benchmark item, by weighted terms."""
+    return ranked_search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=20)
