@@ -1,10 +1,10 @@
 """Nearest-zone lookup: give each point the city zone whose centre is closest.
 
-The zone table is a dimension, a sheet of city centres. The centres are
-gathered once into an array by a scalar subquery, and every point takes the
-minimum over that array in a native expression: no join, and neither a shuffle
-nor a copy of the points. The same plan serves any number of zones, in batch
-jobs and on streams.
+The zone table is a dimension, a sheet of city centres. A grid over the globe
+(:mod:`geomarts.operators.zone_index`) lists the few zones that can be nearest in
+each cell, and every point takes the minimum over those of its cell in a native
+expression: no join, and neither a shuffle nor a copy of the points. The cost per
+point hardly grows with the number of zones, in batch jobs and on streams.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geomarts.operators.zone_index import index_cell, zone_index
 from geomarts.schemas import EARTH_RADIUS_KM
 
 
@@ -25,8 +26,17 @@ def zones_with_centre(zones: DataFrame) -> DataFrame:
     )
 
 
-def _with_distances(points: DataFrame, zones: DataFrame, lat: str, lon: str) -> DataFrame:
-    """Add ``_near``: an array of (h, zone_id, city), one entry per zone; null without a position.
+def _centre(zone: Column) -> Column:
+    p = F.radians(zone["lat"])
+    return F.struct(
+        zone["zone_id"].alias("zone_id"), zone["city"].alias("city"), p.alias("p"), F.radians(zone["lon"]).alias("l"), F.cos(p).alias("cos_p")
+    )
+
+
+def _with_distances(points: DataFrame, zones: DataFrame, lat: str, lon: str, every: bool = False) -> DataFrame:
+    """Add ``_near``: an array of (h, zone_id, city); null without a position.
+
+    It has an entry for each zone that can be nearest, or for ``every`` zone.
 
     ``h`` is the haversine term sin^2(dlat/2) + cos(lat1) cos(lat2) sin^2(dlon/2)
     of :func:`geomarts.functions.geo.haversine_km`, with the centres' radians
@@ -34,9 +44,13 @@ def _with_distances(points: DataFrame, zones: DataFrame, lat: str, lon: str) ->
     nearest zone is the one with the least ``h`` and only the winner's distance
     needs the inverse sine.
     """
-    p = F.radians("lat")
-    centre = F.struct("zone_id", "city", p.alias("p"), F.radians("lon").alias("l"), F.cos(p).alias("cos_p"))
-    centres = zones_with_centre(zones).agg(F.collect_list(centre)).scalar()
+    placed_zones = zones_with_centre(zones)
+    candidates = placed_zones.agg(F.collect_list(_centre(F.struct("*")))).scalar()
+    index = None if every else zone_index(placed_zones)
+    if index is not None:
+        near = F.transform("sets", lambda s: F.transform(s, lambda i: _centre(F.get("zones", i))))
+        cell = index_cell(index, F.col(lat), F.col(lon))
+        candidates = F.coalesce(F.get(index.select(near).scalar(), cell), candidates)
 
     def one(z: Column) -> Column:
         s_lat = F.sin((z["p"] - F.col("_p")) / 2)
@@ -44,7 +58,7 @@ def _with_distances(points: DataFrame, zones: DataFrame, lat: str, lon: str) ->
         h = s_lat * s_lat + F.col("_cos_p") * z["cos_p"] * s_lon * s_lon
         return F.struct(h.alias("h"), z["zone_id"].alias("zone_id"), z["city"].alias("city"))
 
-    placed = points.withColumns({"_p": F.radians(lat), "_l": F.radians(lon), "_zones": centres})
+    placed = points.withColumns({"_p": F.radians(lat), "_l": F.radians(lon), "_zones": candidates})
     placed = placed.withColumn("_cos_p", F.cos("_p"))
     known = F.col("_p").isNotNull() & F.col("_l").isNotNull()
     return placed.select(*points.columns, F.when(known, F.transform("_zones", one)).alias("_near"))
@@ -89,5 +103,5 @@ def zone_distance_matrix(zones: DataFrame) -> DataFrame:
     holds more than its own zones' distances.
     """
     asking = zones_with_centre(zones).select(F.col("zone_id").alias("zone_a"), "lat", "lon")
-    pairs = _with_distances(asking, zones, "lat", "lon").select("zone_a", F.explode("_near").alias("_b"))
+    pairs = _with_distances(asking, zones, "lat", "lon", every=True).select("zone_a", F.explode("_near").alias("_b"))
     return pairs.select("zone_a", F.col("_b.zone_id").alias("zone_b"), _km_of(F.col("_b.h")).alias("km"))

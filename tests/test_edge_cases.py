@@ -56,6 +56,7 @@ def test_nearest_zone_equals_brute_force_for_few_and_many_zones(spark, n_zones):
     centres = [(i, -80 + (i * 7.13) % 160, -180 + (i * 11.37) % 360) for i in range(1, n_zones + 1)]
     zones = spark.createDataFrame([(i, f"Z{i}", a, o) for i, a, o in centres], "zone_id int, city string, lat double, lon double")
     spots = [(-30.0 + i * 2.37, 120.0 - i * 14.91) for i in range(20)] + [(None, 5.0), (5.0, None), (None, None)]
+    spots += [(90.0, 0.0), (-90.0, 180.0), (0.0, 180.0), (-12.3, -180.0), (45.0, 359.9), (0.0, 0.0), (95.0, 10.0)]
     points = spark.createDataFrame([(i, *s) for i, s in enumerate(spots)], "id int, lat double, lon double")
 
     def nearest(lat, lon):

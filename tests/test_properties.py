@@ -6,11 +6,14 @@ import itertools
 import math
 import random
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from geomarts.functions.geo import haversine_km
 from geomarts.operators import social
+from geomarts.operators.nearest import nearest_zone
 from geomarts.operators.skew import blocked_join
 
 
@@ -199,3 +202,21 @@ def test_blocked_join_keeps_every_row_when_few_rows_meet_a_crowd(spark):
     for left, right, items in ((few, crowd, ("a", "b")), (crowd, few, ("b", "a"))):
         joined = blocked_join(left, right, ["k"], *items, rows_per_block=100)
         assert joined.count() == joined.distinct().count() == 15_000
+
+
+@pytest.mark.parametrize("spread", [0.5, 60.0])
+def test_cells_list_every_zone_that_can_be_nearest(spark, spread):
+    """Crowded and scattered zones, and points on and beside the edges of cells."""
+    rng = random.Random(11)
+    zones = [(i, f"Z{i}", rng.gauss(-33.5, spread / 3), rng.gauss(179.8, spread)) for i in range(400)]
+    zones = [(i, c, a, o - 360 if o > 180 else o) for i, c, a, o in zones if abs(a) <= 90 and abs(o) <= 360]
+    points = [(rng.gauss(-33.5, spread / 2), rng.uniform(-180, 180) if i % 2 else 179.9) for i in range(400)]
+    points += [(round(a, 1), round(o, 1)) for a, o in points]
+    points = [(a, o) for a, o in points if abs(a) <= 90]
+    zdf = spark.createDataFrame(zones, "zone_id int, city string, lat double, lon double")
+    pdf = spark.createDataFrame(points, "lat double, lon double")
+    every = pdf.distinct().crossJoin(zdf.select("zone_id", F.col("lat").alias("zlat"), F.col("lon").alias("zlon")))
+    least = every.groupBy("lat", "lon").agg(F.min(haversine_km("lat", "lon", "zlat", "zlon")).alias("km"))
+    got = nearest_zone(pdf.distinct(), zdf).join(least, ["lat", "lon"])
+    assert got.count() == len(set(points))
+    assert got.where(F.abs(F.col("km") - F.col("distance_km")) > 1e-6).count() == 0
