@@ -23,7 +23,7 @@ from geomarts.operators.located import event_calendar as calendar_of, located_ev
 from geomarts.operators.nearest import zone_distance_matrix as distance_matrix
 from geomarts.operators.timezones import zone_tz_match as tz_match
 from geomarts.operators.timezones import zone_tz_resolution as tz_resolution
-from geomarts.plans import communities, encounters, marts, reports
+from geomarts.plans import circles, cities, communities, encounters, haunts, marts, placement, reports
 from geomarts.session import materialize, new_folder
 from geomarts.sources.events import read_event_log
 from geomarts.sources.events import read_events_by_event_time as scan_by_event_time
@@ -460,6 +460,43 @@ def contact_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return social.contact_components(social.contact_edges(geo_events(spark, data_dir)))
 
 
+def contact_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Circles of users who mostly message each other."""
+    return circles.contact_communities(circles.message_counts(geo_events(spark, data_dir)))
+
+
+def contact_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each user's contacts are contacts of each other."""
+    return circles.contact_triangles(social.contact_edges(geo_events(spark, data_dir)))
+
+
+def nearest_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five users nearest to each user, however far away."""
+    return placement.nearest_users(social.last_positions(geo_events(spark, data_dir)), 5)
+
+
+def placed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event at its own position or at its user's last earlier one."""
+    return placement.placed_events(geo_events(spark, data_dir))
+
+
+def user_haunts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Small places to which each user keeps returning."""
+    return haunts.user_haunts(dedup_events(spark, data_dir), 3)
+
+
+def zone_rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a summary of users per zone and day, and estimate daily, weekly and monthly active users from these."""
+    path = new_folder(spark, "daily_users")
+    write_mart(cities.daily_user_sketches(_located(spark, data_dir)), path)
+    return cities.rolling_active_users(read_mart(spark, path))
+
+
+def city_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each city matters by where travellers come from and go to."""
+    return cities.city_importance(city_moves(spark, data_dir), zones(spark, data_dir))
+
+
 def user_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of users who were within 1 km of each other within 15 minutes, anywhere in the log."""
     return encounters.user_encounters(ev.normalize_events(geo_events(spark, data_dir)), RADIUS_KM)

@@ -9,7 +9,10 @@ recursive closure. Tests compare each query with its constant.
 
 from __future__ import annotations
 
+from geomarts.plans.circles import CONTACT_TRIANGLES_SQL
 from geomarts.plans.encounters import USER_ENCOUNTERS_SQL
+from geomarts.plans.haunts import USER_HAUNTS_SQL
+from geomarts.plans.placement import NEAREST_USERS_SQL, PLACED_EVENTS_SQL
 
 KNOWN = "('message', 'reaction', 'subscription', 'registration')"
 NOW = "TIMESTAMP '2022-07-05 00:00:00'"
@@ -501,6 +504,10 @@ def oracle_queries() -> dict[str, str]:
         "channel_recommendations": CHANNEL_RECOMMENDATIONS_SQL,
         "registration_retention": REGISTRATION_RETENTION_SQL,
         "user_encounters": USER_ENCOUNTERS_SQL,
+        "contact_triangles": CONTACT_TRIANGLES_SQL,
+        "nearest_users": NEAREST_USERS_SQL,
+        "placed_events": PLACED_EVENTS_SQL,
+        "user_haunts": USER_HAUNTS_SQL,
         "refresh_marts": REFRESH_MARTS_SQL,
         "zone_mart_incremental": ZONE_MART_SQL,
     }

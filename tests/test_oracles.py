@@ -25,6 +25,10 @@ ODD_CHECKED = (
     "zone_mart",
     "friend_mart",
     "contact_components",
+    "contact_triangles",
+    "nearest_users",
+    "placed_events",
+    "user_haunts",
 )
 
 
