@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geomarts.session import materialize
+
 # Rows of one key on one side handled by one block of a blocked join.
 ROWS_PER_BLOCK = 512
 
@@ -44,7 +46,8 @@ def blocked_join(
 
     ``left_item`` and ``right_item`` are columns whose hash spreads a key's
     rows over its blocks (for example the user id). The result equals
-    ``left.join(right, on)``.
+    ``left.join(right, on)``. Both sides are read twice, to count their keys and
+    to join them, so pass tables that are cheap to read again.
     """
     on = list(on)
     lefts = left.select(*on, F.lit(1).alias("_l"), F.lit(0).alias("_r"))
@@ -53,7 +56,11 @@ def blocked_join(
     hot = counts.where((F.least("_l", "_r") > 0) & (F.greatest("_l", "_r") > rows_per_block)).select(
         *on, *[F.ceil(F.col(n) / rows_per_block).cast("int").alias(b) for n, b in (("_l", "_nl"), ("_r", "_nr"))]
     )
-    small = hot.count() <= MAX_BROADCAST_HOT_KEYS
+    hot = materialize(hot)
+    n_hot = hot.count()
+    if not n_hot:
+        return left.join(right, on)
+    small = n_hot <= MAX_BROADCAST_HOT_KEYS
     lhs = _attach_blocks(left, hot, on, small)
     rhs = _attach_blocks(right, hot, on, small)
     lhs = lhs.withColumns(

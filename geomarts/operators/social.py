@@ -99,6 +99,7 @@ def shared_channel_pairs(edges: DataFrame, rows_per_block: int = ROWS_PER_BLOCK)
     The result is quadratic in a channel's audience and all of it is kept; a
     large channel is split into blocks so its pairs are built by many tasks.
     """
+    edges = edges.select("channel_id", "user_id").transform(materialize)
     left = edges.select("channel_id", F.col("user_id").alias("user_left"))
     right = edges.select("channel_id", F.col("user_id").alias("user_right"))
     pairs = blocked_join(left, right, ["channel_id"], "user_left", "user_right", rows_per_block)
@@ -131,7 +132,7 @@ def position_pairs_within(
         raise ValueError("radius_km must be positive")
     pos = positions.select("user_id", "lat", "lon").withColumn(
         "cell", cube_cell("lat", "lon", radius_km)
-    )
+    ).transform(materialize)
     left = pos.select(
         F.col("user_id").alias("user_left"),
         F.col("lat").alias("lat_left"),
@@ -164,7 +165,7 @@ def position_pairs_touching(
     """
     if radius_km <= 0:
         raise ValueError("radius_km must be positive")
-    pos = positions.select("user_id", "lat", "lon").withColumn("cell", cube_cell("lat", "lon", radius_km))
+    pos = positions.select("user_id", "lat", "lon").withColumn("cell", cube_cell("lat", "lon", radius_km)).transform(materialize)
     mine = pos.join(users.select("user_id").distinct(), "user_id", "left_semi")
     left = mine.select(F.col("user_id").alias("ua"), F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a"), "cell")
     right = pos.select(
