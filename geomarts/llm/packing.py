@@ -10,6 +10,7 @@ and Spark deals the documents into them by their rank among equal lengths.
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +24,8 @@ from geomarts.session import materialize
 
 # Pieces of one length ranked by one task.
 RANKED = 50_000
-# Fillings looked at for one sequence before the best of them is taken.
-FILLINGS = 400
+# Tokens that a sequence of 4096 may waste beyond the least possible, in the packings compared.
+SPARE = (4096, 0, 256, 64, 16, 4)
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
@@ -54,47 +55,54 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     return docs.select("doc_id", "text").mapInArrow(cut, PIECES)
 
 
-def best_filling(room: int, lengths: list[int], left: dict[int, int]) -> list[int]:
-    """Lengths that fill ``room`` with the least waste, by branch and bound.
+def _with_copies(sums: int, length: int, copies: int, room: int) -> int:
+    """Reachable sums, as the bits of a number, after up to ``copies`` more pieces of one length."""
+    copies, step = min(copies, room // length), 1
+    while copies:
+        step = min(step, copies)
+        sums |= sums << step * length
+        copies -= step
+        step *= 2
+    return sums & ((2 << room) - 1)
 
-    The first branch always takes the largest length that fits (the best-fit
-    incumbent). A branch ends when one more piece fills the room exactly, and
-    is cut when even its bound, the room not yet filled, cannot beat the
-    incumbent. Fillings are tried with their lengths in falling order, so
-    none is seen twice, and one whose next piece could be replaced by a
-    longer one that fits is dominated and comes later.
-    """
-    best: list[int] = []
-    least = room
-    looked = 0
-    stack: list[tuple[int, list[int], int]] = [(room, [], room)]
-    while stack and least and looked < FILLINGS:
-        rest, taken, most = stack.pop()
-        looked += 1
-        if rest < least:
-            best, least = taken, rest
-        if rest <= most and left.get(rest, 0) > taken.count(rest):
-            return [*taken, rest]
-        at = np.searchsorted(lengths, min(rest, most), side="right")
-        for length in lengths[max(0, at - 6) : at]:
-            if left[length] > taken.count(length):
-                stack.append((rest - length, [*taken, length], length))
-    return best
 
+def best_filling(room: int, lengths: list[int], left: dict[int, int], spare: int = 0) -> list[int]:
+    """The filling of ``room`` with the longest pieces among those that waste at most ``spare`` more than needed.
 
-def packing_patterns(histogram: dict[int, int], capacity: int) -> list[tuple[int, list[int]]]:
-    """``(times, lengths)``: how often to fill a sequence with these lengths.
-
-    Each pattern is repeated until one of its lengths runs out, so there are
-    at most as many patterns as different lengths.
+    Branches take a number of copies of each length, from the longest down. A
+    branch's bound is the least waste that any completion with shorter lengths
+    can reach, which follows from the sums they can form. Only branches whose
+    bound suffices are entered, those with more copies first, so the first
+    filling completed is the answer, and no other allowed one has a longer piece
+    where they first differ.
     """
-    left = {length: n for length, n in histogram.items() if n}
+    fit, full = lengths[: bisect_right(lengths, room)], (2 << room) - 1
+    sums = [1]
+    for length in fit if spare < room else ():
+        sums.append(full if sums[-1] == full else _with_copies(sums[-1], length, left[length], room))
+    most = sums[-1].bit_length() - 1 if spare < room else room
+    least = max(most - spare, 0)
+    sums += [1] * (len(fit) + 1 - len(sums))
+    filling: list[int] = []
+    for length, below in zip(reversed(fit), reversed(sums[:-1])):
+        for copies in range(min(left[length], most // length), -1, -1):
+            low, high = max(least - copies * length, 0), most - copies * length
+            if below >> low & (2 << high - low) - 1:
+                filling += [length] * copies
+                least, most = low, high
+                break
+        if not most:
+            break
+    return filling
+
+
+def _complete(left: dict[int, int], capacity: int, spare: int) -> list[tuple[int, list[int]]]:
     lengths = sorted(left)
     patterns = []
     while lengths:
         largest = lengths[-1]
         left[largest] -= 1
-        filling = [largest, *best_filling(capacity - largest, lengths, left)]
+        filling = [largest, *best_filling(capacity - largest, lengths, left, spare)]
         left[largest] += 1
         uses = {length: filling.count(length) for length in filling}
         times = min(left[length] // n for length, n in uses.items())
@@ -107,6 +115,30 @@ def packing_patterns(histogram: dict[int, int], capacity: int) -> list[tuple[int
     return patterns
 
 
+def packing_patterns(histogram: dict[int, int], capacity: int) -> list[tuple[int, list[int]]]:
+    """``(times, lengths)``: how often to fill a sequence with these lengths.
+
+    Each pattern is repeated until one of its lengths runs out, so there are
+    at most as many patterns as different lengths. Taking the longest pieces
+    that fit mostly gives the fewest sequences possible. Where it does not,
+    packings that waste less in each sequence are tried too, and the shortest
+    is taken.
+    """
+    histogram = {length: n for length, n in histogram.items() if n}
+    tokens = sum(length * n for length, n in histogram.items())
+    fewest = max(-(-tokens // capacity), sum(n for length, n in histogram.items() if 2 * length > capacity))
+    best: list[tuple[int, list[int]]] = []
+    size = None
+    for spare in SPARE:
+        patterns = _complete(dict(histogram), capacity, spare * capacity // 4096)
+        needed = sum(times for times, _ in patterns)
+        if size is None or needed < size:
+            best, size = patterns, needed
+        if size == fewest:
+            break
+    return best
+
+
 def _places(patterns: list[tuple[int, list[int]]]) -> dict[int, tuple[np.ndarray, ...]]:
     """Per length, for runs of ranks: the first rank, pieces per sequence, first sequence and first offset."""
     runs: dict[int, list[tuple[int, int, int, int]]] = {}

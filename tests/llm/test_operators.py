@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from geomarts.llm import language
 from geomarts.llm.decontamination import benchmark_matches, drop_contaminated
-from geomarts.llm.packing import pack_documents
+from geomarts.llm.packing import best_filling, pack_documents, packing_patterns
 from geomarts.llm.pii import mod97, redact, scan_pii
 from geomarts.llm.quality_model import quality_scores
 from geomarts.llm.quality_rules import quality_rules
@@ -58,6 +59,29 @@ def test_packing_round_trip(odd_docs, vocabularies):
     assert len(ends) <= -(-sum(ends.values()) // 512) + 1
 
 
+def test_few_lengths_need_few_sequences():
+    histogram = {3000: 2000, 548: 4000} | {length: 100 for length in range(1001, 1021)}
+    patterns = packing_patterns(histogram, 4096)
+    used = Counter()
+    for times, filling in patterns:
+        assert sum(filling) <= 4096
+        for length in filling:
+            used[length] += times
+    assert used == histogram and sum(times for times, _ in patterns) == 2500
+
+
+def test_fillings_waste_as_little_as_any_choice_of_pieces():
+    rng = np.random.default_rng(2)
+    for _ in range(200):
+        left = {int(n): int(rng.integers(1, 4)) for n in rng.integers(3, 60, size=5)}
+        pieces = [n for n, k in left.items() for _ in range(k)]
+        sums = {0}
+        for piece in pieces:
+            sums |= {s + piece for s in sums}
+        filling = best_filling(100, sorted(left), left)
+        assert sum(filling) == max(s for s in sums if s <= 100) and not Counter(filling) - Counter(pieces)
+
+
 def test_rules_measure_like_plain_code(odd_docs):
     texts = {r["doc_id"]: r["text"] for r in odd_docs.collect()}
     rows = quality_rules(odd_docs).collect()
