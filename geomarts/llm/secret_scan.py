@@ -30,14 +30,26 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-_NAME = r"(?<![\w.-])(?P<name>[A-Za-z_][\w.-]{0,63})"
-_VALUE = (
-    r"""[\x20\t]*+(?:"(?P<double>(?:[^"\\\n]|\\.)++)"|'(?P<single>(?:[^'\\\n]|\\.)++)'|(?P<bare>[^\s"'`,;(){}\[\]<>]++))"""
-)
-# name = "literal", name: literal, "name": "literal", name := other_name ...
-_PAIR = re.compile(_NAME + r"""["']?[\x20\t]*(?::=|=>|[:=])""" + _VALUE, re.ASCII)
+# A name may be a flag (--name=value) or have dots and dashes in it.
+_NAME = r"(?<![\w.-])-{0,2}(?P<name>[A-Za-z_][\w.-]*+)"
+# What may stand between an operator and a literal: a string prefix, or a call that takes it.
+_BEFORE = r"""[\x20\t]*+(?:(?:new[\x20\t]++)?[A-Za-z_][\w.:]*+\([\x20\t]*+(?=["'`]))?(?:[BbFfRrUu]{1,2}(?=["']))?"""
+# Literals in quotes of any kind, with further parts added by +; a YAML block; or a bare word.
+_VALUE = _BEFORE + r"""(?:
+    \"{3}(?P<triple>(?:[^"]|"(?!""))++)\"{3}
+  | '{3}(?P<triple_single>(?:[^']|'(?!''))++)'{3}
+  | "(?P<double>(?:[^"\\\n]|\\.)++(?:"[\x20\t]*+\+[\x20\t]*+"(?:[^"\\\n]|\\.)*+)*+)"
+  | '(?P<single>(?:[^'\\\n]|\\.)++(?:'[\x20\t]*+\+[\x20\t]*+'(?:[^'\\\n]|\\.)*+)*+)'
+  | `(?P<tick>[^`]++)`
+  | [|>][+-]?[\x20\t]*+\n[\x20\t]++(?P<block>[^\n]++(?:\n[\x20\t]++[^\n]++)*+)
+  | (?P<bare>[^\s"'`,;(){}\[\]<>]++)
+)"""
+# name = "literal", name: literal, "name": "literal", names["name"] = "literal", name := other_name ...
+_PAIR = re.compile(_NAME + r"""["']?\]?[\x20\t]*+(?::=|=>|[:=])""" + _VALUE, re.ASCII | re.VERBOSE)
+# call("name", "literal")
+_LISTED = re.compile(_NAME + r"""["'][\x20\t]*+,(?=[\x20\t]*+["'`])""" + _VALUE, re.ASCII | re.VERBOSE)
 # name: type = "literal"
-_TYPED = re.compile(_NAME + r"""[?!]?[\x20\t]*+:(?!=)(?P<type>[\w.\[\]|?!<>&*,'\x20\t]++)=(?![=>])""" + _VALUE, re.ASCII)
+_TYPED = re.compile(_NAME + r"""[?!]?[\x20\t]*+:(?!=)(?P<type>[\w.\[\]|?!<>&*,'\x20\t]++)=(?![=>])""" + _VALUE, re.ASCII | re.VERBOSE)
 
 # How much a part of a name tells about its value.
 SENSITIVE = {
@@ -76,9 +88,10 @@ def _assignments(text: str) -> list[tuple[str, int, int, bool]]:
         typed.add(m.start())
         names = {m["name"], *re.findall(r"[A-Za-z_][\w.-]*$", m["type"].rstrip(), re.ASCII)}
         found += [(m.start(), name, *m.span(m.lastgroup), m.lastgroup == "bare") for name in sorted(names)]
-    for m in _PAIR.finditer(text):
+    for m in _PAIR.finditer(text) if ":" in text or "=" in text else ():
         if m.start() not in typed:
             found.append((m.start(), m["name"], *m.span(m.lastgroup), m.lastgroup == "bare"))
+    found += [(m.start(), m["name"], *m.span(m.lastgroup), False) for m in (_LISTED.finditer(text) if '",' in text or "'," in text else ())]
     return [pair[1:] for pair in sorted(found)]
 
 
@@ -88,7 +101,7 @@ def named_literals(text: str) -> list[tuple[str, int, int, float]]:
     A name stands for its latest literal before the place of use, or for the
     first one after it if there is none before.
     """
-    if "=" not in text and ":" not in text:
+    if not any(sign in text for sign in ("=", ":", '",', "',")):
         return []
     pairs = _assignments(text)
     places: dict[str, list[int]] = {}
@@ -140,11 +153,12 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
         for batch in batches:
             found = [secret_spans(t) for t in texts(batch.column("text"))]
             out = {"doc_id": batch.column("doc_id")}
-            for kind in KINDS:
+            for kind in BASE:
                 out[f"n_{kind}"] = pa.array([sum(s[0] == kind for s in spans) for spans in found], pa.int64())
             out["base_sha256"] = pa.array([sha256(join_spans((s for s in x if s[0] in BASE), KINDS)) for x in found], pa.string())
             out["spans"] = pa.array([join_spans(x, KINDS) for x in found], pa.string())
+            out["n_named"] = pa.array([sum(s[0] == "named" for s in spans) for spans in found], pa.int64())
             yield pa.record_batch(out)
 
-    schema = "doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, n_named bigint, base_sha256 string, spans string"
+    schema = "doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string, n_named bigint"
     return docs.select("doc_id", "text").mapInArrow(scan, schema)

@@ -176,4 +176,4 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, train_on: Column) -> Dat
     scored = _evidence(docs, values, ("doc_id",)).transform(materialize)
     cut = _fit_cut(join_small(scored, known))
     score = 1 / (1 + F.exp(2 - 2 * F.col("evidence") / cut))
-    return scored.select("doc_id", score.alias("score"), (F.col("evidence") >= cut).cast("int").alias("predicted"))
+    return scored.select("doc_id", score.alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import string
+import time
 
 import pytest
 
@@ -36,3 +37,36 @@ def test_long_literals_are_read_to_their_end(shape):
 def test_types_and_later_definitions_are_understood(text):
     literal = "Zx81kQ9vTr45LmPw"  # made up for the test
     assert named(text.replace("{}", literal)) == [literal]
+
+
+KEY = "Zx81kQ9vTr45LmPw7Hd2"  # made up for the test
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        f"run --signing-key={KEY} now",
+        f'os.environ["SIGNING_KEY"] = "{KEY}"',
+        f'signing_key = """{KEY}"""',
+        f"const signingKey = `{KEY}`;",
+        f"signing_key: |\n  {KEY}\nnext: 1",
+        f'signing_key = b"{KEY}"',
+        f'String signingKey = new String("{KEY}");',
+        f'key = os.getenv("SIGNING_KEY", "{KEY}")',
+        f'{"a.very.long.dotted.property.name." * 5}signing.key={KEY}',
+    ],
+)
+def test_literals_of_every_form_are_read(text):
+    assert [text[a:b] for kind, a, b, _ in secret_spans(text) if kind == "named"] == [KEY]
+
+
+def test_added_parts_are_one_literal():
+    text = f'signing_key = "{KEY[:10]}" + "{KEY[10:]}"'
+    assert [text[a:b] for kind, a, b, _ in secret_spans(text) if kind == "named"] == [f'{KEY[:10]}" + "{KEY[10:]}']
+
+
+@pytest.mark.parametrize("part", ["a", "a.", "a-", "--a", '"', "a=", 'a="', "a: |\n ", "a(", "`", "a: a ", "'" * 3, ", "])
+def test_long_texts_take_linear_time(part):
+    began = time.perf_counter()
+    secret_spans(part * (400_000 // len(part)) + "=")
+    assert time.perf_counter() - began < 20
