@@ -23,7 +23,7 @@ from geomarts.operators.located import event_calendar as calendar_of, located_ev
 from geomarts.operators.nearest import zone_distance_matrix as distance_matrix
 from geomarts.operators.timezones import zone_tz_match as tz_match
 from geomarts.operators.timezones import zone_tz_resolution as tz_resolution
-from geomarts.plans import circles, cities, communities, encounters, haunts, marts, placement, reports
+from geomarts.plans import circles, cities, communities, encounters, haunts, marts, placement, reports, routes
 from geomarts.session import materialize, new_folder
 from geomarts.sources.events import read_event_log
 from geomarts.sources.events import read_events_by_event_time as scan_by_event_time
@@ -497,6 +497,11 @@ def city_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return cities.city_importance(city_moves(spark, data_dir), zones(spark, data_dir))
 
 
+def common_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities that at least 2 % of users, and three of them, visited in the same order."""
+    return routes.common_routes(visits(spark, data_dir), 3, 2)
+
+
 def user_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of users who were within 1 km of each other within 15 minutes, anywhere in the log."""
     return encounters.user_encounters(ev.normalize_events(geo_events(spark, data_dir)), RADIUS_KM)

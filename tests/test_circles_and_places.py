@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 from fixtures import event_row, events_frame
@@ -11,7 +13,7 @@ from test_properties import _hav
 
 from geomarts import jobs
 from geomarts.operators.events import dedup_events, normalize_events
-from geomarts.plans import circles, cities, haunts, placement
+from geomarts.plans import circles, cities, haunts, placement, routes
 
 
 def test_planted_circles_are_found_in_spite_of_a_bridge(spark):
@@ -130,3 +132,14 @@ def test_importance_solves_its_equations(spark):
     found = {r.zone_id: r.importance for r in cities.city_importance(moves, zones).collect()}
     assert np.allclose([found[i] for i in range(1, 6)], want, rtol=1e-7) and abs(sum(found.values()) - 1) < 1e-9
     assert cities.city_importance(moves.limit(0), zones).count() == 0
+
+
+def test_routes_are_all_frequent_subsequences(spark):
+    rng = random.Random(6)
+    trips = {user: [rng.randint(1, 4) for _ in range(rng.randint(1, 8))] for user in range(160)}
+    rows = [(u, dt.datetime(2022, 6, 1, hour), z) for u, trip in trips.items() for hour, z in enumerate(trip)]
+    visits = spark.createDataFrame(rows, "user_id bigint, ts timestamp_ntz, zone_id int")
+    users = Counter(r for t in trips.values() for r in {c for n in range(2, len(t) + 1) for c in combinations(t, n)})
+    found = {tuple(r.route): r.users for r in routes.common_routes(visits).collect()}
+    assert found == {route: n for route, n in users.items() if n >= 4}
+    assert routes.common_routes(visits.where("user_id < 2")).count() == routes.common_routes(visits.limit(0)).count() == 0
