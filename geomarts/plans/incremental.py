@@ -81,8 +81,16 @@ def build_incrementally(
     days: Sequence[dt.date],
     batch_days: int = 7,
 ) -> DataFrame:
-    """Feed the log's ``days`` in batches of ``batch_days`` and return the mart read back."""
+    """Feed the log's ``days`` in batches of ``batch_days`` and return the mart read back.
+
+    A log without located events gives an empty mart.
+    """
     for i in range(0, len(days), batch_days):
         chunk = list(days[i : i + batch_days])
         merge_day_batch(spark, events.where(F.col("date").isin(chunk)), zones, store_path, mart_path)
-    return read_mart(spark, mart_path, ZONE_MART_SCHEMA).select(*ZONE_MART_SCHEMA.fieldNames())
+    try:
+        return read_mart(spark, mart_path, ZONE_MART_SCHEMA).select(*ZONE_MART_SCHEMA.fieldNames())
+    except AnalysisException as error:
+        if not missing_path(error):
+            raise
+        return spark.createDataFrame([], ZONE_MART_SCHEMA)

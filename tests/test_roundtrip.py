@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from fixtures import GOLDEN, events_frame
+from fixtures import GOLDEN, events_frame, zone_sheet
 from pyspark.sql import functions as F
 
 from geomarts import jobs
@@ -107,3 +107,10 @@ def test_a_day_may_hold_user_ids_as_text_and_as_numbers(spark, scratch):
     assert _rows(window) == _rows(events.where("date >= '2022-06-01'"))
     assert read_events_window(spark, path, "2022-06-02", 0).count() == 0
     assert read_events_window(spark, path, "2021-06-02", 3).count() == 0
+
+
+def test_incremental_mart_of_an_empty_log_is_empty(spark, scratch):
+    events_frame(spark, []).write.parquet(f"{scratch}/geo_events.parquet")
+    zone_sheet(spark).write.parquet(f"{scratch}/geo_cities.parquet")
+    mart = jobs.zone_mart_incremental(spark, scratch)
+    assert mart.columns == list(marts.ZONE_MART_COLUMNS) and mart.count() == 0
