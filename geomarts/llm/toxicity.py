@@ -1,21 +1,20 @@
 """Toxicity: does a text use expressions that toxic writing uses more than ordinary writing?
 
-Each class has a Kneser-Ney model that spells words letter by letter, so that
-inflected forms share the evidence of their stem. Where a class has seen little,
-both models back off to the same pooled counts, and a rare word then moves the
-score of neither. A document's score compares the two log-likelihoods, divided
-by its length.
-
-Every stem of every labelled word is kept, in a Spark table. A stem is named by
-a hash, so that a word takes space in proportion to its length.
+Each class has a Kneser-Ney model of words: how likely a word is after the word
+before it. Words that a class has seldom seen in that place fall back on counts
+that both classes share, so that a rare expression moves the score of neither. A
+document's score compares the two log-likelihoods, divided by its length. A
+phrase of ordinary words counts if toxic writing joins them and other writing
+does not.
+
+All pairs of neighbouring words of all labelled texts are counted in Spark. Only
+words and pairs that tell the classes apart are needed for scoring.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -24,134 +23,176 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geomarts.llm.common import join_small, texts
-from geomarts.llm.words import WordScores, count_words, slices, words_of, worker_scores
-from geomarts.session import materialize
+from geomarts.llm.words import MEMORY, slices, words_of
+from geomarts.session import materialize, new_folder
 
 DISCOUNT = 0.75
-# Pooled letters that both classes are given after every stem, so that a word
-# seen once or twice is weak evidence and one seen often is not held back.
-POOLED = 30
+# Shared counts given to both classes: as a share of all text for single words,
+# and as a number of words after each word for pairs.
+POOLED_SHARE = 0.2
+POOLED_PAIRS = 30
 # Log ratios up to this are differences of topic and style, and count as none.
-DRIFT = 2.0
+DRIFT = 2.2
 # Words added to a text's length, so that one word does not decide a short text.
 PRIOR = 30
 # Bins for fitting the score's scale.
 BINS = 2000
-# Most words sent to every task; the others are joined to the documents' words.
+# Most expressions sent to every task; the others are joined to the documents'.
 SHARED = 500_000
-# The hash of a stem is a polynomial of its letters.
-BASE, PRIME = 1_000_003, 2**61 - 1
 
 
-def _path(word: str) -> list[int]:
-    """Hashes of the empty stem, of every longer stem and of the whole word with its end."""
-    return list(accumulate(map(ord, word + "$"), lambda stem, letter: (stem * BASE + letter) % PRIME, initial=1))
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """``before``, ``word``, ``t`` and ``o``: how often toxic and other texts have two words in a row.
 
+    ``docs`` has ``text`` and ``group`` (1 toxic, 0 other). The first word of a
+    text follows the empty word. Tasks add up their own counts first.
+    """
 
-def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        paths = pa.array(map(_path, batch.column("word").to_pylist()), pa.list_(pa.int64()))
-        yield pa.record_batch(dict(zip(batch.schema.names, batch.columns)) | {"path": paths})
-
-
-def _steps(words: DataFrame) -> DataFrame:
-    """``stem`` and ``step``: how its last letter changes the log ratio of the stem before it.
-
-    A letter that always follows changes nothing and has no row.
+    def flush(counts: tuple[Counter, Counter]) -> Iterator[pa.RecordBatch]:
+        for group, seen in enumerate(counts):
+            n, none = pa.array(list(seen.values()), pa.int64()), pa.array(np.zeros(len(seen), dtype=np.int64))
+            before, word = zip(*seen) if seen else ((), ())
+            yield pa.record_batch(
+                {
+                    "before": pa.array(before, pa.string()),
+                    "word": pa.array(word, pa.string()),
+                    "t": n if group else none,
+                    "o": none if group else n,
+                }
+            )
+            seen.clear()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = Counter(), Counter()
+        for batch in batches:
+            for text, group in zip(texts(batch.column("text")), batch.column("group").to_pylist()):
+                words = words_of(text)
+                counts[group].update(zip(["", *words], words))
+                if sum(map(len, counts)) > MEMORY:
+                    yield from flush(counts)
+        yield from flush(counts)
+
+    counted = docs.select("text", "group").mapInArrow(count, "before string, word string, t bigint, o bigint")
+    return counted.groupBy("before", "word").agg(F.sum("t").alias("t"), F.sum("o").alias("o"))
+
+
+def _telling(ratio: Column) -> Column:
+    """What a log ratio adds to the evidence: its part beyond ``DRIFT``, in either direction."""
+    return F.signum(ratio) * F.greatest(F.abs(ratio) - DRIFT, F.lit(0.0))
+
+
+def telling_expressions(docs: DataFrame) -> DataFrame:
+    """``before``, ``word`` and ``value``: expressions that toxic writing uses more, or less, than other writing.
+
+    ``docs`` has ``text`` and ``group`` (1 toxic, 0 other). A single word has a
+    null ``before``; the value of a pair is what it adds to that of its second
+    word. Pairs seen once tell nothing. The result is empty if a class is.
     """
-    nodes = (
-        words.where("t + o > 0")
-        .selectExpr("t", "o", "inline(arrays_zip(slice(path, 1, size(path) - 1), slice(path, 2, size(path)))) AS (parent, stem)")
-        .groupBy("parent", "stem")
-        .agg(F.sum("t").alias("t"), F.sum("o").alias("o"))
+    folder = new_folder(docs.sparkSession, "word-pairs")
+    count_pairs(docs).write.parquet(folder)
+    pairs = docs.sparkSession.read.parquet(folder)
+
+    # How many different words each word follows, by class.
+    words = pairs.groupBy("word").agg(F.expr("count_if(t > 0) AS kt"), F.expr("count_if(o > 0) AS ko")).transform(materialize)
+    seen = words.selectExpr("sum(kt) AS t", "sum(ko) AS o", "count_if(kt > 0) AS types_t", "count_if(ko > 0) AS types_o").first()
+    if not seen["t"] or not seen["o"]:
+        return words.selectExpr("'' AS before", "word", "0D AS value").limit(0)
+    shared = (F.col("kt") + F.col("ko")) / (seen["t"] + seen["o"])
+
+    def lean(k: str, total: int, types: int) -> Column:
+        """A word's probability in one class, relative to the shared one."""
+        own = F.greatest(F.col(k) - DISCOUNT, F.lit(0.0)) / shared
+        return (own + DISCOUNT * types + POOLED_SHARE * total) / (total * (1 + POOLED_SHARE))
+
+    words = words.select(
+        "word",
+        shared.alias("shared"),
+        lean("kt", seen["t"], seen["types_t"]).alias("lean_t"),
+        lean("ko", seen["o"], seen["types_o"]).alias("lean_o"),
     )
-    families = nodes.groupBy("parent").agg(
-        F.collect_list(F.struct("stem", "t", "o")).alias("children"),
-        F.expr("count_if(t > 0)").alias("kt"),
-        F.expr("count_if(o > 0)").alias("ko"),
-        F.sum("t").alias("nt"),
-        F.sum("o").alias("no"),
+    ratio = F.log(F.col("lean_t") / F.col("lean_o"))
+    single = words.select(F.lit(None).cast("string").alias("before"), "word", _telling(ratio).alias("value"))
+
+    contexts = pairs.groupBy("before").agg(
+        F.sum("t").alias("nt"), F.sum("o").alias("no"), F.expr("count_if(t > 0) AS ft"), F.expr("count_if(o > 0) AS fo")
     )
-    children = families.where("size(children) > 1").selectExpr("kt", "ko", "nt", "no", "inline(children)")
-    pooled = (F.col("t") + F.col("o")) / (F.col("nt") + F.col("no"))
+    both = F.col("t") + F.col("o") - DISCOUNT + DISCOUNT * (F.col("ft") + F.col("fo")) * F.col("shared")
+    pooled = both / (F.col("nt") + F.col("no"))
 
-    def chance(n: str, total: str, kinds: str) -> Column:
+    def chance(n: str, total: str, followers: str, lean: str) -> Column:
         own = F.greatest(F.col(n) - DISCOUNT, F.lit(0.0))
-        return (own + (DISCOUNT * F.col(kinds) + POOLED) * pooled) / (F.col(total) + POOLED)
+        return (own + (DISCOUNT * F.col(followers) + POOLED_PAIRS) * pooled * F.col(lean)) / (F.col(total) + POOLED_PAIRS)
 
-    return children.select("stem", F.log(chance("t", "nt", "kt") / chance("o", "no", "ko")).alias("step"))
+    added = F.log(chance("t", "nt", "ft", "lean_t") / chance("o", "no", "fo", "lean_o")) - ratio
+    joined = pairs.where("t + o > 1").join(contexts, "before").join(words, "word")
+    return single.unionByName(joined.select("before", "word", _telling(added).alias("value"))).where("value != 0")
 
 
-def word_evidence(docs: DataFrame) -> DataFrame:
-    """``word``, ``n`` and ``value`` for all words of ``docs``: how much more toxic than ordinary writing uses it.
+def _evidence(docs: DataFrame, values: DataFrame) -> DataFrame:
+    """``doc_id`` and ``evidence``, the length-normalised log ratio of a text.
 
-    ``docs`` has ``text`` and ``group``: 1 toxic, 0 ordinary, 2 not labelled. A
-    word that no labelled text has takes the value of its longest known stem.
-    """
-    of = lambda group: F.sum(F.expr(f"if(group = {group}, n, 0)"))
-    words = count_words(docs).groupBy("word").agg(F.sum("n").alias("n"), of(1).alias("t"), of(0).alias("o"))
-    words = words.mapInArrow(_spell, "word string, n bigint, t bigint, o bigint, path array<bigint>").transform(materialize)
-    seen = words.agg(F.sum("t"), F.sum("o")).first()
-    if not seen[0] or not seen[1]:
-        return words.select("word", "n", F.lit(0.0).alias("value"))
-    steps = _steps(words).transform(materialize)
-    stems = words.select("word", "n", F.explode("path").alias("stem"))
-    ratios = join_small(stems, steps, "stem", "left").groupBy("word", "n").agg(F.sum("step").alias("ratio"))
-    return ratios.select("word", "n", F.greatest(F.coalesce("ratio", F.lit(0.0)) - DRIFT, F.lit(0.0)).alias("value"))
-
-
-def _evidence(docs: DataFrame, values: DataFrame, carry: tuple[str, ...]) -> DataFrame:
-    """The columns ``carry`` and ``evidence``, the length-normalised log ratio of a text.
-
-    While the telling words are few, every task gets them all. Otherwise tasks
-    get the words that make up at least ``1 / SHARED`` of all text, of which
-    there are at most ``SHARED``; each document's other words are counted and
-    joined to their values, and none of them is frequent enough to burden a task.
+    Tasks get the telling expressions while there are at most ``SHARED``. Beyond
+    that each document's words and pairs are counted and joined to them.
     """
-    docs = docs.select(*carry, "text")
-    telling = values.where("value > 0")
-    joined = telling.count() > SHARED
-    least = values.agg(F.sum("n")).first()[0] / SHARED if joined else 0
-    known = (values.where(F.col("n") >= least) if joined else telling).select("word", "value").toArrow()
-    known = dict(zip(known["word"].to_pylist(), known["value"].to_pylist()))
-    shared, key = docs.sparkSession.sparkContext.broadcast(known), uuid.uuid4().hex
-    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in docs.schema if f.name in carry)
+    docs = docs.select("doc_id", "text")
+    if values.count() > SHARED:
+        return _joined_evidence(docs, values)
+    table = values.toArrow().to_pydict()
+    known = {(b, w) if b is not None else w: v for b, w, v in zip(table["before"], table["word"], table["value"])}
+    shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        get = shared.value.get
-        scores = worker_scores(key, lambda: WordScores(lambda words: np.array([[get(w, 0.0)] for w in words]), 1))
+        known = shared.value
+        for batch in slices(batches):
+            out = []
+            for text in texts(batch.column("text")):
+                words = words_of(text)
+                found = [known[x] for x in words if x in known]
+                found += [known[x] for x in zip(["", *words], words) if x in known]
+                out.append(sum(found) / (len(words) + PRIOR))
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "evidence": pa.array(out, pa.float64())})
+
+    return docs.mapInArrow(score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, evidence double")
+
+
+def _joined_evidence(docs: DataFrame, values: DataFrame) -> DataFrame:
+    """As :func:`_evidence`, for any number of telling expressions."""
+
+    def expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
+        kind = pa.list_(pa.struct([("before", pa.string()), ("word", pa.string()), ("times", pa.int64())]))
         for batch in slices(batches):
             words = [words_of(t) for t in texts(batch.column("text"))]
-            out = {name: batch.column(name) for name in carry}
-            out |= {"_row": pa.array(range(row, row + len(words)), pa.int64()), "_size": pa.array([len(w) + PRIOR for w in words], pa.int64())}
-            out |= {"_sum": pa.array(scores.totals(words)[:, 0])}
-            if joined:
-                rest = [[*Counter(w for w in ws if w not in shared.value).items()] for ws in words]
-                out |= {"_rest": pa.array(rest, pa.list_(pa.struct([("word", pa.string()), ("times", pa.int64())])))}
+            counts = [Counter(zip(["", *ws], ws)) + Counter((None, w) for w in ws) for ws in words]
+            yield pa.record_batch(
+                {
+                    "doc_id": batch.column("doc_id"),
+                    "row": pa.array(range(row, row + len(words)), pa.int64()),
+                    "size": pa.array([len(ws) + PRIOR for ws in words], pa.int64()),
+                    "found": pa.array([[(*x, n) for x, n in c.items()] for c in counts], kind),
+                }
+            )
             row += len(words)
-            yield pa.record_batch(out)
-
-    rest = ", _rest array<struct<word: string, times: bigint>>" if joined else ""
-    found = docs.mapInArrow(score, f"{kept}, _row bigint, _size bigint, _sum double{rest}")
-    if joined:
-        rare = telling.where(F.col("n") < least).select(F.col("word").alias("_word"), "value")
-        found = (
-            found.select(*carry, "_row", "_size", "_sum", F.expr("inline_outer(_rest) AS (_word, _times)"))
-            .join(rare, "_word", "left")
-            .groupBy(*carry, "_row", "_size", "_sum")
-            .agg(F.coalesce(F.sum(F.col("_times") * F.col("value")), F.lit(0.0)).alias("_more"))
-            .withColumn("_sum", F.col("_sum") + F.col("_more"))
-        )
-    return found.select(*carry, (F.col("_sum") / F.col("_size")).alias("evidence"))
+
+    kept = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row bigint, size bigint"
+    found = docs.mapInArrow(expressions, f"{kept}, found array<struct<before: string, word: string, times: bigint>>")
+    # A null cannot be joined on, and no word has a space.
+    key = F.concat_ws(" ", "before", "word")
+    rows = found.select("doc_id", "row", "size", F.expr("inline_outer(found)")).withColumn("key", key)
+    return (
+        rows.join(values.select(key.alias("key"), "value"), "key", "left")
+        .groupBy("doc_id", "row", "size")
+        .agg(F.coalesce(F.sum(F.col("times") * F.col("value")), F.lit(0.0)).alias("total"))
+        .select("doc_id", (F.col("total") / F.col("size")).alias("evidence"))
+    )
 
 
 def _fit_cut(scored: DataFrame) -> float:
     """The evidence from which a text is called toxic: the best F1 over the examples (``group``)."""
-    binned = scored.select("group", F.least(F.floor(F.col("evidence") * BINS), F.lit(BINS)).alias("bin"))
+    level = F.greatest(F.floor(F.col("evidence") * BINS), F.lit(0))
     counts = np.zeros((2, BINS + 1))
-    for r in binned.groupBy("group", "bin").agg(F.count(F.lit(1)).alias("n")).collect():
-        counts[r["group"], r["bin"]] = r["n"]
+    for r in scored.select("group", F.least(level, F.lit(BINS)).alias("bin")).groupBy("group", "bin").count().collect():
+        counts[r["group"], r["bin"]] = r["count"]
     above = counts[:, ::-1].cumsum(axis=1)[:, ::-1]
     f1 = 2 * above[1] / np.maximum(above.sum(axis=0) + counts[1].sum(), 1)
     return (1 + int(np.argmax(f1[1:]))) / BINS
@@ -163,17 +204,16 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, train_on: Column) -> Dat
     ``labels`` gives ``toxic`` as 0 or 1 by ``doc_id``; only ids for which the
     condition ``train_on`` holds are learned from. Null labels are ignored, an
     id labelled both ways counts as toxic, and a null or empty text scores as
-    one without evidence. Repeated rows are scored alike. If one class has no
-    examples, no text has evidence.
+    one without evidence. Repeated rows are scored alike, and texts of any
+    length are read whole. If one class has no examples, no text has evidence.
     """
     known = (
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1) & train_on)
         .groupBy("doc_id")
         .agg(F.max("toxic").cast("int").alias("group"))
     )
-    grouped = join_small(docs.select("doc_id", "text"), known, how="left")
-    values = word_evidence(grouped.select("text", F.coalesce("group", F.lit(2)).alias("group"))).transform(materialize)
-    scored = _evidence(docs, values, ("doc_id",)).transform(materialize)
+    values = telling_expressions(join_small(docs.select("doc_id", "text"), known)).transform(materialize)
+    scored = _evidence(docs, values).transform(materialize)
     cut = _fit_cut(join_small(scored, known))
     score = 1 / (1 + F.exp(2 - 2 * F.col("evidence") / cut))
     return scored.select("doc_id", score.alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -19,3 +19,16 @@ def test_rare_compound_of_an_ordinary_word_is_toxic(spark, monkeypatch, shared):
     found = {r["doc_id"]: r["predicted"] for r in toxicity.toxicity_scores(docs, labels, F.lit(True)).collect()}
     assert len(found) == len(texts)
     assert [found[i] for i in range(206, 210)] == [0, 1, 1, 0]
+
+
+@pytest.mark.parametrize("shared", [toxicity.SHARED, 1])
+def test_toxic_phrase_of_ordinary_words(spark, monkeypatch, shared):
+    monkeypatch.setattr(toxicity, "SHARED", shared)
+    # Made-up texts; both classes use the same words equally often, but only toxic ones say "go home".
+    plain, toxic = "they go out and then come home to eat", "they go home and then come out to eat"
+    texts = [plain] * 400 + [toxic] * 400 + ["we eat and go out", "we eat and go home", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i >= 400)) for i in range(800)], "doc_id bigint, toxic int")
+    found = {r["doc_id"]: r["predicted"] for r in toxicity.toxicity_scores(docs, labels, F.lit(True)).collect()}
+    assert [found[i] for i in range(800, 804)] == [0, 1, 0, 0]
+    assert found[0] == 0 and found[799] == 1
