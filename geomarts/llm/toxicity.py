@@ -45,13 +45,15 @@ def count_pairs(docs: DataFrame) -> DataFrame:
     """``before``, ``word``, ``t`` and ``o``: how often toxic and other texts have two words in a row.
 
     ``docs`` has ``text`` and ``group`` (1 toxic, 0 other). The first word of a
-    text follows the empty word. Tasks add up their own counts first.
+    text follows the empty word. Tasks add up their own counts first, and pass
+    them on in order, as neighbours that look alike take less room in the shuffle.
     """
 
     def flush(counts: tuple[Counter, Counter]) -> Iterator[pa.RecordBatch]:
         for group, seen in enumerate(counts):
-            n, none = pa.array(list(seen.values()), pa.int64()), pa.array(np.zeros(len(seen), dtype=np.int64))
-            before, word = zip(*seen) if seen else ((), ())
+            pairs = sorted(seen)
+            n, none = pa.array(map(seen.get, pairs), pa.int64()), pa.array(np.zeros(len(seen), dtype=np.int64))
+            before, word = zip(*pairs) if pairs else ((), ())
             yield pa.record_batch(
                 {
                     "before": pa.array(before, pa.string()),
@@ -115,7 +117,7 @@ def telling_expressions(docs: DataFrame) -> DataFrame:
 
     contexts = pairs.groupBy("before").agg(
         F.sum("t").alias("nt"), F.sum("o").alias("no"), F.expr("count_if(t > 0) AS ft"), F.expr("count_if(o > 0) AS fo")
-    )
+    ).where("nt + no > 1")
     both = F.col("t") + F.col("o") - DISCOUNT + DISCOUNT * (F.col("ft") + F.col("fo")) * F.col("shared")
     pooled = both / (F.col("nt") + F.col("no"))
 
