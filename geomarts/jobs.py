@@ -189,6 +189,11 @@ def home_city_27_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return _homes(_located(spark, data_dir), 27)
 
 
+def home_city_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every home city of each user with its period."""
+    return mobility.home_city_history(mobility.daily_presence(_located(spark, data_dir)), HOME_DAYS)
+
+
 def visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's events compressed into visits."""
     return mobility.visits(_located(spark, data_dir))

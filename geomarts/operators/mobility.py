@@ -89,6 +89,30 @@ def home_city(streaks: DataFrame, home_days: int, by: Sequence[str] = ()) -> Dat
     )
 
 
+def home_city_history(daily: DataFrame, home_days: int) -> DataFrame:
+    """Every home a user has had, with its first and last day; the latest has no last day.
+
+    The home as of a day is what :func:`home_city` finds in the days up to it.
+    A day can change the home only if it is at least the ``home_days``-th in a
+    row in its zone, and later days outrank earlier ones. Windows hold at most
+    one row per user, zone and day.
+    """
+    if not isinstance(home_days, int) or home_days < 1:
+        raise ValueError("home_days must be a positive integer")
+    earlier = F.lag("day", home_days - 1).over(Window.partitionBy("user_id", "zone_id").orderBy("day"))
+    settled = daily.withColumn("_since", earlier).where(F.col("_since") == F.date_sub("day", home_days - 1))
+    homes = top_per_group(settled, ["user_id", "day"], ["last_ts", "zone_id"])
+    w = Window.partitionBy("user_id").orderBy("day")
+    moves = homes.withColumn("_from", F.lag("zone_id").over(w)).where("_from IS NULL OR _from != zone_id")
+    return moves.select(
+        "user_id",
+        F.col("day").alias("from_day"),
+        F.date_sub(F.lead("day").over(w), 1).alias("to_day"),
+        F.col("zone_id").alias("home_zone_id"),
+        F.col("city").alias("home_city"),
+    )
+
+
 def visits(located: DataFrame, by: Sequence[str] = (), bucket: str = "hour") -> DataFrame:
     """Compress each user's events into visits, one per run of consecutive events in a zone.
 
