@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geomarts.operators.skew import ROWS_PER_BLOCK, blocked_join
-from geomarts.session import materialize
+from geomarts.session import materialize, store
 
 # Every group of three contacts listed.
 CONTACT_TRIANGLES_SQL = """
@@ -84,24 +84,24 @@ def contact_communities(messages: DataFrame) -> DataFrame:
     between groups are then added up, so the graph shrinks from round to round,
     until no group gains by any move.
     """
-    edges = messages.selectExpr("inline(array(struct(a AS u, b AS v, weight), struct(b AS u, a AS v, weight)))").transform(materialize)
+    edges = messages.selectExpr("inline(array(struct(a AS u, b AS v, weight), struct(b AS u, a AS v, weight)))").transform(store)
     total = edges.agg(F.sum("weight")).first()[0] or 0.0
     nodes = edges.groupBy("u").agg(F.sum("weight").alias("degree"))
-    found = nodes.select(F.col("u").alias("user_id"), F.col("u").alias("home")).transform(materialize)
+    found = nodes.select(F.col("u").alias("user_id"), F.col("u").alias("home")).transform(store)
     while total:
         degrees = [nodes.select(F.col("u").alias(c), F.col("degree").alias(f"degree_{c}")) for c in "uv"]
         gain = F.col("weight") - F.col("degree_u") * F.col("degree_v") / total
         best = edges.where("u != v").join(degrees[0], "u").join(degrees[1], "v").where(gain > 1e-9)
         best = best.groupBy("u").agg(F.max(F.struct(F.round(gain, 9).alias("gain"), (-F.col("v")).alias("v"))).alias("best"))
-        chosen = best.select("u", (-F.col("best.v")).alias("to")).transform(materialize)
+        chosen = best.select("u", (-F.col("best.v")).alias("to")).transform(store)
         if chosen.isEmpty():
             break
         back = chosen.select(F.col("u").alias("to"), F.col("to").alias("back"))
         hosts = chosen.join(back, "to").where("back = u AND u < to").select(F.col("u").alias("to"))
         moves = chosen.join(hosts, "to", "left_semi")
         moved = lambda df, c: df.join(moves.select(F.col("u").alias(c), "to"), c, "left").withColumn(c, F.coalesce("to", c)).drop("to")
-        found = moved(found, "home").transform(materialize)
-        edges = moved(moved(edges, "u"), "v").groupBy("u", "v").agg(F.sum("weight").alias("weight")).transform(materialize)
+        found = moved(found, "home").transform(store)
+        edges = moved(moved(edges, "u"), "v").groupBy("u", "v").agg(F.sum("weight").alias("weight")).transform(store)
         nodes = edges.groupBy("u").agg(F.sum("weight").alias("degree"))
     groups = found.groupBy("home").agg(F.min("user_id").alias("community"), F.count(F.lit(1)).alias("size"))
     return found.join(groups, "home").select("user_id", "community", "size")

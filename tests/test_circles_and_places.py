@@ -13,6 +13,7 @@ from test_properties import _hav
 
 from geomarts import jobs
 from geomarts.operators.events import dedup_events, normalize_events
+from geomarts.operators.social import contact_components
 from geomarts.plans import circles, cities, haunts, placement, routes
 
 
@@ -29,6 +30,15 @@ def test_planted_circles_are_found_in_spite_of_a_bridge(spark):
     assert circles.contact_communities(messages.limit(0)).count() == 0
 
 
+def test_size_estimates_do_not_grow_from_round_to_round(spark, capsys):
+    chain = spark.range(60).selectExpr("id AS a", "id + 1 AS b", "1D AS weight")
+    contacts = chain.selectExpr("a AS user_left", "b AS user_right")
+    for found in (circles.contact_communities(chain), contact_components(contacts)):
+        found.explain("cost")
+        plan = capsys.readouterr().out
+        assert "sizeInBytes=" in plan and "E+" not in plan
+
+
 def test_a_hub_with_many_single_contacts_is_one_community(spark):
     star = spark.range(1, 2000).selectExpr("0L AS a", "id AS b", "1D AS weight")
     assert {(r.community, r["size"]) for r in circles.contact_communities(star).collect()} == {(0, 2000)}
