@@ -40,6 +40,12 @@ def test_friend_pairs_and_time_zones_are_joined_on_keys(spark, sf_small):
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_channel_pairs_stay_where_they_are_made(spark, sf_small):
+    for query in (jobs.shared_channel_pairs,):
+        after, made, _ = _plan(query(spark, sf_small)).partition("MapInArrow")
+        assert made and "Exchange" not in after
+
+
 def test_scans_read_only_needed_columns(spark, sf_small):
     plan = _plan(jobs.subscription_edges(spark, sf_small))
     assert "ReadSchema: struct<event:struct<user:bigint,subscription_channel:bigint>,event_type:string>" in plan
