@@ -41,7 +41,7 @@ def test_friend_pairs_and_time_zones_are_joined_on_keys(spark, sf_small):
 
 
 def test_channel_pairs_stay_where_they_are_made(spark, sf_small):
-    for query in (jobs.shared_channel_pairs, jobs.uncontacted_channel_pairs):
+    for query in (jobs.shared_channel_pairs, jobs.uncontacted_channel_pairs, jobs.pair_positions):
         after, made, _ = _plan(query(spark, sf_small)).partition("MapInArrow")
         assert made and "Exchange" not in after
 
