@@ -120,15 +120,26 @@ def position_pairs_within(
 
     One row per combination of a position of ``user_left`` and one of
     ``user_right`` (``user_left < user_right``) within the radius, inclusive,
-    with the haversine ``km``. Candidates come from an equi-join on 3-D grid
-    cells, so no pair of far-apart users is ever formed; crowded cells are
-    split by :func:`~geomarts.operators.skew.blocked_join`.
+    with the haversine ``km``. ``single`` tells that both users have one
+    position only, so that no other row holds the pair. Candidates come from an
+    equi-join on 3-D grid cells, so no pair of far-apart users is ever formed;
+    crowded cells are split by :func:`~geomarts.operators.skew.blocked_join`.
     """
     if radius_km <= 0:
         raise ValueError("radius_km must be positive")
     pos = positions.select("user_id", "lat", "lon").withColumn(
         "cell", cube_cell("lat", "lon", radius_km)
     ).transform(materialize)
+    several = materialize(pos.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("user_id"))
+    if several.isEmpty():
+        return _single_pairs(pos, radius_km, rows_per_block)
+    others = materialize(pos.join(several, "user_id", "left_anti"))
+    touching = position_pairs_touching(pos, several, radius_km, rows_per_block).withColumn("single", F.lit(False))
+    return _single_pairs(others, radius_km, rows_per_block).unionByName(touching)
+
+
+def _single_pairs(pos: DataFrame, radius_km: float, rows_per_block: int) -> DataFrame:
+    """The pairs of users who each have one row in ``pos``, which has their ``cell``."""
     left = pos.select(
         F.col("user_id").alias("user_left"),
         F.col("lat").alias("lat_left"),
@@ -148,6 +159,7 @@ def position_pairs_within(
         .withColumn("km", km)
         .where(F.col("km") <= radius_km)
         .drop("cell")
+        .withColumn("single", F.lit(True))
     )
 
 
@@ -186,8 +198,16 @@ def position_pairs_touching(
 
 
 def pairs_within_radius(position_pairs: DataFrame) -> DataFrame:
-    """One row per user pair within the radius, ``km`` the least distance over their positions."""
-    return position_pairs.groupBy("user_left", "user_right").agg(F.min("km").alias("km"))
+    """One row per user pair within the radius, ``km`` the least distance over their positions.
+
+    Pairs marked ``single`` have one row already and stay where they are.
+    """
+    least = lambda df: df.groupBy("user_left", "user_right").agg(F.min("km").alias("km"))
+    if "single" not in position_pairs.columns:
+        return least(position_pairs)
+    return position_pairs.where("single").select("user_left", "user_right", "km").unionByName(
+        least(position_pairs.where("NOT single"))
+    )
 
 
 def nearby_channel_pairs(nearby: DataFrame, edges: DataFrame) -> DataFrame:

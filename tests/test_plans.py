@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from geomarts import jobs
 from geomarts.operators import social
 from geomarts.sources.events import read_events_window
@@ -46,6 +48,14 @@ def test_channel_pairs_stay_where_they_are_made(spark, sf_small):
         assert made and "Exchange" not in after
 
 
+def test_pairs_of_users_with_one_position_are_not_grouped(spark):
+    positions = spark.range(40).selectExpr("id AS user_id", "1D AS lat", "id / 1000 AS lon")
+    for extra, grouped in ((positions.limit(0), False), (positions.limit(1).withColumn("lat", F.lit(1.001)), True)):
+        near = social.pairs_within_radius(social.position_pairs_within(positions.union(extra)))
+        assert ("min(km" in _plan(near)) == grouped
+        assert near.count() == near.select("user_left", "user_right").distinct().count() > 40
+
+
 def test_scans_read_only_needed_columns(spark, sf_small):
     plan = _plan(jobs.subscription_edges(spark, sf_small))
     assert "ReadSchema: struct<event:struct<user:bigint,subscription_channel:bigint>,event_type:string>" in plan
