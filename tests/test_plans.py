@@ -56,6 +56,14 @@ def test_pairs_of_users_with_one_position_are_not_grouped(spark):
         assert near.count() == near.select("user_left", "user_right").distinct().count() > 40
 
 
+def test_nearby_pairs_are_not_shuffled_to_meet_their_channels(spark):
+    nearby = spark.range(9).selectExpr("id AS user_left", "id + 1 AS user_right", "0.5D AS km")
+    edges = spark.range(10).selectExpr("id AS user_id", "id div 2 AS channel_id")
+    sharing = social.nearby_channel_pairs(nearby, edges)
+    assert "Exchange hashpartitioning(user_left" not in _plan(sharing)
+    assert sorted(r.user_left for r in sharing.collect()) == [0, 2, 4, 6, 8]
+
+
 def test_scans_read_only_needed_columns(spark, sf_small):
     plan = _plan(jobs.subscription_edges(spark, sf_small))
     assert "ReadSchema: struct<event:struct<user:bigint,subscription_channel:bigint>,event_type:string>" in plan
