@@ -8,6 +8,7 @@ from math import log
 
 import pytest
 
+import corpus_pipeline
 from geomarts.llm import ngrams
 from geomarts.llm.quality_model import quality_scores
 
@@ -66,3 +67,13 @@ def test_known_words_in_senseless_order_are_not_kept(spark):
     labels = spark.createDataFrame([(i, 1) for i in range(40)], "doc_id bigint, quality int")
     kept = {r["doc_id"]: r["kept"] for r in quality_scores(docs, labels).collect()}
     assert kept == {i: i != 101 for i in [*range(40), 100, 101]}
+
+
+def test_pipeline_drops_senseless_order_and_keeps_null_ids(spark, scratch):
+    words = [f"ta{c}at" for c in "bcdfghjklmnp"]  # made up for the test
+    line = lambda start, step: " ".join(words[(start + i * step) % 12] for i in range(60))
+    docs = [*((i, line(i, 1)) for i in range(40)), (100, line(5, 1)), (101, line(5, 5)), (None, line(5, 5))]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in docs], "doc_id bigint, text string, lang string")
+    spark.createDataFrame([(i, 1) for i in range(40)], "doc_id bigint, quality int").write.parquet(f"{scratch}/labels.parquet")
+    kept = [r["doc_id"] for r in corpus_pipeline.keep_quality(spark, docs, str(scratch)).collect()]
+    assert sorted(kept, key=str) == sorted([*range(40), 100, None], key=str)
