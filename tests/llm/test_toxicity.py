@@ -32,3 +32,9 @@ def test_toxic_phrase_of_ordinary_words(spark, monkeypatch, shared):
     found = {r["doc_id"]: r["predicted"] for r in toxicity.toxicity_scores(docs, labels, F.lit(True)).collect()}
     assert [found[i] for i in range(800, 804)] == [0, 1, 0, 0]
     assert found[0] == 0 and found[799] == 1
+
+
+def test_pairs_are_counted_by_class(spark):
+    docs = spark.createDataFrame([("A b a b", 1), ("a b", 0), ("é", 0), (None, 0), ("", 1)], "text string, group int")
+    found = {(r["before"], r["word"]): (r["t"], r["o"]) for r in toxicity.count_pairs(docs).collect()}
+    assert found == {("", "a"): (1, 1), ("a", "b"): (2, 1), ("b", "a"): (1, 0), ("", "é"): (0, 1)}
