@@ -40,13 +40,14 @@ def user_encounters(
     meeting's time is its later event's. ``days`` counts the distinct dates of
     a pair's meetings, ``first_met`` and ``last_met`` are their ends.
 
-    Space and time are cut into cells twice as wide as the limits. An event
-    looks for later ones in every cell its limits reach into (about a dozen),
-    so events far apart never meet, and crowded cells are split into blocks.
+    Space is cut into cells four times as wide as the radius, and time into
+    slots of twice the gap. An event looks for later ones in every cell its
+    limits reach into (about five), so events far apart never meet, and crowded
+    cells are split into blocks.
     """
     if radius_km <= 0 or gap_minutes <= 0:
         raise ValueError("radius_km and gap_minutes must be positive")
-    side, slot = 2 * radius_km, 2 * gap_minutes
+    side, slot = 4 * radius_km, 2 * gap_minutes
     seen = (
         normalized.select("user_id", "ts", "lat", "lon")
         .dropna()

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from geomarts import jobs
+from geomarts.operators.skew import blocked_join
+from geomarts.plans import encounters
 from geomarts.plans.encounters import user_encounters
 
 
@@ -37,6 +39,21 @@ def test_meetings_at_the_limits(spark, rows_per_block):
     }
 
 
+def test_an_event_looks_into_few_cells(spark, monkeypatch):
+    sizes = []
+
+    def join(left, right, *args):
+        sizes.extend((left.count(), right.count()))
+        return blocked_join(left, right, *args)
+
+    monkeypatch.setattr(encounters, "blocked_join", join)
+    events = spark.range(2000).selectExpr(
+        "id AS user_id", "timestampadd(SECOND, id * 977, TIMESTAMP_NTZ'2022-05-01') AS ts", "id % 97 * 0.7 AS lat", "id % 89 * 1.3 AS lon"
+    )
+    assert user_encounters(events).isEmpty()
+    assert sizes[1] == 2000 and sizes[0] < 7 * 2000
+
+
 def test_rebuild_merges_copies_of_both_id_types(spark, sf_small, scratch):
     events = jobs.geo_events(spark, sf_small).where("event_type = 'message' AND event.message_ts IS NOT NULL").limit(5)
     first, second = dt.date(2022, 5, 1), dt.date(2022, 5, 2)
