@@ -17,7 +17,7 @@ def discounts(counts: list[int]):
     t = [sum(n == i for n in counts) for i in range(5)]
     y = t[1] / (t[1] + 2 * t[2]) if t[1] else 0.5
     d2, d3 = (min(max(i - (i + 1) * y * t[i + 1] / t[i], 0.1), i - 0.1) if t[i] else 0.5 for i in (2, 3))
-    return lambda n: {0: 0.0, 1: 1.0, 2: d2}.get(n, d3)
+    return lambda n: {0: 0.0, 1: y, 2: d2}.get(n, d3)
 
 
 def plain_model(texts: list[str]):
@@ -58,6 +58,15 @@ def test_log_probabilities_match_plain_sums(spark, monkeypatch, shared):
     assert found == {i: pytest.approx(total(t or ""), rel=1e-5) for i, t in enumerate(odd)}
 
 
+def test_a_pair_seen_once_is_more_probable_than_an_unseen_one(spark):
+    model = ngrams.fit(spark.createDataFrame([("a b c d",), ("d c a",), ("b d",)], "text string"))
+    docs = spark.createDataFrame([(1, "a b c"), (2, "a d b")], "doc_id bigint, text string")
+    counts = ngrams.count_grams(spark.createDataFrame([("a b",), ("a c",)], "text string")).agg({"*": "count", "n": "sum"}).first()
+    assert tuple(counts) == (5, 6)
+    found = {r["doc_id"]: r["total"] for r in ngrams.score_texts(docs, model, ("doc_id",)).collect()}
+    assert found[1] > found[2]
+
+
 def test_known_words_in_senseless_order_are_not_kept(spark):
     # Neighbouring letters are the same in any order of these made-up words.
     words = [f"ta{c}at" for c in "bcdfghjklmnp"]
