@@ -118,6 +118,26 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+# Marks an update of derived tables as finished; it covers the stream's epochs up to ``through``.
+DONE = T.StructType([T.StructField("finished", T.BooleanType()), T.StructField("through", T.LongType())])
+
+
+def last_update(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of the last finished update and the last stream epoch it covers; both -1 before the first.
+
+    A marker without ``through`` covers the epoch of its own number.
+    """
+    last = read_changelog(spark, path, DONE).orderBy(F.desc(EPOCH)).first()
+    if last is None:
+        return -1, -1
+    return last[EPOCH], last[EPOCH] if last["through"] is None else last["through"]
+
+
+def finish_update(spark: SparkSession, path: str, number: int, through: int) -> None:
+    """Mark update ``number`` as finished."""
+    spark.createDataFrame([(True, through)], DONE).coalesce(1).write.mode("overwrite").parquet(f"{path}/{EPOCH}={number}")
+
+
 def read_changelog(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All rows of a changelog with their epoch; empty when nothing was written yet."""
     full = T.StructType([*schema.fields, T.StructField(EPOCH, T.LongType())])

@@ -18,10 +18,13 @@ from geomarts.operators.events import dedup_events, normalize_events
 from geomarts.operators.located import event_calendar
 from geomarts.operators.nearest import nearest_zone
 from geomarts.plans.marts import user_mart_from_located
+from geomarts.session import materialize
 from geomarts.streaming.common import (
     current_rows,
     epoch_writer,
     event_stream,
+    finish_update,
+    last_update,
     maybe_compact,
     read_changelog,
     run_until_caught_up,
@@ -212,33 +215,39 @@ def user_mart_stream(
     home_days: int = 3,
     files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The full user mart kept current: each epoch rebuilds the rows of the users it touched.
+    """The full user mart kept current: each call rebuilds the rows of the users that new events touched.
 
     New distinct located events are appended to a store, one folder per epoch
     and, inside it, per bucket of user ids. A late row can change a user's
-    home, visits and travels anywhere in their history, so the touched users'
-    rows are recomputed from their whole stored history and published to the
-    changelog; only the buckets holding touched users are read.
+    home, visits and travels anywhere in their history, so once the stream has
+    caught up the touched users' rows are recomputed from their whole stored
+    history and published to the changelog; only the buckets holding touched
+    users are read. A call that was interrupted is made up for by the next.
     """
-    store = f"{state}/located"
+    store, done = f"{state}/located", f"{state}/users_done"
     located = _located_stream(event_stream(spark, source, files_per_trigger), zones, distinct=True)
     bucket = F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int")
     schema = T.StructType([*LOCATED.fields, T.StructField("bucket", T.IntegerType())])
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket").parquet(
-            f"{store}/epoch={epoch_id}"
-        )
-        touched = read_changelog(spark, store, schema).where(F.col("epoch") == epoch_id)
-        touched = touched.select("user_id", "bucket").distinct()
+        # One file per bucket, however many tasks the batch has.
+        rows = batch.withColumn("bucket", bucket).repartition("bucket")
+        rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/epoch={epoch_id}")
+
+    run_until_caught_up(_start(located, "append", state, publish))
+    last, through = last_update(spark, done)
+    events = read_changelog(spark, store, schema)
+    touched = events.where(F.col("epoch") > through).groupBy("user_id", "bucket").agg(F.max("epoch").alias("newest"))
+    touched = touched.transform(materialize)
+    newest = touched.agg(F.max("newest")).first()[0]
+    if newest is not None:
         # At most USER_BUCKETS values: prunes the store to the touched buckets.
         buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
-        history = read_changelog(spark, store, schema).where(F.col("bucket").isin(buckets))
+        history = events.where(F.col("bucket").isin(buckets))
         history = history.join(touched, history["user_id"].eqNullSafe(touched["user_id"]), "left_semi")
-        history = history.drop("epoch", "bucket")
-        rows = user_mart_from_located(history, zones, tz_names, home_days, "nearest")
-        rows.write.mode("overwrite").parquet(f"{state}/mart/epoch={epoch_id}")
-        maybe_compact(spark, f"{state}/mart", USER_MART_COLUMNS, ["user_id"], epoch_id)
-
-    run_until_caught_up(_start(located, "append", state, publish))
-    return current_rows(spark, f"{state}/mart", USER_MART_COLUMNS, ["user_id"])
+        rows = user_mart_from_located(history.drop("epoch", "bucket"), zones, tz_names, home_days, "nearest")
+        rows.write.mode("overwrite").parquet(f"{state}/users/epoch={last + 1}")
+        maybe_compact(spark, f"{state}/users", USER_MART_COLUMNS, ["user_id"], last + 1)
+        finish_update(spark, done, last + 1, newest)
+        last += 1
+    return current_rows(spark, f"{state}/users", USER_MART_COLUMNS, ["user_id"], through_epoch=last)

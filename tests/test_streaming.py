@@ -169,3 +169,19 @@ def test_position_snapshots_keep_the_latest_time_not_the_latest_epoch(spark, scr
         maybe_compact(spark, path, POSITIONS, ["user_id"], epoch, compact_every=1, fold=fold)
     got = current_rows(spark, path, POSITIONS, ["user_id"], fold=fold)
     assert sorted((r.user_id, r.lat) for r in got.collect()) == [(1, 1.0), (1, 5.0), (2, 3.0), (2, 4.0)]
+
+
+def test_user_mart_stream_rebuilds_users_once_a_call(spark, scratch):
+    import os
+
+    from geomarts.plans import marts
+
+    zones, tz = parse_zones(zone_sheet(spark)), tz_frame(spark)
+    rows = [event_row("reaction", 1, f"2022-05-0{d} 01:00:00", "Perth") for d in range(1, 5)]
+    log, state = f"{scratch}/log", f"{scratch}/state"
+    _deliver(spark, rows, log)
+    got = streams.user_mart_stream(spark, log, zones, tz, state, files_per_trigger=2)
+    assert _rows(got) == _rows(marts.user_mart(events_frame(spark, rows), zones, tz))
+    assert len(os.listdir(f"{state}/checkpoint/commits")) > 2
+    written = [path for path, _, files in os.walk(state) if "_SUCCESS" in files and {"home_city"} <= set(spark.read.parquet(path).columns)]
+    assert len(written) == 1
