@@ -5,17 +5,20 @@ when a newer position moves one of them out of range. Each micro-batch
 appends its own subscription edges, contacts and latest positions to the state
 folder (one sub-folder per epoch, so a replayed epoch overwrites itself).
 
-Only pairs that involve a user the batch touched can change: a user with a
-new position, a new subscription or a new contact. For those users alone the
-positions are joined against everyone's on the proximity grid, the channel and
-contact tests are re-run, and the epoch writes one changelog row per affected
-pair: alive with its current values, or retracted. The current table is each
-pair's latest row, if alive. A marker records each finished epoch.
+Only pairs that involve a touched user can change: one with a new position, a
+new subscription or a new contact. Most users come in many micro-batches, so
+their pairs are brought up to date once the stream has caught up, not after
+each batch. For those users alone the positions are joined against everyone's
+on the proximity grid, the channel and contact tests are re-run, and the update
+writes one changelog row per affected pair: alive with its current values, or
+retracted. The current table is each pair's latest row, if alive. A marker
+records each finished update; an interrupted one is done again by the next call.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +31,8 @@ from geomarts.streaming.common import (
     EPOCH,
     current_rows,
     event_stream,
+    finish_update,
+    last_update,
     maybe_compact,
     read_changelog,
     run_until_caught_up,
@@ -47,7 +52,6 @@ ALIVE = "alive"
 CANDIDATES = T.StructType([*CONTACTS.fields, T.StructField("km", T.DoubleType())])
 CANDIDATE_LOG = T.StructType([*CANDIDATES.fields, T.StructField(ALIVE, T.BooleanType())])
 MART_LOG = T.StructType([*FRIEND_MART_SCHEMA.fields, T.StructField(ALIVE, T.BooleanType())])
-DONE = T.StructType([T.StructField("finished", T.BooleanType())])
 PAIR = ["user_left", "user_right"]
 
 
@@ -68,10 +72,10 @@ SOCIAL_TABLES = (
 
 
 def _alive(
-    spark: SparkSession, path: str, schema: T.StructType, through_epoch: int | None
+    spark: SparkSession, path: str, schema: T.StructType, through_epoch: int
 ) -> DataFrame:
-    """Pairs alive as of ``through_epoch``."""
-    if through_epoch is None or through_epoch < 0:
+    """Pairs alive as of ``through_epoch``; none before the first."""
+    if through_epoch < 0:
         return spark.createDataFrame([], schema).drop(ALIVE)
     current = current_rows(spark, path, schema, PAIR, through_epoch=through_epoch)
     return current.where(F.col(ALIVE)).drop(ALIVE)
@@ -112,45 +116,8 @@ def maintain_friends(
         social.subscription_edges(batch).write.mode("overwrite").parquet(f"{state}/edges/{tag}")
         social.contact_edges(batch).write.mode("overwrite").parquet(f"{state}/contacts/{tag}")
         social.last_positions(batch).write.mode("overwrite").parquet(f"{state}/positions/{tag}")
-        this = F.col(EPOCH) == epoch_id
-        # Read from this epoch's small delta folders, so cheap to re-read.
-        touched = (
-            read_changelog(spark, f"{state}/positions", POSITIONS).where(this)
-            .select("user_id")
-            .unionByName(read_changelog(spark, f"{state}/edges", EDGES).where(this).select("user_id"))
-            .unionByName(
-                read_changelog(spark, f"{state}/contacts", CONTACTS).where(this).select(F.col("user_left").alias("user_id"))
-            )
-            .unionByName(
-                read_changelog(spark, f"{state}/contacts", CONTACTS).where(this).select(F.col("user_right").alias("user_id"))
-            )
-            .distinct()
-        )
-        # The current social tables: the latest snapshot plus later epochs.
         for name, schema, keys, fold in SOCIAL_TABLES:
             maybe_compact(spark, f"{state}/{name}", schema, keys, epoch_id, fold=fold)
-        edges, contacts, positions = (
-            current_rows(spark, f"{state}/{name}", schema, keys, through_epoch=epoch_id, fold=fold)
-            for name, schema, keys, fold in SOCIAL_TABLES
-        )
-        pairs = materialize(social.position_pairs_touching(positions, touched, radius_km))
-        nearby = social.pairs_within_radius(pairs)
-        candidates = materialize(
-            social.friend_candidates(social.nearby_channel_pairs(nearby, edges), contacts)
-        )
-        # Only earlier epochs: a replayed epoch must not read its own
-        # half-written rows, which this epoch's write replaces.
-        prior = _alive(spark, f"{state}/candidates", CANDIDATE_LOG, epoch_id - 1)
-        before = _touching(prior, touched)
-        _log_rows(candidates, before, CANDIDATE_LOG).write.mode("overwrite").parquet(
-            f"{state}/candidates/{tag}"
-        )
-        stages = {"friend_pair_zones": social.friend_pair_zones(candidates, pairs, zones)}
-        mart = friend_mart_from_pipeline(stages, zones, tz_names, now, "nearest")
-        _log_rows(mart, before, MART_LOG).write.mode("overwrite").parquet(f"{state}/mart/{tag}")
-        maybe_compact(spark, f"{state}/candidates", CANDIDATE_LOG, PAIR, epoch_id)
-        maybe_compact(spark, f"{state}/mart", MART_LOG, PAIR, epoch_id)
-        spark.createDataFrame([(True,)], DONE).write.mode("overwrite").parquet(f"{state}/done/{tag}")
 
     query = (
         event_stream(spark, source, files_per_trigger)
@@ -160,18 +127,48 @@ def maintain_friends(
         .start()
     )
     run_until_caught_up(query)
+    _update_pairs(spark, zones, tz_names, state, now, radius_km)
 
 
-def _last_finished(spark: SparkSession, state: str) -> int | None:
-    # One number: the newest epoch whose marker was written.
-    return read_changelog(spark, f"{state}/done", DONE).agg(F.max(EPOCH)).first()[0]
+def _update_pairs(
+    spark: SparkSession, zones: DataFrame, tz_names: DataFrame, state: str, now: dt.datetime | str | None, radius_km: float
+) -> None:
+    """Bring the pairs of all users touched since the last finished update up to date."""
+    last, through = last_update(spark, f"{state}/done")
+    # Read from the small delta folders of the new epochs.
+    new = {name: read_changelog(spark, f"{state}/{name}", schema).where(F.col(EPOCH) > through) for name, schema, _, _ in SOCIAL_TABLES}
+    users = (("positions", "user_id"), ("edges", "user_id"), ("contacts", "user_left"), ("contacts", "user_right"))
+    touched = reduce(DataFrame.unionByName, (new[name].select(F.col(user).alias("user_id"), EPOCH) for name, user in users))
+    touched = touched.groupBy("user_id").agg(F.max(EPOCH).alias(EPOCH)).transform(materialize)
+    newest = touched.agg(F.max(EPOCH)).first()[0]
+    if newest is None:
+        return
+
+    # The current social tables: the latest snapshot plus later epochs.
+    edges, contacts, positions = (
+        current_rows(spark, f"{state}/{name}", schema, keys, through_epoch=newest, fold=fold)
+        for name, schema, keys, fold in SOCIAL_TABLES
+    )
+    pairs = materialize(social.position_pairs_touching(positions, touched, radius_km))
+    nearby = social.pairs_within_radius(pairs)
+    candidates = materialize(social.friend_candidates(social.nearby_channel_pairs(nearby, edges), contacts))
+    # Only finished updates: one that was interrupted is written anew under the same number.
+    before = _touching(_alive(spark, f"{state}/candidates", CANDIDATE_LOG, last), touched)
+    number = last + 1
+    _log_rows(candidates, before, CANDIDATE_LOG).write.mode("overwrite").parquet(f"{state}/candidates/{EPOCH}={number}")
+    stages = {"friend_pair_zones": social.friend_pair_zones(candidates, pairs, zones)}
+    mart = friend_mart_from_pipeline(stages, zones, tz_names, now, "nearest")
+    _log_rows(mart, before, MART_LOG).write.mode("overwrite").parquet(f"{state}/mart/{EPOCH}={number}")
+    maybe_compact(spark, f"{state}/candidates", CANDIDATE_LOG, PAIR, number)
+    maybe_compact(spark, f"{state}/mart", MART_LOG, PAIR, number)
+    finish_update(spark, f"{state}/done", number, newest)
 
 
 def current_candidates(spark: SparkSession, state: str) -> DataFrame:
-    """Friend candidates as of the latest finished epoch."""
-    return _alive(spark, f"{state}/candidates", CANDIDATE_LOG, _last_finished(spark, state))
+    """Friend candidates as of the last finished update."""
+    return _alive(spark, f"{state}/candidates", CANDIDATE_LOG, last_update(spark, f"{state}/done")[0])
 
 
 def current_friend_mart(spark: SparkSession, state: str) -> DataFrame:
-    """The friend mart as of the latest finished epoch."""
-    return _alive(spark, f"{state}/mart", MART_LOG, _last_finished(spark, state))
+    """The friend mart as of the last finished update."""
+    return _alive(spark, f"{state}/mart", MART_LOG, last_update(spark, f"{state}/done")[0])

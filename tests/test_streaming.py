@@ -185,3 +185,33 @@ def test_user_mart_stream_rebuilds_users_once_a_call(spark, scratch):
     assert len(os.listdir(f"{state}/checkpoint/commits")) > 2
     written = [path for path, _, files in os.walk(state) if "_SUCCESS" in files and {"home_city"} <= set(spark.read.parquet(path).columns)]
     assert len(written) == 1
+
+
+def test_friend_pairs_are_updated_once_a_call_and_after_an_interruption(spark, scratch, monkeypatch):
+    import os
+
+    import pytest
+
+    zones, tz = parse_zones(zone_sheet(spark)), tz_frame(spark)
+    log, state = f"{scratch}/log", f"{scratch}/state"
+    near = [
+        event_row("subscription", user, f"2022-05-0{user} 01:00:00", (-33.870, 151.210 + user / 1000), channel=9)
+        for user in (1, 2, 3)
+    ]
+    _deliver(spark, near, log)
+    friends.maintain_friends(spark, log, zones, tz, state, "2022-05-10 00:00:00", files_per_trigger=1)
+    assert friends.current_candidates(spark, state).count() == 3
+    assert len(os.listdir(f"{state}/edges")) > 2 and len([f for f in os.listdir(f"{state}/candidates") if "=" in f]) == 1
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    _deliver(spark, [event_row("message", 2, "2022-05-05 01:00:00", None, to=1)], log)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(friends, "finish_update", stop)
+        friends.maintain_friends(spark, log, zones, tz, state, "2022-05-10 00:00:00")
+    assert friends.current_candidates(spark, state).count() == 3
+    # The events were read by the interrupted call; the next one has no new ones.
+    friends.maintain_friends(spark, log, zones, tz, state, "2022-05-10 00:00:00")
+    assert {(r.user_left, r.user_right) for r in friends.current_candidates(spark, state).collect()} == {(1, 3), (2, 3)}
+    assert friends.current_friend_mart(spark, state).count() == 2
