@@ -6,10 +6,12 @@ import random
 from collections import Counter
 from math import log
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from geomarts.llm import ngrams
+from geomarts.llm.common import slices
 from geomarts.llm.quality_model import quality_scores
 
 
@@ -86,3 +88,9 @@ def test_pipeline_drops_senseless_order_and_keeps_null_ids(spark, scratch):
     spark.createDataFrame([(i, 1) for i in range(40)], "doc_id bigint, quality int").write.parquet(f"{scratch}/labels.parquet")
     kept = [r["doc_id"] for r in corpus_pipeline.keep_quality(spark, docs, str(scratch)).collect()]
     assert sorted(kept, key=str) == sorted([*range(40), 100, None], key=str)
+
+
+def test_slices_are_small_and_lose_no_row():
+    batches = [pa.record_batch({"n": list(range(at, at + size))}) for at, size in ((0, 1000), (1000, 0), (1000, 3))]
+    parts = [part.column("n").to_pylist() for part in slices(batches, rows=256)]
+    assert max(map(len, parts)) == 256 and sum(parts, []) == list(range(1003))
